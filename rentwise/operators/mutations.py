@@ -112,7 +112,10 @@ def validate(
     for col, low, high in spec.range_checks:
         checks.append(("check_violation", F.coalesce(F.col(col).isNotNull() & ~F.col(col).between(low, high), F.lit(False))))
 
-    # Stored values are compared in the form they would be stored (excess trailing spaces cut).
+    # The checks so far read the values as given; fix their outcome before the values are
+    # cut to their stored form (excess trailing spaces removed), which keys are compared in.
+    rows = rows.withColumn("_early_error", first_error(checks))
+    checks = [("_early", F.col("_early_error").isNotNull())]
     stored_form = {c: cut_to_length(c, n) for c, n in limits.items()}
     rows = rows.withColumns(stored_form) if stored_form else rows
 
@@ -131,8 +134,7 @@ def validate(
     stored_dup = F.lit(False)
     for col in unique_cols:
         stored_dup = stored_dup | F.col(f"_stored_{col}")
-    pre_unique = first_error(checks)
-    passes_other = pre_unique.isNull() & ~stored_dup & ~fk_fail
+    passes_other = F.col("_early_error").isNull() & ~stored_dup & ~fk_fail
     rows = rows.withColumn("_passes_other", passes_other)
 
     batch_dup = F.lit(False)
@@ -147,9 +149,8 @@ def validate(
             rows = rows.join(holders, col, "left")
             batch_dup = batch_dup | F.coalesce(F.col(f"_holders_{col}") > 1, F.lit(False))
 
-    checks.append(("unique_violation", stored_dup | batch_dup))
-    checks.append(("foreign_key_violation", fk_fail))
-    out = rows.withColumn("error_code", first_error(checks))
+    late = first_error([("unique_violation", stored_dup | batch_dup), ("foreign_key_violation", fk_fail)])
+    out = rows.withColumn("error_code", F.coalesce(F.col("_early_error"), late))
     helper = [c for c in out.columns if c.startswith("_")]
     return out.drop(*helper)
 

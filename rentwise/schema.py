@@ -208,7 +208,9 @@ class Db:
     """The four tables of the service plus each table's last issued id.
 
     A ``Db`` is never changed in place: every write returns a new bundle.  A last id
-    of ``None`` means "not known yet"; it is then the table's largest id.
+    of ``None`` means "not known yet"; it is then the table's largest id.  ``sources``
+    remembers where unchanged tables are stored, so that saving a new version does not
+    copy them.
     """
 
     users: DataFrame
@@ -216,12 +218,15 @@ class Db:
     bookings: DataFrame
     reviews: DataFrame
     last_ids: dict = field(default_factory=dict)
+    sources: dict = field(default_factory=dict)  # table name -> stored location, while unchanged
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def with_tables(self, **tables: DataFrame) -> "Db":
-        return replace(self, **tables)
+        """A new bundle with ``tables`` replaced; replaced tables no longer have a stored location."""
+        sources = {k: v for k, v in self.sources.items() if k not in tables}
+        return replace(self, sources=sources, **tables)
 
     def with_last_ids(self, **ids: Optional[int]) -> "Db":
         merged = dict(self.last_ids)

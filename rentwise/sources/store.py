@@ -1,9 +1,12 @@
 """Saving and restoring the whole state: four tables plus their last issued ids.
 
-A state root holds versions, each a folder with one Parquet directory per table, and a
-commit log ``_commits`` (an append-only Parquet table).  A version becomes current only
-when its commit row is appended, after every table write succeeded; a failed save leaves
-the previous version current.  Readers take the newest committed version.
+A state root holds version folders and a commit log ``_commits``, an append-only Parquet
+table with one row per committed version: the location of each table and each table's
+last issued id.  A job writes the tables it changed into a new version folder and then
+appends one commit row; only then does the version become current.  A job that fails
+before its commit leaves the previous version current, so the tables it changes move
+together or not at all.  Tables a job did not change keep their old location and are
+not copied.
 """
 
 from __future__ import annotations
@@ -12,20 +15,17 @@ import os
 import uuid
 from typing import Optional
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentwise.schema import SPECS, TABLE_ORDER, Db
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("users_last_id", T.LongType()),
-    T.StructField("listings_last_id", T.LongType()),
-    T.StructField("bookings_last_id", T.LongType()),
-    T.StructField("reviews_last_id", T.LongType()),
-])
+COMMIT_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("version", T.StringType())]
+    + [T.StructField(f"{t}_path", T.StringType()) for t in TABLE_ORDER]
+    + [T.StructField(f"{t}_last_id", T.LongType()) for t in TABLE_ORDER]
+)
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
@@ -42,56 +42,96 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, "rentwise", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def _committed(spark: SparkSession, root: str) -> Optional[dict]:
+def last_commit(spark: SparkSession, root: str) -> Optional[dict]:
+    """The newest commit row under ``root``, or None when nothing was committed."""
     log = os.path.join(root, "_commits")
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).parquet(log).orderBy(F.desc("seq")).limit(1).collect()
-    except Exception as exc:  # no commit yet
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
     return rows[0].asDict() if rows else None
 
 
-def save(db: Db, root: str) -> str:
-    """Writes all four tables and their last ids as a new version under ``root`` and commits it.
+def _typed(df: DataFrame, name: str) -> DataFrame:
+    spec = SPECS[name]
+    return df.select([F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
 
-    Returns the version folder.  Tables are written first; the commit row is appended only
-    after all of them succeeded.
+
+def read_version_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(SPECS[name].struct).parquet(path)
+
+
+class Transaction:
+    """Writes the changed tables of one job into a new version folder, then commits them.
+
+    ``write`` may be called table by table (parents first), and the written table read
+    back with ``read`` to cut the plan's lineage before children are checked against it.
+    Extra outputs, such as quarantined requests, go beside the tables with ``write_output``.
     """
-    spark = db.users.sparkSession
-    previous = _committed(spark, root)
-    seq = (previous["seq"] + 1) if previous else 1
-    version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
-    folder = os.path.join(root, version)
-    last_ids = {}
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        previous = last_commit(spark, root)
+        self.seq = (previous["seq"] + 1) if previous else 1
+        self.version = f"v{self.seq:06d}-{uuid.uuid4().hex[:8]}"
+        self.folder = os.path.join(root, self.version)
+        self.paths: dict[str, str] = {}
+        self._writes = 0
+
+    def write(self, name: str, df: DataFrame) -> str:
+        """Writes ``name``; writing it again in the same transaction supersedes the earlier copy."""
+        self._writes += 1
+        path = os.path.join(self.folder, f"{name}-{self._writes:03d}")
+        _typed(df, name).write.mode("errorifexists").parquet(path)
+        self.paths[name] = path
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        return read_version_table(self.spark, self.paths[name], name)
+
+    def write_output(self, name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(self.folder, "_outputs", name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def commit(self, db: Db) -> Db:
+        """Makes the written tables current together with ``db``'s other tables and last ids.
+
+        Every table of ``db`` must either have been written here or come from a known
+        location (``db.sources``).
+        """
+        paths = {}
+        for name in TABLE_ORDER:
+            if name in self.paths:
+                paths[name] = self.paths[name]
+            elif db.sources.get(name):
+                paths[name] = db.sources[name]
+            else:
+                paths[name] = self.write(name, db.table(name))
+        last_ids = {name: db.last_id(name) for name in TABLE_ORDER}
+        row = [self.seq, self.version] + [paths[t] for t in TABLE_ORDER] + [last_ids[t] for t in TABLE_ORDER]
+        commit = self.spark.createDataFrame([tuple(row)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_commits"))
+        return restore(self.spark, self.root)
+
+
+def save(db: Db, root: str) -> Db:
+    """Writes all four tables and their last ids as a new committed version under ``root``."""
+    tx = Transaction(db.users.sparkSession, root)
     for name in TABLE_ORDER:
-        spec = SPECS[name]
-        df = db.table(name).select([F.col(c).cast(spec.column(c).dtype) for c in spec.column_names])
-        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
-        last_ids[name] = db.last_id(name)
-    commit = spark.createDataFrame(
-        [(seq, version, last_ids["users"], last_ids["listings"], last_ids["bookings"], last_ids["reviews"])],
-        COMMIT_SCHEMA,
-    )
-    commit.coalesce(1).write.mode("append").parquet(os.path.join(root, "_commits"))
-    return folder
+        tx.write(name, db.table(name))
+    return tx.commit(db)
 
 
 def restore(spark: SparkSession, root: str) -> Db:
     """The newest committed state under ``root``."""
-    current = _committed(spark, root)
+    current = last_commit(spark, root)
     if current is None:
         raise FileNotFoundError(f"no committed state under {root}")
-    folder = os.path.join(root, current["version"])
-    tables = {
-        name: spark.read.schema(SPECS[name].struct).parquet(os.path.join(folder, name)) for name in TABLE_ORDER
-    }
+    tables = {name: read_version_table(spark, current[f"{name}_path"], name) for name in TABLE_ORDER}
     last_ids = {name: current[f"{name}_last_id"] for name in TABLE_ORDER}
-    return Db(**tables, last_ids=last_ids)
-
-
-def save_and_restore(db: Db, root: str) -> Db:
-    """Saves ``db`` under ``root`` and reads the committed state back."""
-    save(db, root)
-    return restore(db.users.sparkSession, root)
+    sources = {name: current[f"{name}_path"] for name in TABLE_ORDER}
+    return Db(**tables, last_ids=last_ids, sources=sources)
