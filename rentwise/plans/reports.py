@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.columns import exact_ratio, mean_six_places, mean_to_cents, sum_money
+from rentwise.operators import sketches as _sketches
 from rentwise.plans.sql_means import mean_int_2, mean_int_6, mean_money_6, ratio_2, ratio_6
 from rentwise.schema import Db
 from rentwise.sources.tables import load
@@ -648,3 +649,16 @@ run_city_market_summary = _runner(city_market_summary)
 run_host_portfolio = _runner(host_portfolio)
 run_stale_booking_counts = _runner(stale_booking_counts)
 run_latest_booking = _runner(latest_booking)
+
+
+# ---------------------------------------------------------------------------
+# Approximate aggregates (the sketches are in rentwise.operators.sketches).
+
+run_approx_distinct_guests_per_listing = _runner(_sketches.approx_distinct_guests_per_listing)
+run_approx_median_price_per_city = _runner(_sketches.approx_median_price_per_city)
+run_heavy_hitter_listings = _runner(_sketches.heavy_hitter_listings)
+
+HEAVY_HITTER_LISTINGS_SQL = """
+SELECT property_id, CAST(count(*) AS DOUBLE) AS est_bookings FROM bookings GROUP BY property_id
+HAVING count(*) * 100 >= (SELECT count(*) FROM bookings)
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from rentwise.schema import SPECS, TABLE_ORDER, Db
 
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("version", T.StringType())]
+    [T.StructField("seq", T.LongType()), T.StructField("version", T.StringType()), T.StructField("tag", T.StringType())]
     + [T.StructField(f"{t}_path", T.StringType()) for t in TABLE_ORDER]
     + [T.StructField(f"{t}_last_id", T.LongType()) for t in TABLE_ORDER]
 )
@@ -97,11 +97,12 @@ class Transaction:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, db: Db) -> Db:
+    def commit(self, db: Db, tag: Optional[str] = None) -> Db:
         """Makes the written tables current together with ``db``'s other tables and last ids.
 
         Every table of ``db`` must either have been written here or come from a known
-        location (``db.sources``).
+        location (``db.sources``).  ``tag`` labels the version, for instance with the
+        micro-batch that produced it.
         """
         paths = {}
         for name in TABLE_ORDER:
@@ -112,7 +113,7 @@ class Transaction:
             else:
                 paths[name] = self.write(name, db.table(name))
         last_ids = {name: db.last_id(name) for name in TABLE_ORDER}
-        row = [self.seq, self.version] + [paths[t] for t in TABLE_ORDER] + [last_ids[t] for t in TABLE_ORDER]
+        row = [self.seq, self.version, tag] + [paths[t] for t in TABLE_ORDER] + [last_ids[t] for t in TABLE_ORDER]
         commit = self.spark.createDataFrame([tuple(row)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_commits"))
         return restore(self.spark, self.root)
