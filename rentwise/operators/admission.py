@@ -32,6 +32,11 @@ from rentwise.schema import Db, Result
 BOOKING_REQUEST_COLUMNS = ["ord", "guest_id", "property_id", "check_in", "check_out"]
 
 
+def _present(rows: DataFrame, columns: list[str]) -> list[str]:
+    """The listed columns that ``rows`` has; omitted ones take their default on insert."""
+    return [c for c in columns if c in rows.columns]
+
+
 def booking_guards(rows: DataFrame, db: Db) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """The add_booking procedure's guards as (code, condition) pairs, in their order.
 
@@ -112,7 +117,7 @@ def submit_reviews(
     now: Optional[_dt.datetime] = None,
 ) -> Result:
     """INSERT INTO reviews for every request: rating rule (if on), then the table's constraints."""
-    rows = requests.select("ord", "booking_id", "rating", "comment")
+    rows = requests.select(*_present(requests, ["ord", "booking_id", "rating", "comment"]))
     return insert(db, "reviews", rows, rules=rules, on_error=on_error, now=now)
 
 
@@ -128,7 +133,7 @@ def register_users(
     Ids continue from the last issued user id in ``ord`` order; all accepted rows share
     one ``created_at``, the job's start time.
     """
-    rows = requests.select("ord", "name", "email", "phone")
+    rows = requests.select(*_present(requests, ["ord", "name", "email", "phone"]))
     return insert(db, "users", rows, rules=(), on_error=on_error, now=now)
 
 

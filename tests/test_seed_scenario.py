@@ -1,0 +1,98 @@
+"""The service's seed data replayed through the write path, with results derived by hand.
+
+S0: the seed loaded with the rules off.  S1: a new user without phone, listing 1 repriced
+to 90, review 2 deleted.  S2: the rules on, user 1 books listing 1, and a rating of 10 for
+booking 1 is refused.  Names, emails, titles and comments are made up for the test.
+"""
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from rentwise.functions.errors import RejectedBatch
+from rentwise.operators import admission
+from rentwise.operators.mutations import delete, insert, update
+from rentwise.plans import reports
+from rentwise.sources.tables import from_rows
+
+from seed_data import NOW, seed
+
+
+@pytest.fixture(scope="module")
+def s0(spark):
+    return seed(spark)
+
+
+@pytest.fixture(scope="module")
+def s1(spark, s0):
+    db = insert(s0, "users", from_rows(spark, "users", [{"name": "U4", "email": "u4@example.com"}], with_ord=True), now=NOW).db
+    db = update(db, "listings", {"price_per_night": F.lit(90)}, F.col("property_id") == 1).db
+    return delete(db, "reviews", F.col("review_id") == 2).db
+
+
+@pytest.fixture(scope="module")
+def s2(spark, s1):
+    request = spark.createDataFrame(
+        [(1, 1, 1, dt.date(2025, 6, 1), dt.date(2025, 6, 10))],
+        "ord bigint, guest_id bigint, property_id bigint, check_in date, check_out date",
+    )
+    return admission.add_bookings(s1, request, now=NOW).db
+
+
+def rows(df, *cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def test_ids_follow_input_order(s0):
+    assert rows(s0.users, "user_id", "name") == [(1, "U1"), (2, "U2"), (3, "U3")]
+    assert rows(s0.bookings, "booking_id", "property_id") == [(1, 1), (2, 2), (3, 3)]
+    assert {r["created_at"] for r in s0.users.collect()} == {NOW}
+
+
+def test_s0_reports(s0):
+    assert rows(reports.properties_per_city(s0), "city", "property_count") == [("Berlin", 2), ("Munich", 1)]
+    assert rows(reports.avg_price_per_city(s0), "city", "avg_price") == [
+        ("Berlin", Decimal("70.000000")), ("Munich", Decimal("150.000000"))]
+    assert reports.total_revenue(s0).first()[0] == Decimal("1340.00")
+    assert rows(reports.multi_property_cities(s0), "city", "count") == [("Berlin", 2)]
+    assert rows(reports.guest_bookings(s0), "name", "booking_id") == [("U1", 3), ("U2", 1), ("U3", 2)]
+    assert rows(reports.property_owners(s0), "title", "host") == [("P1", "U1"), ("P2", "U1"), ("P3", "U2")]
+    assert rows(reports.booking_reviews(s0), "booking_id", "rating", "comment") == [
+        (1, 5, "C1"), (2, 4, "C2"), (3, None, None)]
+    assert rows(reports.property_revenue(s0), "title", "total_income") == [
+        ("P1", Decimal("320.00")), ("P2", Decimal("120.00")), ("P3", Decimal("900.00"))]
+    assert rows(reports.property_ratings(s0), "title", "avg_rating") == [("P1", Decimal("5")), ("P2", Decimal("4"))]
+    assert rows(reports.is_user_active(s0), "user_id", "is_active") == [(1, True), (2, True), (3, True)]
+    assert rows(reports.get_avg_rating(s0), "property_id", "avg_rating") == [
+        (1, Decimal("5.00")), (2, Decimal("4.00")), (3, None)]
+    assert reports.latest_booking(s0).first()["booking_id"] == 3
+
+
+def test_s1_changes(s1):
+    assert rows(s1.users.where("user_id = 4"), "name", "phone") == [("U4", None)]
+    assert rows(reports.avg_price_per_city(s1), "city", "avg_price") == [
+        ("Berlin", Decimal("75.000000")), ("Munich", Decimal("150.000000"))]
+    assert rows(reports.booking_reviews(s1), "booking_id", "rating") == [(1, 5), (2, None), (3, None)]
+    assert rows(reports.property_ratings(s1), "title", "avg_rating") == [("P1", Decimal("5"))]
+    assert rows(reports.is_user_active(s1), "user_id", "is_active") == [(1, True), (2, True), (3, True), (4, False)]
+    assert rows(reports.get_avg_rating(s1), "property_id", "avg_rating") == [(1, Decimal("5.00")), (2, None), (3, None)]
+
+
+def test_s2_booking_and_counter(spark, s2):
+    latest = reports.latest_booking(s2).first()
+    assert (latest["booking_id"], latest["property_id"], latest["guest_id"]) == (4, 1, 1)
+    assert (latest["total_price"], latest["status"]) == (None, None)
+    assert rows(s2.listings, "property_id", "booking_count") == [(1, 1), (2, 0), (3, 0)]
+    assert rows(reports.guest_bookings(s2), "name", "booking_id")[-1] == ("U3", 2)
+    assert ("U1", 4) in rows(reports.guest_bookings(s2), "name", "booking_id")
+
+
+def test_s2_rating_rule_refuses_ten(spark, s2):
+    review = spark.createDataFrame([(1, 1, 10)], "ord bigint, booking_id bigint, rating int")
+    with pytest.raises(RejectedBatch) as err:
+        admission.submit_reviews(s2, review, on_error="raise")
+    assert err.value.error_code == "rating_out_of_range"
+    outcome = admission.submit_reviews(s2, review).outcomes.first()
+    assert outcome["error_code"] == "rating_out_of_range" and outcome["review_id"] is None
