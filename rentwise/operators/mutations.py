@@ -196,7 +196,8 @@ def insert(
     spec = SPECS[table]
     rules = tuple(rules)
     now = now or _dt.datetime.now()
-    checked = validate(db, table, rows, guards=guards, rules=rules, now=now, order_col=order_col)
+    # One evaluation of the checks feeds the raise test, the ids, the accepted and the refused rows.
+    checked = validate(db, table, rows, guards=guards, rules=rules, now=now, order_col=order_col).checkpoint(eager=True)
     if on_error == "raise":
         bad = checked.where(F.col("error_code").isNotNull())
         first_bad = bad.select(*( [order_col] if order_col in bad.columns else []), "error_code").limit(1).collect()
@@ -319,8 +320,9 @@ def delete(db: Db, table: str, where: Column, *, on_error: str = "quarantine") -
             raise RejectedBatch(table, bad[0]["error_code"], bad[0][spec.key])
     removed = F.col("_hit") & F.col("error_code").isNull()
     kept = marked.where(~removed).select(df.columns)
+    # Ids of deleted rows are never issued again: remember the last id before it can shrink.
     return Result(
-        db=db.with_tables(**{table: kept}),
+        db=db.with_tables(**{table: kept}).with_last_ids(**{table: db.last_id(table)}),
         accepted=marked.where(removed).select(df.columns),
         rejected=marked.where(F.col("error_code").isNotNull()).select(*df.columns, "error_code"),
         outcomes=marked.where(F.col("_hit")).select(spec.key, "error_code"),

@@ -110,19 +110,18 @@ def load_snapshot(
     parts = []
     for name in TABLE_ORDER:
         given_rows = given[name].agg(F.count(F.lit(1))).scalar()
-        stats = committed.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+        stats = committed.table(name).agg(
+            F.count(F.lit(1)).alias("row_count"), F.max(SPECS[name].key).cast("bigint").alias("last_id")
+        )
         parts.append(
             stats.select(
                 F.lit(name).alias("table_name"),
                 "row_count",
                 (given_rows - F.col("row_count")).alias("rejected_count"),
-                F.lit(committed.last_ids.get(name)).cast("bigint").alias("last_id"),
+                "last_id",
             )
         )
-    summary = _union_all(parts).withColumn(
-        "last_id", F.when(F.col("row_count") > 0, F.col("last_id")).cast("bigint")
-    )
-    return committed, summary
+    return committed, _union_all(parts)
 
 
 def run_load_rental_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,7 +407,7 @@ def save_and_check(db: Db, root: str) -> DataFrame:
             back.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),
                 "row_count",
-                F.lit(restored.last_ids[name]).cast("bigint").alias("last_id"),
+                F.lit(restored.last_id(name)).cast("bigint").alias("last_id"),
                 (F.lit(same_types) & (differing == 0)).alias("content_equal"),
             )
         )

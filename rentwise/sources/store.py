@@ -97,12 +97,13 @@ class Transaction:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, db: Db, tag: Optional[str] = None) -> Db:
+    def commit(self, db: Db, tag: Optional[str] = None, resolve_ids: bool = False) -> Db:
         """Makes the written tables current together with ``db``'s other tables and last ids.
 
         Every table of ``db`` must either have been written here or come from a known
         location (``db.sources``).  ``tag`` labels the version, for instance with the
-        micro-batch that produced it.
+        micro-batch that produced it.  Last ids that are not known are stored as NULL,
+        meaning "the table's largest id", unless ``resolve_ids`` computes them now.
         """
         paths = {}
         for name in TABLE_ORDER:
@@ -112,7 +113,10 @@ class Transaction:
                 paths[name] = db.sources[name]
             else:
                 paths[name] = self.write(name, db.table(name))
-        last_ids = {name: db.last_id(name) for name in TABLE_ORDER}
+        if resolve_ids:
+            last_ids = {name: db.last_id(name) for name in TABLE_ORDER}
+        else:
+            last_ids = {name: db.last_ids.get(name) for name in TABLE_ORDER}
         row = [self.seq, self.version, tag] + [paths[t] for t in TABLE_ORDER] + [last_ids[t] for t in TABLE_ORDER]
         commit = self.spark.createDataFrame([tuple(row)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_commits"))
@@ -124,7 +128,7 @@ def save(db: Db, root: str) -> Db:
     tx = Transaction(db.users.sparkSession, root)
     for name in TABLE_ORDER:
         tx.write(name, db.table(name))
-    return tx.commit(db)
+    return tx.commit(db, resolve_ids=True)
 
 
 def restore(spark: SparkSession, root: str) -> Db:
