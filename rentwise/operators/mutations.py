@@ -217,11 +217,10 @@ def insert(
         # Supplied ids do not move the counter.
         last_ids[table] = db.last_ids[table]
 
-    new_table = _stored_columns(db.table(table), spec).unionByName(_stored_columns(accepted, spec))
-    changes = {table: new_table}
+    new_db = db.with_appended(table, _stored_columns(accepted, spec))
     if table == "bookings" and BOOKING_COUNTER in rules:
-        changes["listings"] = apply_booking_counts(db.listings, accepted)
-    new_db = db.with_tables(**changes).with_last_ids(**last_ids)
+        new_db = new_db.with_tables(listings=apply_booking_counts(db.listings, accepted))
+    new_db = new_db.with_last_ids(**last_ids)
 
     if order_col in checked.columns:
         outcomes = accepted.select(

@@ -53,8 +53,7 @@ def _commit_result(spark: SparkSession, root: str, result: Result, changed: list
     tx = Transaction(spark, root)
     db = result.db
     for name in changed:
-        tx.write(name, db.table(name))
-        db = db.with_tables(**{name: tx.read(name)})
+        db = db.with_tables(**{name: tx.save_table(db, name)})
     tx.write_output(f"{outcome_name}_refused", result.rejected)
     outcomes = tx.write_output(f"{outcome_name}_outcomes", result.outcomes)
     return tx.commit(db), outcomes
@@ -103,8 +102,7 @@ def load_snapshot(
         db = result.db
         changed = [name, "listings"] if (name == "bookings" and BOOKING_COUNTER in rules) else [name]
         for table in changed:
-            tx.write(table, db.table(table))
-            db = db.with_tables(**{table: tx.read(table)})
+            db = db.with_tables(**{table: tx.save_table(db, table)})
     db = db.with_last_ids(**{name: None for name in TABLE_ORDER})
     committed = tx.commit(db)
     parts = []

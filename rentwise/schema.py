@@ -210,7 +210,8 @@ class Db:
     A ``Db`` is never changed in place: every write returns a new bundle.  A last id
     of ``None`` means "not known yet"; it is then the table's largest id.  ``sources``
     remembers where unchanged tables are stored, so that saving a new version does not
-    copy them.
+    copy them; ``appended`` holds rows inserted on top of stored folders, so that saving
+    writes only those.
     """
 
     users: DataFrame
@@ -218,7 +219,8 @@ class Db:
     bookings: DataFrame
     reviews: DataFrame
     last_ids: dict = field(default_factory=dict)
-    sources: dict = field(default_factory=dict)  # table name -> stored location, while unchanged
+    sources: dict = field(default_factory=dict)  # table name -> stored folders, while unchanged
+    appended: dict = field(default_factory=dict)  # table name -> rows added on top of its stored folders
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -226,7 +228,21 @@ class Db:
     def with_tables(self, **tables: DataFrame) -> "Db":
         """A new bundle with ``tables`` replaced; replaced tables no longer have a stored location."""
         sources = {k: v for k, v in self.sources.items() if k not in tables}
-        return replace(self, sources=sources, **tables)
+        appended = {k: v for k, v in self.appended.items() if k not in tables}
+        return replace(self, sources=sources, appended=appended, **tables)
+
+    def with_appended(self, name: str, rows: DataFrame) -> "Db":
+        """A new bundle where ``rows`` are added to table ``name``.
+
+        When the table is stored, the stored folders are kept and only the new rows need
+        writing on save.
+        """
+        table = self.table(name).unionByName(rows)
+        if not self.sources.get(name):
+            return self.with_tables(**{name: table})
+        earlier = self.appended.get(name)
+        added = rows if earlier is None else earlier.unionByName(rows)
+        return replace(self, appended={**self.appended, name: added}, **{name: table})
 
     def with_last_ids(self, **ids: Optional[int]) -> "Db":
         merged = dict(self.last_ids)

@@ -1,12 +1,12 @@
 """Saving and restoring the whole state: four tables plus their last issued ids.
 
 A state root holds version folders and a commit log ``_commits``, an append-only Parquet
-table with one row per committed version: the location of each table and each table's
+table with one row per committed version: the folders of each table and each table's
 last issued id.  A job writes the tables it changed into a new version folder and then
 appends one commit row; only then does the version become current.  A job that fails
 before its commit leaves the previous version current, so the tables it changes move
-together or not at all.  Tables a job did not change keep their old location and are
-not copied.
+together or not at all.  Tables a job did not change keep their folders and are not
+copied, and an insert writes only its new rows as one more folder of the table.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from rentwise.schema import SPECS, TABLE_ORDER, Db
 
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("version", T.StringType()), T.StructField("tag", T.StringType())]
-    + [T.StructField(f"{t}_path", T.StringType()) for t in TABLE_ORDER]
+    + [T.StructField(f"{t}_paths", T.ArrayType(T.StringType())) for t in TABLE_ORDER]
     + [T.StructField(f"{t}_last_id", T.LongType()) for t in TABLE_ORDER]
 )
 
@@ -59,8 +59,9 @@ def _typed(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
 
 
-def read_version_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(SPECS[name].struct).parquet(path)
+def read_version_table(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """A stored table: the union of its folders, read with the declared schema."""
+    return spark.read.schema(SPECS[name].struct).parquet(*paths)
 
 
 class Transaction:
@@ -78,17 +79,33 @@ class Transaction:
         self.seq = (previous["seq"] + 1) if previous else 1
         self.version = f"v{self.seq:06d}-{uuid.uuid4().hex[:8]}"
         self.folder = os.path.join(root, self.version)
-        self.paths: dict[str, str] = {}
+        self.paths: dict[str, list[str]] = {}
         self._writes = 0
 
-    def write(self, name: str, df: DataFrame) -> str:
-        """Writes ``name``; writing it again in the same transaction supersedes the earlier copy."""
+    def _new_folder(self, name: str, df: DataFrame) -> str:
         self._writes += 1
         path = os.path.join(self.folder, f"{name}-{self._writes:03d}")
         _typed(df, name).write.mode("errorifexists").parquet(path)
-        self.paths[name] = path
         return path
 
+    def write(self, name: str, df: DataFrame) -> list[str]:
+        """Writes the whole of ``name``; writing it again in the same transaction supersedes the earlier copy."""
+        self.paths[name] = [self._new_folder(name, df)]
+        return self.paths[name]
+
+    def append(self, name: str, rows: DataFrame, stored: list[str]) -> list[str]:
+        """Writes only ``rows`` as a new folder of ``name``, on top of its ``stored`` folders."""
+        self.paths[name] = list(stored) + [self._new_folder(name, rows)]
+        return self.paths[name]
+
+    def save_table(self, db: Db, name: str) -> DataFrame:
+        """Writes table ``name`` of ``db`` (only its appended rows when it is stored) and reads it back."""
+        if db.appended.get(name) is not None and db.sources.get(name):
+            self.append(name, db.appended[name], db.sources[name])
+        else:
+            self.write(name, db.table(name))
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         return read_version_table(self.spark, self.paths[name], name)
 
@@ -107,12 +124,9 @@ class Transaction:
         """
         paths = {}
         for name in TABLE_ORDER:
-            if name in self.paths:
-                paths[name] = self.paths[name]
-            elif db.sources.get(name):
-                paths[name] = db.sources[name]
-            else:
-                paths[name] = self.write(name, db.table(name))
+            if name not in self.paths and not (db.sources.get(name) and db.appended.get(name) is None):
+                self.save_table(db, name)
+            paths[name] = self.paths.get(name) or list(db.sources[name])
         if resolve_ids:
             last_ids = {name: db.last_id(name) for name in TABLE_ORDER}
         else:
@@ -136,7 +150,7 @@ def restore(spark: SparkSession, root: str) -> Db:
     current = last_commit(spark, root)
     if current is None:
         raise FileNotFoundError(f"no committed state under {root}")
-    tables = {name: read_version_table(spark, current[f"{name}_path"], name) for name in TABLE_ORDER}
+    tables = {name: read_version_table(spark, list(current[f"{name}_paths"]), name) for name in TABLE_ORDER}
     last_ids = {name: current[f"{name}_last_id"] for name in TABLE_ORDER}
-    sources = {name: current[f"{name}_path"] for name in TABLE_ORDER}
+    sources = {name: list(current[f"{name}_paths"]) for name in TABLE_ORDER}
     return Db(**tables, last_ids=last_ids, sources=sources)

@@ -34,7 +34,7 @@ def read_requests(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def load(spark: SparkSession, tables_dir: str, last_ids: Optional[dict] = None) -> Db:
     """The four stored tables as a ``Db``; last ids default to each table's largest id."""
     tables = {name: read_table(spark, tables_dir, name) for name in TABLE_ORDER}
-    sources = {name: table_path(tables_dir, name) for name in TABLE_ORDER}
+    sources = {name: [table_path(tables_dir, name)] for name in TABLE_ORDER}
     return Db(**tables, last_ids=dict(last_ids or {}), sources=sources)
 
 

@@ -283,9 +283,9 @@ class RegistrationWriter:
         db = restore(spark, self.root)
         result = admission.register_users(db, batch, now=self.now)
         tx = Transaction(spark, self.root)
-        tx.write("users", result.db.users)
+        users = tx.save_table(result.db, "users")
         result.outcomes.write.mode("overwrite").parquet(os.path.join(self.root, "outcomes", f"batch_id={batch_id}"))
-        tx.commit(result.db.with_tables(users=tx.read("users")), tag=str(batch_id))
+        tx.commit(result.db.with_tables(users=users), tag=str(batch_id))
 
     def last_batch(self, spark: SparkSession) -> int:
         """Id of the last committed micro-batch, -1 before the first."""
