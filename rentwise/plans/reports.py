@@ -399,6 +399,51 @@ FROM bookings WHERE check_out <= check_in
 """
 
 
+def overlapping_stays(db: Db) -> DataFrame:
+    """Bookings whose stay overlaps another booking of the same listing (double bookings).
+
+    Stays are half-open day ranges [check_in, check_out); reversed and zero-night stays
+    are empty and overlap nothing.  ``overlaps`` counts the other bookings a stay overlaps.
+    For a stay a, the others overlapping it are those starting before a ends minus those
+    ending by the time a starts (minus a itself), so two running counts per listing and
+    day give the answer without pairing bookings: the running window holds one row per
+    listing and calendar day, however many bookings a hot listing has.
+    """
+    stays = db.bookings.where(F.col("check_in") < F.col("check_out")).select(
+        "booking_id", "property_id", "check_in", "check_out"
+    )
+    ins = stays.groupBy("property_id", F.col("check_in").alias("day")).agg(F.count(F.lit(1)).alias("_ins"))
+    outs = stays.groupBy("property_id", F.col("check_out").alias("day")).agg(F.count(F.lit(1)).alias("_outs"))
+    days = ins.join(outs, ["property_id", "day"], "full").fillna(0, ["_ins", "_outs"])
+    by_day = Window.partitionBy("property_id").orderBy("day")
+    running = days.select(
+        "property_id",
+        "day",
+        (F.sum("_ins").over(by_day.rowsBetween(Window.unboundedPreceding, -1))).alias("_ins_before"),
+        F.sum("_outs").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("_outs_upto"),
+    )
+    started_before_end = running.select(
+        "property_id", F.col("day").alias("check_out"), F.coalesce("_ins_before", F.lit(0)).alias("_started")
+    )
+    ended_by_start = running.select("property_id", F.col("day").alias("check_in"), F.col("_outs_upto").alias("_ended"))
+    counted = stays.join(started_before_end, ["property_id", "check_out"]).join(
+        ended_by_start, ["property_id", "check_in"]
+    )
+    return counted.select(
+        "booking_id", "property_id", "check_in", "check_out",
+        (F.col("_started") - F.col("_ended") - F.lit(1)).cast("bigint").alias("overlaps"),
+    ).where(F.col("overlaps") > 0)
+
+
+OVERLAPPING_STAYS_SQL = """
+WITH s AS (SELECT booking_id, property_id, check_in, check_out FROM bookings WHERE check_in < check_out)
+SELECT a.booking_id, a.property_id, a.check_in, a.check_out, count(*) AS overlaps
+FROM s a JOIN s b ON a.property_id = b.property_id AND a.booking_id <> b.booking_id
+ AND b.check_in < a.check_out AND a.check_in < b.check_out
+GROUP BY a.booking_id, a.property_id, a.check_in, a.check_out
+"""
+
+
 # ---------------------------------------------------------------------------
 # Users
 
@@ -640,6 +685,7 @@ run_unreviewed_bookings = _runner(unreviewed_bookings)
 run_unbooked_listings = _runner(unbooked_listings)
 run_host_self_bookings = _runner(host_self_bookings)
 run_reversed_stay_bookings = _runner(reversed_stay_bookings)
+run_overlapping_stays = _runner(overlapping_stays)
 run_guest_booking_count = _runner(guest_booking_count)
 run_is_user_active = _runner(is_user_active)
 run_guest_activity_summary = _runner(guest_activity_summary)
