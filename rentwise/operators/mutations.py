@@ -47,7 +47,8 @@ def fill_defaults(rows: DataFrame, spec: TableSpec, now: _dt.datetime, skip: Ite
         if c.name in rows.columns or c.name in skip:
             continue
         if c.default == "now":
-            value = F.lit(now).cast("timestamp_ntz")
+            # From text, so that the wall-clock value does not move with the session time zone.
+            value = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
         elif c.default is not None:
             value = F.lit(c.default).cast(c.dtype)
         else:
@@ -136,6 +137,10 @@ def validate(
         stored_dup = stored_dup | F.col(f"_stored_{col}")
     passes_other = F.col("_early_error").isNull() & ~stored_dup & ~fk_fail
     rows = rows.withColumn("_passes_other", passes_other)
+    if unique_cols:
+        # The batch is read twice below (its earliest passing holders, joined back to it):
+        # materialize it once instead of repeating the dedupe and the lookup joins.
+        rows = rows.checkpoint(eager=True)
 
     batch_dup = F.lit(False)
     for col in unique_cols:
