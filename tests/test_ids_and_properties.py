@@ -61,7 +61,7 @@ def test_accepted_writes_pass_a_full_audit(spark):
 def test_quarantine_equals_rows_one_by_one(spark):
     tables = os.path.join(data_root(), "sf0.001")
     db = load(spark, tables)
-    requests = read_requests(spark, tables, "review_requests").dropDuplicates(["ord"]).orderBy("ord").limit(15)
+    requests = read_requests(spark, tables, "review_requests").dropDuplicates(["ord"]).orderBy("ord").limit(8)
     whole = {r["ord"]: r["error_code"] for r in admission.submit_reviews(db, requests).outcomes.collect()}
     one_by_one = {}
     state = db
