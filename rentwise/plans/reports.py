@@ -444,6 +444,81 @@ GROUP BY a.booking_id, a.property_id, a.check_in, a.check_out
 """
 
 
+def booking_price_mismatch(db: Db) -> DataFrame:
+    """Priced bookings whose total differs from nights times the listing's current nightly price.
+
+    No rule ties the two (the booking procedure stores no price, and prices change later),
+    so this only reports.  ``expected_price`` is nights times price_per_night; stays of zero
+    or negative nights expect zero or less.
+    """
+    listings = db.listings.select("property_id", "price_per_night")
+    nights = F.datediff("check_out", "check_in")
+    return (
+        db.bookings.where(F.col("total_price").isNotNull())
+        .select("booking_id", "property_id", "total_price", nights.alias("nights"))
+        .join(listings, "property_id")
+        .withColumn("expected_price", (F.col("nights") * F.col("price_per_night")).cast("decimal(20,2)"))
+        .where(F.col("total_price") != F.col("expected_price"))
+        .select("booking_id", "property_id", F.col("nights").cast("int").alias("nights"), "total_price", "expected_price")
+    )
+
+
+BOOKING_PRICE_MISMATCH_SQL = """
+SELECT b.booking_id, b.property_id, CAST(b.check_out - b.check_in AS INTEGER) AS nights, b.total_price,
+       CAST((b.check_out - b.check_in) * p.price_per_night AS DECIMAL(20,2)) AS expected_price
+FROM bookings b JOIN listings p ON p.property_id = b.property_id
+WHERE b.total_price IS NOT NULL AND b.total_price <> CAST((b.check_out - b.check_in) * p.price_per_night AS DECIMAL(20,2))
+"""
+
+
+def listing_occupancy_by_month(db: Db) -> DataFrame:
+    """Nights booked per listing and calendar month, each stay's nights counted in their own month.
+
+    A stay's nights are the days from check_in up to the day before check_out; a stay is
+    split into the months it touches (a short list per stay), so no night-by-night rows are
+    made.  Reversed and zero-night stays add nothing.  ``stays`` counts bookings with at
+    least one night in the month.
+    """
+    stays = db.bookings.where(F.col("check_in") < F.col("check_out")).select("property_id", "check_in", "check_out")
+    months = F.sequence(
+        F.trunc("check_in", "month"), F.trunc(F.date_sub("check_out", 1), "month"), F.expr("INTERVAL 1 MONTH")
+    )
+    per_month = stays.select("property_id", "check_in", "check_out", F.explode(months).alias("month"))
+    start = F.greatest(F.col("check_in"), F.col("month"))
+    end = F.least(F.col("check_out"), F.add_months("month", 1))
+    return per_month.groupBy("property_id", "month").agg(
+        F.sum(F.datediff(end, start)).cast("bigint").alias("nights"),
+        F.count(F.lit(1)).alias("stays"),
+    )
+
+
+LISTING_OCCUPANCY_BY_MONTH_SQL = """
+WITH s AS (SELECT property_id, check_in, check_out FROM bookings WHERE check_in < check_out),
+     m AS (SELECT property_id, check_in, check_out,
+                  unnest(generate_series(CAST(date_trunc('month', check_in) AS DATE),
+                                         CAST(date_trunc('month', check_out - 1) AS DATE), INTERVAL 1 MONTH)) AS month
+           FROM s)
+SELECT property_id, CAST(month AS DATE) AS month,
+       CAST(sum(least(check_out, CAST(month + INTERVAL 1 MONTH AS DATE)) - greatest(check_in, CAST(month AS DATE))) AS BIGINT) AS nights,
+       count(*) AS stays
+FROM m GROUP BY property_id, month
+"""
+
+
+def guest_repeat_stays(db: Db) -> DataFrame:
+    """Guests who booked the same listing more than once, with their number of stays there."""
+    return (
+        db.bookings.groupBy("guest_id", "property_id")
+        .agg(F.count(F.lit(1)).alias("stays"))
+        .where(F.col("stays") > 1)
+    )
+
+
+GUEST_REPEAT_STAYS_SQL = """
+SELECT guest_id, property_id, count(*) AS stays FROM bookings GROUP BY guest_id, property_id HAVING count(*) > 1
+"""
+
+
 # ---------------------------------------------------------------------------
 # Users
 
@@ -686,6 +761,9 @@ run_unbooked_listings = _runner(unbooked_listings)
 run_host_self_bookings = _runner(host_self_bookings)
 run_reversed_stay_bookings = _runner(reversed_stay_bookings)
 run_overlapping_stays = _runner(overlapping_stays)
+run_booking_price_mismatch = _runner(booking_price_mismatch)
+run_listing_occupancy_by_month = _runner(listing_occupancy_by_month)
+run_guest_repeat_stays = _runner(guest_repeat_stays)
 run_guest_booking_count = _runner(guest_booking_count)
 run_is_user_active = _runner(is_user_active)
 run_guest_activity_summary = _runner(guest_activity_summary)
