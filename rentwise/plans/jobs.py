@@ -22,7 +22,7 @@ from rentwise.functions.columns import money_text_error, parse_money_text
 from rentwise.functions.errors import RejectedBatch
 from rentwise.functions.sql import LISTING_FUNCTION_CALLS_QUERY, PROPERTY_HOSTS_VIEW, register_functions
 from rentwise.operators import admission
-from rentwise.operators.constraints import key_set, with_match_flag
+from rentwise.operators.constraints import key_set, primary_key_violations, with_match_flag
 from rentwise.operators.mutations import (
     BOOKING_COUNTER,
     DEFAULT_RULES,
@@ -35,7 +35,7 @@ from rentwise.operators.mutations import (
 from rentwise.plans import reports
 from rentwise.schema import SPECS, TABLE_ORDER, Db, Result
 from rentwise.sources.store import Transaction, restore, save, workspace
-from rentwise.sources.tables import job_time, load, read_requests, register_tables
+from rentwise.sources.tables import create_tables, job_time, load, read_requests, register_tables
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -416,6 +416,48 @@ def run_save_and_reload_state(spark: SparkSession, tables_dir: str) -> DataFrame
     return save_and_check(load(spark, tables_dir), workspace(spark, "state"))
 
 
+def load_into_catalog(spark: SparkSession, source: Db, database: str, location: str) -> DataFrame:
+    """Creates ``database`` with the four typed tables at ``location``, inserts ``source``'s rows
+    through the catalog (``INSERT INTO``), and reads each table back by name.
+
+    One row per table: its column list and the row count read by name.
+    """
+    create_tables(spark, database, location)
+    for name in TABLE_ORDER:
+        spec = SPECS[name]
+        rows = source.table(name).select([F.col(c.name).cast(c.dtype) for c in spec.columns])
+        rows.write.insertInto(f"`{database}`.`{name}`")
+        spark.catalog.refreshTable(f"`{database}`.`{name}`")
+    parts = [
+        spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"),
+            F.lit(",".join(spark.table(f"`{database}`.`{name}`").columns)).alias("columns"),
+            "row_count",
+        )
+        for name in TABLE_ORDER
+    ]
+    return _union_all(parts)
+
+
+def run_create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates a catalog database of the four tables in a new folder and loads the stored rows."""
+    folder = workspace(spark, "catalog")
+    database = "rentals_" + folder.rsplit("-", 1)[-1][:12]
+    return load_into_catalog(spark, load(spark, tables_dir), database, folder)
+
+
+def run_check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the four tables whose id is NULL or shared with another row."""
+    db = load(spark, tables_dir)
+    parts = [
+        primary_key_violations(db.table(name), SPECS[name].key).select(
+            F.lit(name).alias("table_name"), F.col(SPECS[name].key).alias("row_id"), "error_code"
+        )
+        for name in TABLE_ORDER
+    ]
+    return _union_all(parts)
+
+
 # ---------------------------------------------------------------------------
 # Views and SQL functions
 
@@ -709,3 +751,22 @@ UNION ALL SELECT 4, CASE WHEN n > 0 THEN CAST(CAST(CAST((200 * CAST(total AS HUG
                                    * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(3,2)) AS VARCHAR) ELSE 'null' END FROM s
 UNION ALL SELECT 5, 'rating_out_of_range'
 """
+
+CREATE_TABLES_SQL = """
+SELECT 'users' AS table_name, 'user_id,name,email,phone,created_at' AS columns, count(*) AS row_count FROM users
+UNION ALL SELECT 'listings', 'property_id,host_id,title,description,city,address,price_per_night,max_guests,booking_count',
+       count(*) FROM listings
+UNION ALL SELECT 'bookings', 'booking_id,property_id,guest_id,check_in,check_out,total_price,status', count(*) FROM bookings
+UNION ALL SELECT 'reviews', 'review_id,booking_id,rating,comment,created_at', count(*) FROM reviews
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT 'users' AS table_name, user_id AS row_id, CASE WHEN user_id IS NULL THEN 'not_null_violation' ELSE 'unique_violation' END AS error_code
+FROM users WHERE user_id IS NULL OR user_id IN (SELECT user_id FROM users GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'listings', property_id, CASE WHEN property_id IS NULL THEN 'not_null_violation' ELSE 'unique_violation' END
+FROM listings WHERE property_id IS NULL OR property_id IN (SELECT property_id FROM listings GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'bookings', booking_id, CASE WHEN booking_id IS NULL THEN 'not_null_violation' ELSE 'unique_violation' END
+FROM bookings WHERE booking_id IS NULL OR booking_id IN (SELECT booking_id FROM bookings GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'reviews', review_id, CASE WHEN review_id IS NULL THEN 'not_null_violation' ELSE 'unique_violation' END
+FROM reviews WHERE review_id IS NULL OR review_id IN (SELECT review_id FROM reviews GROUP BY 1 HAVING count(*) > 1)
+"""

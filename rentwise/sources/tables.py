@@ -68,14 +68,14 @@ def empty_db(spark: SparkSession) -> Db:
 def create_tables(spark: SparkSession, database: str, location: str) -> Db:
     """Creates ``database`` and its four empty typed Parquet tables under ``location``.
 
-    The tables are external catalog tables (``CREATE TABLE .. USING parquet LOCATION``), so
-    their data lives where the caller says, not in a machine-local warehouse folder.
+    The database and its tables live at ``location`` (external Parquet tables), so their data
+    is where the caller says, not in a machine-local warehouse folder.  ``location`` must be a
+    new folder.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name in TABLE_ORDER:
         path = os.path.join(location, name)
-        spark.createDataFrame([], SPECS[name].struct).write.mode("overwrite").parquet(path)
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.createDataFrame([], SPECS[name].struct).write.mode("errorifexists").parquet(path)
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=SPECS[name].struct)
     return Db(**{n: spark.table(f"{database}.{n}") for n in TABLE_ORDER}, last_ids={n: 0 for n in TABLE_ORDER})
 
