@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.errors import first_error, message_of
-from rentwise.operators.constraints import key_set, with_match_flag
+from rentwise.operators.constraints import lookup_keys, with_match_flag
 from rentwise.operators.mutations import (
     BOOKING_COUNTER,
     DEFAULT_RULES,
@@ -43,8 +43,10 @@ def booking_guards(rows: DataFrame, db: Db) -> tuple[DataFrame, list[tuple[str,
     A NULL date does not trip the date guard; it fails NOT NULL later.  A NULL or unknown
     user or property counts as not found.
     """
-    rows = with_match_flag(rows, "guest_id", key_set(db.users, "user_id"), "user_id", "_has_guest_id")
-    rows = with_match_flag(rows, "property_id", key_set(db.listings, "property_id"), "property_id", "_has_property_id")
+    users = lookup_keys(db.users, "user_id", rows, "guest_id")
+    rows = with_match_flag(rows, "guest_id", users, "user_id", "_has_guest_id")
+    listings = lookup_keys(db.listings, "property_id", rows, "property_id")
+    rows = with_match_flag(rows, "property_id", listings, "property_id", "_has_property_id")
     checks = [
         ("invalid_dates", F.coalesce(F.col("check_in") >= F.col("check_out"), F.lit(False))),
         ("user_not_found", ~F.col("_has_guest_id")),
@@ -143,8 +145,9 @@ def missing_references(db: Db, requests: DataFrame) -> DataFrame:
     One row per distinct ``ord`` with ``missing_user`` and ``missing_property``.
     """
     rows = dedupe_requests(requests.select("ord", "guest_id", "property_id"))
-    rows = with_match_flag(rows, "guest_id", key_set(db.users, "user_id"), "user_id", "_has_user")
-    rows = with_match_flag(rows, "property_id", key_set(db.listings, "property_id"), "property_id", "_has_property")
+    rows = with_match_flag(rows, "guest_id", lookup_keys(db.users, "user_id", rows, "guest_id"), "user_id", "_has_user")
+    listings = lookup_keys(db.listings, "property_id", rows, "property_id")
+    rows = with_match_flag(rows, "property_id", listings, "property_id", "_has_property")
     return rows.select(
         "ord", (~F.col("_has_user")).alias("missing_user"), (~F.col("_has_property")).alias("missing_property")
     ).where(F.col("missing_user") | F.col("missing_property"))

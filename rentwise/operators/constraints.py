@@ -27,6 +27,20 @@ def key_set(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
     return out.distinct()
 
 
+def lookup_keys(parent: DataFrame, key: str, rows: DataFrame, col: str) -> DataFrame:
+    """Distinct ``parent[key]`` values that ``rows[col]`` can match, for existence tests.
+
+    For a batch the parent keys are first narrowed to the values the batch mentions (a semi
+    join, broadcast by adaptive execution when the batch is small), so a small batch never
+    shuffles a whole parent table.  A streaming ``rows`` cannot narrow a static table; it
+    gets the full key set.
+    """
+    if rows.isStreaming:
+        return key_set(parent, key)
+    wanted = rows.select(F.col(col).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return parent.select(key).where(F.col(key).isNotNull()).join(wanted, key, "left_semi").distinct()
+
+
 def with_match_flag(rows: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Adds boolean ``flag``: ``rows[col]`` is non-null and found in ``keys[key]``.
 
@@ -74,7 +88,7 @@ def unique_violations(rows: DataFrame, stored: DataFrame, col: str, order_col: s
     value (lowest ``order_col``) is a ``batch`` conflict only if it collides with a stored row.
     """
     present = rows.where(F.col(col).isNotNull())
-    stored_keys = key_set(stored, col)
+    stored_keys = lookup_keys(stored, col, present, col)
     flagged = with_match_flag(present, col, stored_keys, col, "_in_stored")
     first = present.groupBy(col).agg(F.min(order_col).alias("_first_ord"))
     flagged = flagged.join(first, col, "left")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.columns import cut_to_length, too_long
 from rentwise.functions.errors import RejectedBatch, first_error
-from rentwise.operators.constraints import key_set, with_match_flag
+from rentwise.operators.constraints import lookup_keys, with_match_flag
 from rentwise.operators.ids import assign_ids
 from rentwise.schema import SPECS, Db, Result, TableSpec, referring_closure
 
@@ -122,11 +122,12 @@ def validate(
 
     unique_cols = list(spec.unique) + ([] if generated_key else [spec.key])
     for col in unique_cols:
-        rows = with_match_flag(rows, col, key_set(db.table(table), col), col, f"_stored_{col}")
+        rows = with_match_flag(rows, col, lookup_keys(db.table(table), col, rows, col), col, f"_stored_{col}")
     for fk in spec.foreign_keys:
         flag = f"_has_{fk.column}"
         if flag not in rows.columns:
-            rows = with_match_flag(rows, fk.column, key_set(db.table(fk.parent), fk.parent_key), fk.parent_key, flag)
+            parent_keys = lookup_keys(db.table(fk.parent), fk.parent_key, rows, fk.column)
+            rows = with_match_flag(rows, fk.column, parent_keys, fk.parent_key, flag)
     fk_fail = F.lit(False)
     for fk in spec.foreign_keys:
         fk_fail = fk_fail | (F.col(fk.column).isNotNull() & ~F.col(f"_has_{fk.column}"))
@@ -314,8 +315,8 @@ def delete(db: Db, table: str, where: Column, *, on_error: str = "quarantine") -
     referenced = F.lit(False)
     for child, fk in children_of(table):
         flag = f"_ref_{child}_{fk.column}"
-        refs = key_set(db.table(child), fk.column, alias=spec.key)
-        marked = with_match_flag(marked, spec.key, refs, spec.key, flag)
+        refs = lookup_keys(db.table(child), fk.column, marked.where(F.col("_hit")), spec.key)
+        marked = with_match_flag(marked, spec.key, refs, fk.column, flag)
         referenced = referenced | F.col(flag)
     marked = marked.withColumn("error_code", F.when(F.col("_hit") & referenced, F.lit("foreign_key_violation")))
     if on_error == "raise":

@@ -22,7 +22,7 @@ from rentwise.functions.columns import money_text_error, parse_money_text
 from rentwise.functions.errors import RejectedBatch
 from rentwise.functions.sql import LISTING_FUNCTION_CALLS_QUERY, PROPERTY_HOSTS_VIEW, register_functions
 from rentwise.operators import admission
-from rentwise.operators.constraints import key_set, primary_key_violations, with_match_flag
+from rentwise.operators.constraints import lookup_keys, primary_key_violations, with_match_flag
 from rentwise.operators.mutations import (
     BOOKING_COUNTER,
     DEFAULT_RULES,
@@ -251,7 +251,8 @@ def reprice(db: Db, updates: DataFrame) -> Result:
         parse_money_text("price_per_night").alias("price"),
         money_text_error("price_per_night").alias("error_code"),
     )
-    parsed = with_match_flag(parsed, "property_id", key_set(db.listings, "property_id"), "property_id", "_known")
+    known = lookup_keys(db.listings, "property_id", parsed, "property_id")
+    parsed = with_match_flag(parsed, "property_id", known, "property_id", "_known")
     parsed = parsed.withColumn("applied", F.col("error_code").isNull() & F.col("_known")).drop("_known")
     winners = (
         parsed.where("applied")
@@ -288,7 +289,7 @@ def apply_review_changes(db: Db, changes: DataFrame) -> Result:
     do nothing.  Everything is computed per review id with aggregates, not row by row.
     """
     rows = changes.select("ord", "review_id", "action", "rating")
-    rows = with_match_flag(rows, "review_id", key_set(db.reviews, "review_id"), "review_id", "_known")
+    rows = with_match_flag(rows, "review_id", lookup_keys(db.reviews, "review_id", rows, "review_id"), "review_id", "_known")
     first_delete = (
         rows.where((F.col("action") == "delete") & F.col("_known"))
         .groupBy("review_id")
