@@ -138,9 +138,10 @@ def validate(
         stored_dup = stored_dup | F.col(f"_stored_{col}")
     passes_other = F.col("_early_error").isNull() & ~stored_dup & ~fk_fail
     rows = rows.withColumn("_passes_other", passes_other)
-    if unique_cols:
-        # The batch is read twice below (its earliest passing holders, joined back to it):
-        # materialize it once instead of repeating the dedupe and the lookup joins.
+    if unique_cols and has_order:
+        # A request batch is read twice below (its earliest passing holders, joined back to
+        # it): materialize it once instead of repeating the dedupe and the lookup joins.  A
+        # full table load is not copied; its second read prunes to the key columns.
         rows = rows.checkpoint(eager=True)
 
     batch_dup = F.lit(False)
@@ -202,8 +203,12 @@ def insert(
     spec = SPECS[table]
     rules = tuple(rules)
     now = now or _dt.datetime.now()
-    # One evaluation of the checks feeds the raise test, the ids, the accepted and the refused rows.
-    checked = validate(db, table, rows, guards=guards, rules=rules, now=now, order_col=order_col).checkpoint(eager=True)
+    checked = validate(db, table, rows, guards=guards, rules=rules, now=now, order_col=order_col)
+    if order_col in rows.columns:
+        # One evaluation of a request batch's checks feeds the raise test, the ids, the
+        # accepted and the refused rows.  Rows that carry their own keys (a full load) are
+        # checked deterministically and written once, so they are not copied first.
+        checked = checked.checkpoint(eager=True)
     if on_error == "raise":
         bad = checked.where(F.col("error_code").isNotNull())
         first_bad = bad.select(*( [order_col] if order_col in bad.columns else []), "error_code").limit(1).collect()
