@@ -57,6 +57,38 @@ def fill_defaults(rows: DataFrame, spec: TableSpec, now: _dt.datetime, skip: Ite
     return rows.withColumns(missing) if missing else rows
 
 
+def coerce(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, Column]:
+    """Casts on assignment: each spec column given in another type is cast to the spec type.
+
+    Text becomes a date, a number or money (white space around it ignored; money rounded half
+    away from zero to cents).  Returns the cast rows and a condition that is true where a
+    given, non-null value could not be stored in its column (``invalid_value``).
+    """
+    from pyspark.sql import types as T
+
+    from rentwise.functions.columns import parse_money_text, strip_blank
+
+    invalid = F.lit(False)
+    casts = {}
+    for c in spec.columns:
+        if c.name not in rows.columns or rows.schema[c.name].dataType == c.dtype:
+            continue
+        given = rows.schema[c.name].dataType
+        raw = F.col(c.name)
+        if isinstance(given, T.StringType) and c.dtype == T.DecimalType(10, 2):
+            typed = parse_money_text(raw)
+        elif isinstance(given, T.StringType):
+            typed = strip_blank(raw).try_cast(c.dtype)
+        else:
+            typed = raw.try_cast(c.dtype)
+        casts[c.name] = typed
+        invalid = invalid | (raw.isNotNull() & typed.isNull())
+    if not casts:
+        return rows, F.lit(False)
+    rows = rows.withColumn("_invalid_value", invalid).withColumns(casts)
+    return rows, F.col("_invalid_value")
+
+
 def rating_rule_check(col: str = "rating") -> tuple[str, Column]:
     """The rating trigger: a non-null rating below 1 or above 5 is refused."""
     c = F.col(col)
@@ -75,8 +107,9 @@ def validate(
 ) -> DataFrame:
     """``rows`` in stored form plus ``error_code``: the first rule each row breaks, else NULL.
 
-    Order: value too long, procedure guards, rating rule, not null, check, unique (stored
-    or an earlier row of the batch that passes every other rule), foreign key.  Without
+    Order: value that does not fit its type, value too long, procedure guards, rating rule,
+    not null, check, unique (stored or an earlier row of the batch that passes every other
+    rule), foreign key.  Without
     ``order_col`` every holder of a repeated key is refused.
     """
     spec = SPECS[table]
@@ -87,8 +120,9 @@ def validate(
         rows = dedupe_requests(rows, order_col)
     generated_key = spec.key not in rows.columns
     rows = fill_defaults(rows, spec, now, skip=[spec.key] if generated_key else [])
+    rows, invalid_value = coerce(rows, spec)
 
-    checks: list[tuple[str, Column]] = []
+    checks: list[tuple[str, Column]] = [("invalid_value", invalid_value)]
     limits = spec.length_limits
     if limits:
         long_any = F.lit(False)

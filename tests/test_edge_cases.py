@@ -226,3 +226,20 @@ def test_load_twice_gives_same_summary(spark, s0, tmp_path):
     second = sorted(tuple(r) for r in jobs.load_snapshot(spark, s0, root)[1].collect())
     assert first == second == [("bookings", 3, 0, 3), ("listings", 3, 0, 3), ("reviews", 2, 0, 2), ("users", 3, 0, 3)]
     assert os.path.isdir(os.path.join(root, "_commits"))
+
+
+def test_values_are_cast_on_assignment(spark, s0):
+    # Listings given as text, as a client might send them; made up for the test.
+    rows = spark.createDataFrame(
+        [(1, "1", "Cheap", "1.005"), (2, "2", "Dear", "100000000"), (3, "x", "Bad host", "5"), (4, " 3 ", "Ok", " 1e2 ")],
+        "ord bigint, host_id string, title string, price_per_night string",
+    )
+    result = insert(s0, "listings", rows, now=NOW)
+    assert codes(result) == [(1, None), (2, "invalid_value"), (3, "invalid_value"), (4, None)]
+    prices = {r["title"]: r["price_per_night"] for r in result.accepted.collect()}
+    assert prices == {"Cheap": Decimal("1.01"), "Ok": Decimal("100.00")}
+    dates = spark.createDataFrame(
+        [(1, 1, 2, "2025-06-01", "2025-06-03"), (2, 1, 2, "June 1", "2025-06-03")],
+        "ord bigint, guest_id bigint, property_id bigint, check_in string, check_out string",
+    )
+    assert codes(admission.add_bookings(s0, dates, now=NOW)) == [(1, None), (2, "invalid_value")]
