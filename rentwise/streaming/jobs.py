@@ -4,7 +4,7 @@ Request batches arrive as files; each stream joins them to the fixed stored tabl
 (stream-static joins against distinct key sets), keeps its per-key state in Spark's
 checkpointed state store, and writes absolute values in update mode to a
 :class:`~rentwise.streaming.sinks.KeyedSnapshotSink`.  A restarted query resumes from its
-checkpoint; a replayed micro-batch rewrites its own output, so nothing counts twice.
+checkpoint; a replayed micro-batch only repeats rows already written, so nothing counts twice.
 
 Redelivered copies of a request share its ``ord`` and count once: streams whose result
 depends on it drop repeated ords with state that is kept for the life of the stream, since
@@ -284,7 +284,8 @@ class RegistrationWriter:
         result = admission.register_users(db, batch, now=self.now)
         tx = Transaction(spark, self.root)
         users = tx.save_table(result.db, "users")
-        result.outcomes.write.mode("overwrite").parquet(os.path.join(self.root, "outcomes", f"batch_id={batch_id}"))
+        # A batch replayed before its commit writes the same outcomes again; they are read once.
+        result.outcomes.write.mode("append").parquet(os.path.join(self.root, "outcomes", f"batch_id={batch_id}"))
         tx.commit(result.db.with_tables(users=users), tag=str(batch_id))
 
     def last_batch(self, spark: SparkSession) -> int:
@@ -297,7 +298,8 @@ class RegistrationWriter:
         schema = "ord bigint, user_id bigint, error_code string, batch_id bigint"
         folder = os.path.join(self.root, "outcomes")
         committed = self.last_batch(spark)
-        return spark.read.schema(schema).parquet(folder).where(F.col("batch_id") <= committed).drop("batch_id")
+        rows = spark.read.schema(schema).parquet(folder).where(F.col("batch_id") <= committed)
+        return rows.dropDuplicates(["ord", "batch_id"]).drop("batch_id")
 
 
 def start_registration_stream(

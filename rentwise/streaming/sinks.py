@@ -2,9 +2,9 @@
 
 Each micro-batch of an update-mode aggregation carries the new absolute values of the
 keys it changed.  :class:`KeyedSnapshotSink` appends those rows, tagged with the batch
-id, into ``<root>/batch_id=<n>``; a replayed micro-batch (after a restart) rewrites the
-same folder with the same rows, so nothing is counted twice.  Reading the sink takes,
-per key, the row of the newest batch.
+id, into ``<root>/batch_id=<n>``.  A micro-batch replayed after a restart carries the same
+rows again and adds them beside the first attempt's; nothing is deleted, and since reading
+the sink takes one row per key from its newest batch, nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ class KeyedSnapshotSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         path = os.path.join(self.root, f"batch_id={batch_id}")
-        batch.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        batch.select([f.name for f in self.schema.fields]).write.mode("append").parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current value of every key: the row from the newest batch holding it."""

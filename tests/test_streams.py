@@ -157,3 +157,26 @@ def test_streamed_registration_equals_batch(spark, tables, tmp_path):
     streamed = S.RegistrationWriter(root).outcomes(spark)
     batch = admission.register_users(load(spark, tables), read_requests(spark, tables, "user_requests")).outcomes
     assert as_set(streamed) == as_set(batch)
+
+
+def test_replayed_micro_batch_counts_once(spark, tmp_path):
+    sink = KeyedSnapshotSink(str(tmp_path / "sink"), ["property_id"], S.BOOKING_COUNTS_SCHEMA)
+    schema = "property_id bigint, accepted_count bigint"
+    sink(spark.createDataFrame([(1, 5), (2, 3)], schema), 0)
+    sink(spark.createDataFrame([(1, 7)], schema), 1)
+    sink(spark.createDataFrame([(1, 7)], schema), 1)  # the same micro-batch again after a restart
+    assert as_set(sink.read(spark)) == [(1, 7), (2, 3)]
+
+
+def test_registration_skips_a_committed_micro_batch(spark, tables, tmp_path):
+    root = str(tmp_path / "state")
+    requests = read_requests(spark, tables, "user_requests").where("ord <= 20")
+    from rentwise.sources.store import Transaction
+
+    Transaction(spark, root).commit(load(spark, tables))
+    writer = S.RegistrationWriter(root)
+    writer(requests, 0)
+    first = as_set(writer.outcomes(spark))
+    writer(requests, 0)  # replayed after its commit: skipped
+    assert as_set(writer.outcomes(spark)) == first
+    assert len(first) == requests.select("ord").distinct().count()
