@@ -34,14 +34,25 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
     a session without one is a configuration error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
+    if not base and context is not None:
+        base = context.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return os.path.join(base, "rentwise", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (a remote session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def last_commit(spark: SparkSession, root: str) -> Optional[dict]:
     """The newest commit row under ``root``, or None when nothing was committed."""
     log = os.path.join(root, "_commits")
