@@ -40,3 +40,21 @@ def test_per_listing_aggregation_happens_before_the_join(spark, capsys):
     # Bookings are summed per listing (map-side partial sums) before meeting listings.
     assert "partial_sum(total_price" in plan
     assert plan.index("partial_sum(total_price") > plan.index("Join")
+
+
+def test_write_path_stays_in_the_jvm(spark, capsys):
+    from rentwise.operators import admission
+    from rentwise.operators.mutations import validate
+    from rentwise.sources.tables import load, read_requests
+
+    tables = os.path.join(data_root(), "sf0.01")
+    db = load(spark, tables)
+    bookings = validate(
+        db, "bookings", read_requests(spark, tables, "booking_requests").select(*admission.BOOKING_REQUEST_COLUMNS),
+        guards=admission.booking_guards,
+    )
+    plan = plan_of(bookings, capsys)
+    for word in FORBIDDEN:
+        assert word not in plan
+    # Parent keys are narrowed to the batch's keys before they are de-duplicated.
+    assert "LeftSemi" in plan
