@@ -290,8 +290,9 @@ def update(
     """UPDATE ``table`` SET col = expr WHERE pred, then recheck the changed rows.
 
     All expressions see the old row (one ``withColumns`` of ``when(pred, v).otherwise(c)``).
-    A NULL predicate leaves the row alone.  A changed row that breaks the rating rule, a
-    NOT NULL column, a check or a text limit keeps its old values and is reported.
+    A NULL predicate leaves the row alone.  A changed row that breaks a type, a text limit,
+    the rating rule, a NOT NULL column, a check, a unique key or a foreign key (including
+    re-keying a row that children still refer to) keeps its old values and is reported.
     """
     spec = SPECS[table]
     rules = set(rules)
@@ -318,6 +319,42 @@ def update(
         if col in sets:
             nc = F.col(f"_new_{col}")
             checks.append(("check_violation", F.coalesce(nc.isNotNull() & ~nc.between(low, high), F.lit(False))))
+
+    # A changed unique value may be held neither by a row the update leaves alone nor by
+    # another changed row (the statement's rows are compared with each other, not with
+    # their own old values).
+    duplicate = F.lit(False)
+    for c in [k for k in (spec.key,) + spec.unique if k in sets]:
+        new = f"_new_{c}"
+        untouched = staged.where(~F.col("_hit") & F.col(c).isNotNull()).select(F.col(c).alias("_held")).distinct()
+        staged = with_match_flag(staged, new, untouched, "_held", f"_held_{c}")
+        changed = (
+            staged.where(F.col("_hit") & F.col(new).isNotNull())
+            .groupBy(F.col(new).alias(f"_value_{c}"))
+            .agg(F.count(F.lit(1)).alias(f"_changed_{c}"))
+        )
+        staged = staged.join(changed, F.col(new) == F.col(f"_value_{c}"), "left").drop(f"_value_{c}")
+        duplicate = duplicate | F.col(f"_held_{c}") | F.coalesce(F.col(f"_changed_{c}") > 1, F.lit(False))
+    checks.append(("unique_violation", duplicate))
+
+    # A changed foreign key must name an existing parent; a referenced key may not change.
+    missing = F.lit(False)
+    for fk in spec.foreign_keys:
+        if fk.column in sets:
+            new = f"_new_{fk.column}"
+            parents = lookup_keys(db.table(fk.parent), fk.parent_key, staged, new)
+            staged = with_match_flag(staged, new, parents, fk.parent_key, f"_parent_{fk.column}")
+            missing = missing | (F.col(new).isNotNull() & ~F.col(f"_parent_{fk.column}"))
+    if spec.key in sets:
+        from rentwise.schema import children_of
+
+        rekeyed = ~F.col(spec.key).eqNullSafe(F.col(f"_new_{spec.key}"))
+        for child, fk in children_of(table):
+            flag = f"_referenced_{child}_{fk.column}"
+            refs = lookup_keys(db.table(child), fk.column, staged.where(F.col("_hit")), spec.key)
+            staged = with_match_flag(staged, spec.key, refs, fk.column, flag)
+            missing = missing | (F.col(flag) & rekeyed)
+    checks.append(("foreign_key_violation", missing))
     error = F.when(F.col("_hit"), first_error(checks))
     staged = staged.withColumn("error_code", error)
     if on_error == "raise":

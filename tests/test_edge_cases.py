@@ -243,3 +243,21 @@ def test_values_are_cast_on_assignment(spark, s0):
         "ord bigint, guest_id bigint, property_id bigint, check_in string, check_out string",
     )
     assert codes(admission.add_bookings(s0, dates, now=NOW)) == [(1, None), (2, "invalid_value")]
+
+
+def test_updates_recheck_keys(spark, s0):
+    res = update(s0, "listings", {"host_id": F.lit(99)}, F.col("property_id") == 1)
+    assert [tuple(r) for r in res.outcomes.select("property_id", "error_code").collect()] == [(1, "foreign_key_violation")]
+    assert res.db.listings.where("property_id = 1").first()["host_id"] == 1
+    taken = update(s0, "users", {"email": F.lit("u2@example.com")}, F.col("user_id") == 1)
+    assert [tuple(r) for r in taken.outcomes.select("user_id", "error_code").collect()] == [(1, "unique_violation")]
+    both = update(s0, "users", {"email": F.lit("same@example.com")}, F.col("user_id").isin(1, 2))
+    assert sorted(tuple(r) for r in both.outcomes.select("user_id", "error_code").collect()) == [
+        (1, "unique_violation"), (2, "unique_violation")]
+    swap = update(s0, "users", {"email": F.concat(F.lit("x"), F.col("email"))}, F.lit(True))
+    assert {r["error_code"] for r in swap.outcomes.collect()} == {None}
+    rekey = update(s0, "users", {"user_id": F.lit(10)}, F.col("user_id") == 1)
+    assert [tuple(r) for r in rekey.outcomes.select("user_id", "error_code").collect()] == [(1, "foreign_key_violation")]
+    lone = insert(s0, "users", from_rows(spark, "users", [{"name": "U4", "email": "u4@example.com"}], with_ord=True), now=NOW).db
+    moved = update(lone, "users", {"user_id": F.lit(10)}, F.col("user_id") == 4)
+    assert [tuple(r) for r in moved.outcomes.select("user_id", "error_code").collect()] == [(10, None)]
