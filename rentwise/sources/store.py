@@ -7,6 +7,9 @@ appends one commit row; only then does the version become current.  A job that f
 before its commit leaves the previous version current, so the tables it changes move
 together or not at all.  Tables a job did not change keep their folders and are not
 copied, and an insert writes only its new rows as one more folder of the table.
+
+A state root has one writer at a time (the jobs of one pipeline); readers may run at any
+time and always see a committed version.
 """
 
 from __future__ import annotations
