@@ -12,7 +12,6 @@ import os
 from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentwise.schema import REQUEST_SCHEMAS, SPECS, TABLE_ORDER, Db
 
