@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 10_000_000
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES, column: str = "text") -> Iterator[pa.Table]:

@@ -30,7 +30,7 @@ from rentwise.llm.text import blocks, column, mixed, words
 MAGIC = int.from_bytes(b"tokenids", "little")
 SECTIONS = {"ids": None, "ends": "<u8", "keys": "<i8", "levels": "<u8", "bits": "<u8", "ranks": "<u8", "marks": "<u4", "places": "<u4"}
 HEADER = ["magic", "partition", "number", "width", "documents", "tokens", "nulls", *SECTIONS]
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 10_000_000
 
 
 def perfect_hash(keys: np.ndarray) -> dict[str, np.ndarray]:
@@ -117,7 +117,7 @@ def write(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1) ->
     Documents are in ascending order of the integer ``doc_id`` within and across files,
     null ids first.  A null text counts as an empty one.  Rows with equal ids are all
     written.  Ids take two bytes where the vocabulary allows it, else four.  Each file
-    holds about 16 MB of text, or one longer document.
+    holds about 10 MB of text, or one longer document.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
