@@ -61,11 +61,11 @@ def money_text_error(c: Column | str) -> Column:
 def mean_to_cents(values: Column | str) -> Column:
     """Aggregate: exact mean of integer values rounded once, half away from zero, to decimal(3,2).
 
-    Summing as decimal(20,0) and dividing by the count keeps 18 fractional digits before the
+    Both sides of the division are decimal(20,0), which keeps 18 fractional digits before the
     single rounding cast, so no double rounding can occur (805/201 gives 4.00, 201/200 gives 1.01).
     """
     v = col_of(values)
-    total = F.sum(v.cast("decimal(20,0)"))
+    total = F.sum(v.cast("bigint")).cast("decimal(20,0)")
     return (total / F.count(v).cast("decimal(20,0)")).cast("decimal(3,2)")
 
 

@@ -29,6 +29,7 @@ Guard = Callable[[DataFrame, Db], tuple[DataFrame, list[tuple[str, Column]]]]
 RATING_RULE = "rating_rule"  # reviews: a rating outside 1 to 5 is refused before any constraint
 BOOKING_COUNTER = "booking_counter"  # bookings: each inserted booking raises its listing's counter
 DEFAULT_RULES = (RATING_RULE, BOOKING_COUNTER)
+GIVEN = "given"  # holds a row's values as they arrived while it is checked
 
 
 def dedupe_requests(rows: DataFrame, order_col: str = "ord") -> DataFrame:
@@ -110,7 +111,8 @@ def validate(
     Order: value that does not fit its type, value too long, procedure guards, rating rule,
     not null, check, unique (stored or an earlier row of the batch that passes every other
     rule), foreign key.  Without
-    ``order_col`` every holder of a repeated key is refused.
+    ``order_col`` every holder of a repeated key is refused.  Values that the stored form may
+    change, by a cast or a cut, are also kept as they arrived, in the struct ``given``.
     """
     spec = SPECS[table]
     rules = set(rules)
@@ -119,6 +121,12 @@ def validate(
     if has_order:
         rows = dedupe_requests(rows, order_col)
     generated_key = spec.key not in rows.columns
+    altered = [
+        c.name for c in spec.columns
+        if c.name in rows.columns and (c.name in spec.length_limits or rows.schema[c.name].dataType != c.dtype)
+    ]
+    if altered:
+        rows = rows.withColumn(GIVEN, F.struct(*altered))
     rows = fill_defaults(rows, spec, now, skip=[spec.key] if generated_key else [])
     rows, invalid_value = coerce(rows, spec)
 
@@ -196,6 +204,14 @@ def validate(
     return out.drop(*helper)
 
 
+def as_given(refused: DataFrame) -> DataFrame:
+    """Refused rows of ``validate`` with every value as it arrived: nothing cut, cast or blanked."""
+    if GIVEN not in refused.columns:
+        return refused
+    names = refused.schema[GIVEN].dataType.names
+    return refused.withColumns({c: F.col(f"{GIVEN}.{c}") for c in names}).drop(GIVEN)
+
+
 def _stored_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select([F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
 
@@ -249,7 +265,7 @@ def insert(
         if first_bad:
             row = first_bad[0].asDict()
             raise RejectedBatch(table, row["error_code"], row.get(order_col))
-    accepted = checked.where(F.col("error_code").isNull()).drop("error_code")
+    accepted = checked.where(F.col("error_code").isNull()).drop("error_code", GIVEN)
     rejected = checked.where(F.col("error_code").isNotNull())
 
     generated_key = spec.key not in rows.columns
@@ -275,7 +291,7 @@ def insert(
         outcomes = accepted.select(F.col(spec.key).cast("bigint").alias(spec.key), F.lit(None).cast("string").alias("error_code")).unionByName(
             rejected.select(F.col(spec.key).cast("bigint").alias(spec.key), "error_code")
         )
-    return Result(db=new_db, accepted=accepted, rejected=rejected, outcomes=outcomes)
+    return Result(db=new_db, accepted=accepted, rejected=as_given(rejected), outcomes=outcomes)
 
 
 def update(

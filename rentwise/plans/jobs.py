@@ -82,6 +82,7 @@ def load_snapshot(
 
     Every declared constraint is checked.  Each table is written and read back before its
     children are checked against it, so foreign keys see exactly the parents just loaded.
+    Refused rows are written beside the tables as they arrived, each with its error code.
     Afterwards each table's last id is its largest stored id.  Returns the committed state
     and one row per table: row_count, rejected_count and last_id.
 
@@ -97,17 +98,18 @@ def load_snapshot(
         rows = source.table(name)
         if name == "listings" and reset_booking_counts:
             rows = rows.drop("booking_count")
-        given[name] = rows
         result = insert(db, name, rows, rules=rules, now=now)
         db = result.db
         changed = [name, "listings"] if (name == "bookings" and BOOKING_COUNTER in rules) else [name]
         for table in changed:
             db = db.with_tables(**{table: tx.save_table(db, table)})
+        given[name] = rows.count()
+        if given[name] != db.table(name).count():
+            tx.write_output(f"{name}_refused", result.rejected)
     db = db.with_last_ids(**{name: None for name in TABLE_ORDER})
-    committed = tx.commit(db)
+    committed = tx.commit(db, resolve_ids=True)
     parts = []
     for name in TABLE_ORDER:
-        given_rows = given[name].agg(F.count(F.lit(1))).scalar()
         stats = committed.table(name).agg(
             F.count(F.lit(1)).alias("row_count"), F.max(SPECS[name].key).cast("bigint").alias("last_id")
         )
@@ -115,7 +117,7 @@ def load_snapshot(
             stats.select(
                 F.lit(name).alias("table_name"),
                 "row_count",
-                (given_rows - F.col("row_count")).alias("rejected_count"),
+                (F.lit(given[name]) - F.col("row_count")).alias("rejected_count"),
                 "last_id",
             )
         )
@@ -248,6 +250,7 @@ def reprice(db: Db, updates: DataFrame) -> Result:
     parsed = updates.select(
         "ord",
         "property_id",
+        F.col("price_per_night").alias("given_price"),
         parse_money_text("price_per_night").alias("price"),
         money_text_error("price_per_night").alias("error_code"),
     )
@@ -317,7 +320,8 @@ def apply_review_changes(db: Db, changes: DataFrame) -> Result:
     )
     outcomes = rows.select("ord", "review_id", "action", "rating", "applied", "error_code")
     return Result(
-        db=db.with_tables(reviews=reviews),
+        # A deleted review's id is never issued again, even if it was the last one.
+        db=db.with_tables(reviews=reviews).with_last_ids(reviews=db.last_id("reviews")),
         accepted=outcomes.where("applied"),
         rejected=outcomes.where(F.col("error_code").isNotNull()),
         outcomes=outcomes,

@@ -358,7 +358,7 @@ WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.booking_id = b.booking_id)
 
 def unbooked_listings(db: Db) -> DataFrame:
     """Listings never booked, whatever a stale counter says."""
-    return db.listings.join(db.bookings.select("property_id"), "property_id", "left_anti").select(
+    return db.listings.join(db.bookings.select("property_id").distinct(), "property_id", "left_anti").select(
         "property_id", "title", "city", "price_per_night"
     )
 
@@ -584,8 +584,8 @@ FROM users u LEFT JOIN bookings b ON b.guest_id = u.user_id GROUP BY u.user_id
 
 def inactive_users(db: Db) -> DataFrame:
     """Users who neither booked as a guest nor listed a property."""
-    guests = db.bookings.select(F.col("guest_id").alias("user_id"))
-    hosts = db.listings.select(F.col("host_id").alias("user_id"))
+    guests = db.bookings.select(F.col("guest_id").alias("user_id")).distinct()
+    hosts = db.listings.select(F.col("host_id").alias("user_id")).distinct()
     return (
         db.users.join(guests, "user_id", "left_anti")
         .join(hosts, "user_id", "left_anti")

@@ -286,6 +286,7 @@ class RegistrationWriter:
         users = tx.save_table(result.db, "users")
         # A batch replayed before its commit writes the same outcomes again; they are read once.
         result.outcomes.write.mode("append").parquet(os.path.join(self.root, "outcomes", f"batch_id={batch_id}"))
+        tx.write_output("users_refused", result.rejected)
         tx.commit(result.db.with_tables(users=users), tag=str(batch_id))
 
     def last_batch(self, spark: SparkSession) -> int:

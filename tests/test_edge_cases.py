@@ -26,7 +26,7 @@ from rentwise.plans import jobs, reports
 from rentwise.sources import store
 from rentwise.sources.tables import from_rows
 
-from seed_data import NOW, seed
+from small_service import NOW, small_service
 
 BOOKING_REQUEST = "ord bigint, guest_id bigint, property_id bigint, check_in date, check_out date"
 REVIEW_REQUEST = "ord bigint, booking_id bigint, rating int"
@@ -35,7 +35,7 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def s0(spark):
-    return seed(spark)
+    return small_service(spark)
 
 
 def codes(result):
@@ -43,11 +43,11 @@ def codes(result):
 
 
 def test_namesakes_merge_in_views_but_not_by_id(s0):
-    db = update(s0, "listings", {"title": F.lit("P1")}, F.col("property_id") == 2).db
-    assert [tuple(r) for r in reports.property_revenue(db).where("title = 'P1'").collect()] == [("P1", Decimal("440.00"))]
-    assert reports.property_ratings(db).where("title = 'P1'").first()["avg_rating"] == Decimal("4.500000")
+    db = update(s0, "listings", {"title": F.lit("Attic")}, F.col("property_id") == 2).db
+    assert [tuple(r) for r in reports.property_revenue(db).collect()] == [("Attic", Decimal("384.98"))]
+    assert reports.property_ratings(db).first()["avg_rating"] == Decimal("3.333333")
     by_id = {r["property_id"]: r["avg_rating"] for r in reports.get_avg_rating(db).collect()}
-    assert by_id[1] == Decimal("5.00") and by_id[2] == Decimal("4.00")
+    assert by_id[1] == Decimal("2.50") and by_id[3] == Decimal("5.00")
 
 
 def test_null_city_is_one_group(spark, s0):
@@ -55,7 +55,7 @@ def test_null_city_is_one_group(spark, s0):
             {"host_id": 2, "title": "N2", "price_per_night": Decimal("2.00")}]
     db = insert(s0, "listings", from_rows(spark, "listings", rows, with_ord=True), now=NOW).db
     groups = {r["city"]: r["property_count"] for r in reports.properties_per_city(db).collect()}
-    assert groups[None] == 2
+    assert groups[None] == 3
     assert None in {r["city"] for r in reports.multi_property_cities(db).collect()}
 
 
@@ -67,7 +67,7 @@ def test_no_bookings(s0):
 
 def test_cancelled_status_still_counts(s0):
     db = update(s0, "bookings", {"status": F.lit("cancelled")}, F.col("booking_id") == 1).db
-    assert reports.total_revenue(db).first()[0] == Decimal("1340.00")
+    assert reports.total_revenue(db).first()[0] == Decimal("384.98")
 
 
 def test_booking_guard_order(spark, s0):
@@ -92,9 +92,9 @@ def test_repeated_valid_request_counts_twice_and_copies_once(spark, s0):
     row = (1, 2, D(2025, 6, 1), D(2025, 6, 3))
     requests = spark.createDataFrame([(10,) + row, (11,) + row, (11,) + row], BOOKING_REQUEST)
     result = admission.add_bookings(s0, requests, now=NOW)
-    assert sorted((r["ord"], r["booking_id"]) for r in result.outcomes.collect()) == [(10, 4), (11, 5)]
+    assert sorted((r["ord"], r["booking_id"]) for r in result.outcomes.collect()) == [(10, 5), (11, 6)]
     counts = {r["property_id"]: r["booking_count"] for r in result.db.listings.collect()}
-    assert counts == {1: 0, 2: 2, 3: 0}
+    assert counts == {1: 0, 2: 2, 3: 0, 4: 0}
 
 
 def test_plain_insert_accepts_reversed_dates_and_counts(spark, s0):
@@ -103,8 +103,8 @@ def test_plain_insert_accepts_reversed_dates_and_counts(spark, s0):
     assert codes(result) == [(1, None)]
     assert result.db.listings.where("property_id = 3").first()["booking_count"] == 1
     # Deleting the booking leaves the counter raised.
-    after = delete(result.db, "bookings", F.col("booking_id") == 4).db
-    assert after.bookings.count() == 3
+    after = delete(result.db, "bookings", F.col("booking_id") == 5).db
+    assert after.bookings.count() == 4
     assert after.listings.where("property_id = 3").first()["booking_count"] == 1
 
 
@@ -115,7 +115,7 @@ def test_rating_rule_and_check(spark, s0):
     for rules, code in ((DEFAULT_RULES, "rating_out_of_range"), ((), "check_violation")):
         res = update(s0, "reviews", {"rating": F.lit(6)}, F.col("review_id") == 1, rules=rules)
         assert [tuple(r) for r in res.outcomes.select("review_id", "error_code").collect()] == [(1, code)]
-        assert res.db.reviews.where("review_id = 1").first()["rating"] == 5
+        assert res.db.reviews.where("review_id = 1").first()["rating"] == 2
 
 
 def test_null_booking_and_rating_pass(spark, s0):
@@ -126,7 +126,7 @@ def test_null_booking_and_rating_pass(spark, s0):
 def test_review_uniqueness_and_foreign_key(spark, s0):
     assert codes(admission.submit_reviews(s0, spark.createDataFrame([(1, 1, 3)], REVIEW_REQUEST))) == [
         (1, "unique_violation")]
-    batch = spark.createDataFrame([(1, 3, 9), (2, 3, 4), (3, 3, 5), (4, 99, 4)], REVIEW_REQUEST)
+    batch = spark.createDataFrame([(1, 4, 9), (2, 4, 4), (3, 4, 5), (4, 99, 4)], REVIEW_REQUEST)
     assert codes(admission.submit_reviews(s0, batch)) == [
         (1, "rating_out_of_range"), (2, None), (3, "unique_violation"), (4, "foreign_key_violation")]
 
@@ -134,30 +134,30 @@ def test_review_uniqueness_and_foreign_key(spark, s0):
 def test_delete_restrict(s0):
     result = delete(s0, "users", F.col("user_id") == 1)
     assert [tuple(r) for r in result.outcomes.collect()] == [(1, "foreign_key_violation")]
-    assert result.db.users.count() == 3
+    assert result.db.users.count() == 4
     with pytest.raises(RejectedBatch):
         delete(s0, "users", F.col("user_id") == 1, on_error="raise")
 
 
 def test_deleted_ids_are_not_reused(spark, s0):
-    db = delete(s0, "reviews", F.col("review_id") == 2).db
-    result = admission.submit_reviews(db, spark.createDataFrame([(1, 3, 4)], REVIEW_REQUEST))
-    assert [r["review_id"] for r in result.outcomes.collect()] == [3]
+    db = delete(s0, "reviews", F.col("review_id") == 3).db
+    result = admission.submit_reviews(db, spark.createDataFrame([(1, 4, 4)], REVIEW_REQUEST))
+    assert [r["review_id"] for r in result.outcomes.collect()] == [4]
 
 
 def test_user_text_rules(spark, s0):
     rows = [
-        {"name": "Upper", "email": "U1@EXAMPLE.COM"},  # differs from a stored email only by case
+        {"name": "Upper", "email": "NOOR@EXAMPLE.COM"},  # differs from a stored email only by case
         {"name": "Long phone", "email": "p@example.com", "phone": "5" * 21},
         {"name": "Trailing", "email": "t@example.com", "phone": "5" * 20 + "   "},
         {"name": None, "email": "n@example.com"},
-        {"name": "Dup", "email": "u2@example.com"},
+        {"name": "Dup", "email": "ines@example.com"},
     ]
     result = admission.register_users(s0, from_rows(spark, "users", rows, with_ord=True), now=NOW)
     assert codes(result) == [(1, None), (2, "value_too_long"), (3, None), (4, "not_null_violation"), (5, "unique_violation")]
     stored = result.db.users.where("email = 't@example.com'").first()
     assert stored["phone"] == "5" * 20
-    assert sorted(r["user_id"] for r in result.accepted.collect()) == [4, 5]
+    assert sorted(r["user_id"] for r in result.accepted.collect()) == [5, 6]
 
 
 def test_money_text_and_range(spark, s0):
@@ -177,17 +177,17 @@ def test_mean_is_rounded_once(spark, total, n, expected):
 
 
 def test_reload_with_rules_restarts_ids_and_counts(spark):
-    db = seed(spark, rules=(BOOKING_COUNTER,))
-    assert sorted(r["booking_id"] for r in db.bookings.collect()) == [1, 2, 3]
-    assert {r["property_id"]: r["booking_count"] for r in db.listings.collect()} == {1: 1, 2: 1, 3: 1}
+    db = small_service(spark, rules=(BOOKING_COUNTER,))
+    assert sorted(r["booking_id"] for r in db.bookings.collect()) == [1, 2, 3, 4]
+    assert {r["property_id"]: r["booking_count"] for r in db.listings.collect()} == {1: 2, 2: 1, 3: 1, 4: 0}
 
 
 def test_truncate_needs_cascade(s0):
     with pytest.raises(ValueError):
         truncate(s0, ["users"], cascade=False)
     emptied = truncate(s0, ["listings"])
-    assert [emptied.table(t).count() for t in ("users", "listings", "bookings", "reviews")] == [3, 0, 0, 0]
-    assert emptied.last_id("listings") == 0 and emptied.last_id("users") == 3
+    assert [emptied.table(t).count() for t in ("users", "listings", "bookings", "reviews")] == [4, 0, 0, 0]
+    assert emptied.last_id("listings") == 0 and emptied.last_id("users") == 4
 
 
 def test_add_column_only_when_absent(s0):
@@ -203,7 +203,7 @@ def test_failed_save_keeps_previous_state(spark, s0, tmp_path):
     with pytest.raises(Exception):
         store.save(broken, root)
     back = store.restore(spark, root)
-    assert back.users.count() == 3 and back.last_ids["users"] == 3
+    assert back.users.count() == 4 and back.last_ids["users"] == 4
 
 
 def test_strict_admission_changes_nothing(spark, s0, tmp_path):
@@ -216,7 +216,7 @@ def test_strict_admission_changes_nothing(spark, s0, tmp_path):
         jobs.add_bookings_job(spark, current, requests, root, on_error="raise")
     assert err.value.error_code == "user_not_found"
     after = store.restore(spark, root)
-    assert after.bookings.count() == 3
+    assert after.bookings.count() == 4
     assert {r["booking_count"] for r in after.listings.collect()} == {0}
 
 
@@ -224,7 +224,7 @@ def test_load_twice_gives_same_summary(spark, s0, tmp_path):
     root = str(tmp_path / "load")
     first = sorted(tuple(r) for r in jobs.load_snapshot(spark, s0, root)[1].collect())
     second = sorted(tuple(r) for r in jobs.load_snapshot(spark, s0, root)[1].collect())
-    assert first == second == [("bookings", 3, 0, 3), ("listings", 3, 0, 3), ("reviews", 2, 0, 2), ("users", 3, 0, 3)]
+    assert first == second == [("bookings", 4, 0, 4), ("listings", 4, 0, 4), ("reviews", 3, 0, 3), ("users", 4, 0, 4)]
     assert os.path.isdir(os.path.join(root, "_commits"))
 
 
@@ -248,8 +248,8 @@ def test_values_are_cast_on_assignment(spark, s0):
 def test_updates_recheck_keys(spark, s0):
     res = update(s0, "listings", {"host_id": F.lit(99)}, F.col("property_id") == 1)
     assert [tuple(r) for r in res.outcomes.select("property_id", "error_code").collect()] == [(1, "foreign_key_violation")]
-    assert res.db.listings.where("property_id = 1").first()["host_id"] == 1
-    taken = update(s0, "users", {"email": F.lit("u2@example.com")}, F.col("user_id") == 1)
+    assert res.db.listings.where("property_id = 1").first()["host_id"] == 3
+    taken = update(s0, "users", {"email": F.lit("ines@example.com")}, F.col("user_id") == 1)
     assert [tuple(r) for r in taken.outcomes.select("user_id", "error_code").collect()] == [(1, "unique_violation")]
     both = update(s0, "users", {"email": F.lit("same@example.com")}, F.col("user_id").isin(1, 2))
     assert sorted(tuple(r) for r in both.outcomes.select("user_id", "error_code").collect()) == [

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from rentwise.operators import admission
 from rentwise.operators.constraints import audit
 from rentwise.operators.ids import assign_ids

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from table_folders import data_root
 from rentwise.plans import checks, reports
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from rentwise.operators import sketches
 from rentwise.sources.tables import load
 

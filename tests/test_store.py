@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from rentwise.plans import jobs
 from rentwise.sources import store
 from rentwise.sources.tables import load, read_requests

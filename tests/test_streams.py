@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from rentwise.operators import admission
 from rentwise.plans import jobs
 from rentwise.sources.tables import load, read_requests
