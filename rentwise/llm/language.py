@@ -110,8 +110,9 @@ def predict(docs: DataFrame, labelled: Column, unknown: str = "und") -> DataFram
     usable = docs.select("doc_id", "text", "lang").where(labelled & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = usable.select("lang", "doc_id").withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    # At most 50 ids a language go to all tasks, and as many texts to the driver.
     samples: dict[str, list[str]] = {}
-    for row in usable.join(chosen, ["lang", "doc_id"], "left_semi").orderBy("doc_id", "text").collect():
+    for row in usable.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").orderBy("doc_id", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)
     alphabet, automata = learn(samples)
     model = spark.sparkContext.broadcast((alphabet, {k: a.table for k, a in automata.items()}))

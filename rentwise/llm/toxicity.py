@@ -25,7 +25,8 @@ HIDDEN, WORD_SIZE, GRAM_SIZE = 8, 8, 12
 GRAMS = (3, 4, 5)
 SLOTS = 1 << 18
 LEAST_SHARE = 1 / 60
-EPOCHS, BATCH, RATE, DECAY = 3, 256, 0.01, 0.02
+ROUNDS, BATCH, RATE, DECAY = 2, 256, 0.01, 0.02
+LEAST_STEPS = 80  # in each of the rounds; few windows are passed over several times
 THRESHOLD = 0.3
 _EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
 
@@ -96,6 +97,19 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
 
 
+def _telling(keys: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """For each word, how much more often toxic texts than clean ones have one of its n-grams.
+
+    ``toxic`` and ``clean`` are the shares of texts with each word.
+    """
+    sizes = np.diff(offsets)
+    _, place = np.unique(keys, return_inverse=True)
+    more = np.minimum(np.bincount(place, np.repeat(toxic, sizes)), 1) - 3 * np.bincount(place, np.repeat(clean, sizes))
+    out = toxic - 3 * clean
+    out[sizes > 0] = np.maximum.reduceat(more[place], offsets[:-1][sizes > 0]) if len(keys) else 0
+    return out
+
+
 @dataclass
 class Network:
     """The trained tables and weights; ``weights`` maps a name to its array."""
@@ -187,14 +201,17 @@ class Network:
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Network:
     """A network fitted to texts labelled 0 or 1.
 
-    All windows of positive texts take part, and a sample of the others'.  Labels hold for texts, while the network sees windows.  At first every window has its
-    text's label; from the second pass on, a positive text stands only by the windows that
-    score at least 0.9 times as high as its best one.
+    All windows of positive texts take part, and a sample of the others'.  Labels hold for
+    texts, while the network sees windows.  So a positive text stands only by its most
+    telling windows: at first those with n-grams that more positive than clean
+    texts have, from the second round on those that score 0.9 times as high as its best.
     """
     codes, offsets, vocabulary = words(texts)
     word_keys, gram_keys, gram_offsets = grams(vocabulary)
-    of_text = np.unique(document_of(offsets) * len(vocabulary) + codes) % max(len(vocabulary), 1)
-    in_texts = np.bincount(of_text, minlength=len(vocabulary))
+    text_of, of_text = np.divmod(np.unique(document_of(offsets) * len(vocabulary) + codes), max(len(vocabulary), 1))
+    in_toxic, in_clean = (np.bincount(of_text[labels[text_of] == y], minlength=len(vocabulary)) for y in (1, 0))
+    in_texts = in_toxic + in_clean
+    telling = np.append(_telling(gram_keys, gram_offsets, in_toxic / labels.sum(), in_clean / (labels == 0).sum()), -np.inf)
     least = max(3, LEAST_SHARE * len(texts))
     known = Table(word_keys, in_texts, least), Table(gram_keys, np.repeat(in_texts, np.diff(gram_offsets)), least)
     network = Network.new(*known, seed)
@@ -205,16 +222,17 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Network:
     index, text = index[chosen], text[chosen]
     label = labels[text].astype(np.float32)
     word_rows, gram_rows = network.word_table.find(word_keys), network.gram_table.find(gram_keys)
-    sizes, use = np.diff(gram_offsets), np.ones(len(index), bool)
+    sizes, p = np.diff(gram_offsets), telling[index].max(axis=1)
     first = {k: np.zeros_like(v) for k, v in network.weights.items()}
     second, step = {k: np.zeros_like(v) for k, v in network.weights.items()}, 0
-    for epoch in range(EPOCHS):
-        if epoch:
+    for number in range(ROUNDS):
+        if number:
             p = scores(network, word_rows, gram_rows, gram_offsets, index)
-            best = np.zeros(len(labels))
-            np.maximum.at(best, text, p)
-            use = (label == 0) | (p >= 0.9 * best[text])
-        order = random.permutation(np.flatnonzero(use))
+        best = np.full(len(labels), -np.inf)
+        np.maximum.at(best, text, p)
+        chosen = np.flatnonzero((label == 0) | (p > 0) & (p >= (0.9 if number else 0.5) * best[text]))
+        passes = -(-LEAST_STEPS * BATCH // max(len(chosen), 1))
+        order = np.concatenate([random.permutation(chosen) for _ in range(passes)])
         for at in range(0, len(order), BATCH):
             batch = order[at : at + BATCH]
             used, local = np.unique(index[batch], return_inverse=True)
@@ -250,7 +268,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, training: Column) -> tup
     known = labels.where(training & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = [known.where(F.col("toxic") == y).orderBy(*order).limit(n) for y, n in enumerate((CLEAN_SAMPLE, TOXIC_SAMPLE))]
-    rows = docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id").orderBy("doc_id", "text").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy("doc_id", "text").collect()
     return pa.array([r.text for r in rows], pa.string()), np.array([r.toxic for r in rows], np.int64)
 
 
