@@ -369,6 +369,39 @@ WHERE NOT EXISTS (SELECT 1 FROM bookings b WHERE b.property_id = p.property_id)
 """
 
 
+def cancellation_rate_by_city(db: Db) -> DataFrame:
+    """Share of each city's bookings whose status means cancelled, in any case and with any spaces around it."""
+    cancelled = F.lower(F.trim("status")) == "cancelled"
+    per_listing = db.bookings.groupBy("property_id").agg(F.count("*").alias("n"), F.count_if(cancelled).alias("c"))
+    per_city = db.listings.select("property_id", "city").join(per_listing, "property_id").groupBy("city")
+    totals = per_city.agg(F.sum("n").alias("bookings"), F.sum("c").alias("cancelled"))
+    return totals.withColumn("cancellation_rate", exact_ratio("cancelled", "bookings", "decimal(7,6)"))
+
+
+CANCELLATION_RATE_BY_CITY_SQL = f"""
+SELECT city, count(*) AS bookings, CAST(sum(c) AS BIGINT) AS cancelled, CAST({mean_int_6('c')} AS DECIMAL(7,6)) AS cancellation_rate
+FROM (SELECT p.city, CASE WHEN lower(trim(b.status)) = 'cancelled' THEN 1 ELSE 0 END AS c
+      FROM listings p JOIN bookings b ON p.property_id = b.property_id)
+GROUP BY city
+"""
+
+
+def review_delay(db: Db) -> DataFrame:
+    """Mean days from check-out to the day of the review, per listing, over reviews not written before check-out."""
+    stays = db.bookings.select("booking_id", "property_id", "check_out")
+    days = F.date_diff(F.to_date("created_at"), "check_out")
+    delays = db.reviews.select("booking_id", "created_at").join(stays, "booking_id").select("property_id", days.alias("days"))
+    per_listing = delays.where("days >= 0").groupBy("property_id").agg(F.count("*").alias("reviews"), F.sum("days").alias("days"))
+    return per_listing.select("property_id", "reviews", exact_ratio("days", "reviews", "decimal(14,6)").alias("avg_delay_days"))
+
+
+REVIEW_DELAY_SQL = f"""
+SELECT property_id, count(*) AS reviews, {mean_int_6('days')} AS avg_delay_days
+FROM (SELECT b.property_id, CAST(r.created_at AS DATE) - b.check_out AS days FROM reviews r JOIN bookings b ON r.booking_id = b.booking_id)
+WHERE days >= 0 GROUP BY property_id
+"""
+
+
 def host_self_bookings(db: Db) -> DataFrame:
     """Bookings whose guest is the host of the booked listing."""
     hosts = db.listings.select("property_id", "host_id")
@@ -759,6 +792,8 @@ run_property_review_join = _runner(property_review_join)
 run_unreviewed_bookings = _runner(unreviewed_bookings)
 run_unbooked_listings = _runner(unbooked_listings)
 run_host_self_bookings = _runner(host_self_bookings)
+run_cancellation_rate_by_city = _runner(cancellation_rate_by_city)
+run_review_delay = _runner(review_delay)
 run_reversed_stay_bookings = _runner(reversed_stay_bookings)
 run_overlapping_stays = _runner(overlapping_stays)
 run_booking_price_mismatch = _runner(booking_price_mismatch)
