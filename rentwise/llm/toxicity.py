@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rentwise.llm.text import blocks, column, document_of, mixed, words
 
 WINDOW, STRIDE = 32, 16
-TOXIC_SAMPLE, CLEAN_SAMPLE = 600, 3000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 400, 1500
 CLEAN_WINDOWS = 24_000
 HIDDEN, WORD_SIZE, GRAM_SIZE = 8, 8, 12
 GRAMS = (3, 4, 5)
@@ -264,7 +264,7 @@ def scores(network: Network, word_rows: np.ndarray, gram_rows: np.ndarray, gram_
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, training: Column) -> tuple[pa.Array, np.ndarray]:
-    """The texts and labels of up to 600 toxic and 3,000 clean documents, chosen by a hash of ``doc_id``."""
+    """The texts and labels of up to 400 toxic and 1,500 clean documents, chosen by a hash of ``doc_id``."""
     known = labels.where(training & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = [known.where(F.col("toxic") == y).orderBy(*order).limit(n) for y, n in enumerate((CLEAN_SAMPLE, TOXIC_SAMPLE))]
