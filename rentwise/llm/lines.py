@@ -88,8 +88,10 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the hashes of different lines whose similarity is 0.8 or more.
 
     Lines that share a band key are compared.  Up to eight lines of a key are compared in
-    pairs; of more, each is compared with the first of the key and with the one before it,
-    so that the comparisons grow with the lines and not with their square.
+    pairs.  A key with more is a crowd, mostly variants of one line: each line is compared
+    with the first and with the one before it, which joins most of them.  The lines that
+    this leaves outside the crowd's largest group are then compared with all of the crowd,
+    so that no link between groups is lost and no pairs within a group are made.
     """
     spark = docs.sparkSession
 
@@ -109,8 +111,8 @@ def similar_lines(docs: DataFrame) -> DataFrame:
                 lines = np.concatenate([lines, np.asarray(batch.column("line"))])
             cut = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
             if cut:
-                a, b = candidate_pairs(keys[:cut], lines[:cut])
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                a, b, crowd, crowded = candidate_pairs(keys[:cut], lines[:cut])
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(crowd, mask=~crowded)], ["a", "b", "crowd"])
                 keys, lines = keys[cut:], lines[cut:]
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,24 +121,48 @@ def similar_lines(docs: DataFrame) -> DataFrame:
             marks, first = np.unique(marks, return_index=True)
             yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array([lines[i] for i in first], pa.binary())], ["line", "bytes"])
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column("bytes_a").to_pylist(), batch.column("bytes_b").to_pylist())
-            near = pa.array([similarity(x, y) >= SIMILARITY for x, y in pairs], pa.bool_())
-            yield batch.select(["a", "b"]).filter(near)
+            yield batch.select(["a", "b"]).filter(pa.array([similarity(x, y) >= SIMILARITY for x, y in pairs], pa.bool_()))
 
     text = docs.select("text")
     folder = workspace(spark, "lines")
     keys = text.mapInArrow(keyed, "key bigint, line bigint")
-    pairs = keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(paired, "a bigint, b bigint")
-    pairs.distinct().write.parquet(f"{folder}/pairs")
+    pairs = keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(paired, "a bigint, b bigint, crowd bigint")
+    pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     lines = text.mapInArrow(texts, "line bigint, bytes binary").join(named, "line", "left_semi")
     lines.groupBy("line").agg(F.first("bytes").alias("bytes")).write.parquet(f"{folder}/texts")
     lines = spark.read.parquet(f"{folder}/texts")
-    both = pairs.join(lines.toDF("a", "bytes_a"), "a").join(lines.toDF("b", "bytes_b"), "b")
-    return both.select("a", "b", "bytes_a", "bytes_b").mapInArrow(verified, "a bigint, b bigint")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        both = pairs.distinct().join(lines.toDF("a", "bytes_a"), "a").join(lines.toDF("b", "bytes_b"), "b")
+        both.select("a", "b", "bytes_a", "bytes_b").mapInArrow(near, "a bigint, b bigint").write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    links = verified(pairs.select("a", "b"), "links")
+    crowds = pairs.where("crowd is not null").select("crowd", F.explode(F.array("a", "b")).alias("line")).distinct()
+    if crowds.isEmpty():
+        return links
+    grouped = crowds.join(components(links).toDF("line", "root"), "line", "left")
+    grouped.select("crowd", "line", F.coalesce("root", "line").alias("root")).write.parquet(f"{folder}/crowds")
+    return links.union(verified(open_pairs(spark.read.parquet(f"{folder}/crowds")), "more"))
+
+
+def open_pairs(crowds: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of lines in different groups of a crowd.
+
+    ``crowds`` has ``crowd``, ``line`` and ``root``, the line's group so far.  Lines of a
+    crowd's largest group meet only those outside it, so a crowd of one group has no pairs.
+    """
+    groups = crowds.groupBy("crowd", "root").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("crowd").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
+    split = crowds.join(largest.where("groups > 1").select("crowd", "largest"), "crowd")
+    outside = split.where("root <> largest").select("crowd", F.col("line").alias("a"), F.col("root").alias("root_a"))
+    met = outside.join(split, "crowd").where("root <> root_a and (root = largest or a < line)")
+    return met.select("a", F.col("line").alias("b"))
 
 
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -144,20 +170,27 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
-def candidate_pairs(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of lines to compare, given sorted keys and their lines in order."""
+def candidate_pairs(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of lines to compare, given sorted keys and their lines in order.
+
+    Returns both lines, their key, and whether the pair ties a line to the first of a key
+    with too many lines to compare in pairs.
+    """
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])])
     keys, lines = keys[new], lines[new]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff(np.concatenate([starts, [len(keys)]]))
     first, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
     at = np.arange(len(keys))
-    a, b = [lines[first[at > first]]], [lines[at > first]]
+    later = at > first
+    a, b, crowded = [first[later]], [at[later]], [size[later] > ALL_PAIRS_UP_TO]
     for back in range(1, ALL_PAIRS_UP_TO - 1):
         there = (at - first > back) & ((size <= ALL_PAIRS_UP_TO) | (back == 1))
-        a.append(lines[at[there] - back])
-        b.append(lines[there])
-    return np.concatenate(a), np.concatenate(b)
+        a.append(at[there] - back)
+        b.append(at[there])
+        crowded.append(np.zeros(len(b[-1]), bool))
+    a, b = np.concatenate(a), np.concatenate(b)
+    return lines[a], lines[b], keys[a], np.concatenate(crowded)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
