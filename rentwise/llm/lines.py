@@ -19,7 +19,9 @@ SHINGLE_BYTES = 8
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 5
 ALL_PAIRS_UP_TO = 8
+BLOCK_LINES = 256
 _BLOCK = 4_000_000
+_SLAB = 4096
 
 
 def shingles(line: bytes) -> np.ndarray:
@@ -91,7 +93,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     pairs.  A key with more is a crowd, mostly variants of one line: each line is compared
     with the first and with the one before it, which joins most of them.  The lines that
     this leaves outside the crowd's largest group are then compared with all of the crowd,
-    so that no link between groups is lost and no pairs within a group are made.
+    in blocks, so that no link between groups is lost.
     """
     spark = docs.sparkSession
 
@@ -148,21 +150,63 @@ def similar_lines(docs: DataFrame) -> DataFrame:
         return links
     grouped = crowds.join(components(links).toDF("line", "root"), "line", "left")
     grouped.select("crowd", "line", F.coalesce("root", "line").alias("root")).write.parquet(f"{folder}/crowds")
-    return links.union(verified(open_pairs(spark.read.parquet(f"{folder}/crowds")), "more"))
+    crowd_blocks(spark.read.parquet(f"{folder}/crowds"), lines).write.parquet(f"{folder}/blocks")
+    return links.union(links_between_groups(spark.read.parquet(f"{folder}/blocks")))
 
 
-def open_pairs(crowds: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of lines in different groups of a crowd.
+def crowd_blocks(crowds: DataFrame, lines: DataFrame) -> DataFrame:
+    """The members of every crowd that is not one group yet, in blocks of about 256 lines.
 
-    ``crowds`` has ``crowd``, ``line`` and ``root``, the line's group so far.  Lines of a
-    crowd's largest group meet only those outside it, so a crowd of one group has no pairs.
+    ``crowds`` has ``crowd``, ``line`` and ``root``, the line's group so far; ``lines`` has
+    each line's ``bytes``.  Returns ``crowd``, ``outside`` (false for the largest group),
+    ``block`` and ``members``, an array of root and bytes.
     """
     groups = crowds.groupBy("crowd", "root").agg(F.count("*").alias("n"))
-    largest = groups.groupBy("crowd").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
-    split = crowds.join(largest.where("groups > 1").select("crowd", "largest"), "crowd")
-    outside = split.where("root <> largest").select("crowd", F.col("line").alias("a"), F.col("root").alias("root_a"))
-    met = outside.join(split, "crowd").where("root <> root_a and (root = largest or a < line)")
-    return met.select("a", F.col("line").alias("b"))
+    sizes = groups.groupBy("crowd").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
+    split = crowds.join(sizes.where("n > largest.n"), "crowd").withColumn("outside", F.col("root") != F.col("largest.root"))
+    count = F.when(F.col("outside"), F.col("n") - F.col("largest.n")).otherwise(F.col("largest.n"))
+    block = F.pmod(F.xxhash64("line"), F.ceil(count / BLOCK_LINES)).alias("block")
+    members = split.select("crowd", "outside", block, "line", "root").join(lines, "line")
+    return members.groupBy("crowd", "outside", "block").agg(F.collect_list(F.struct("root", "bytes")).alias("members"))
+
+
+def links_between_groups(crowds: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between the roots of groups with similar lines, given the crowds' blocks.
+
+    Each block outside the largest group meets every block of its crowd once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(batch.column("ones"), batch.column("members")):
+                found = similar_groups(*(x.values.flatten() for x in (one, other)))
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    ones = crowds.where("outside").select("crowd", F.col("block").alias("one"), F.col("members").alias("ones"))
+    met = ones.join(crowds, "crowd").where("not outside or one <= block")
+    return met.select("ones", "members").mapInArrow(run, "a bigint, b bigint").distinct()
+
+
+def similar_groups(one: list[pa.Array], other: list[pa.Array]) -> np.ndarray:
+    """The different roots that similar lines of two blocks have; a block is its lines' roots and bytes.
+
+    Common shingles are counted for all lines at once, a slab of shingles at a time.
+    """
+    sets = [shingles(x) for x in one[1].to_pylist() + other[1].to_pylist()]
+    sizes, n = np.fromiter(map(len, sets), np.int64, len(sets)), len(one[1])
+    known, code = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(code, kind="stable")
+    line, code = np.repeat(np.arange(len(sets)), sizes)[order], code[order]
+    common = np.zeros((n, len(sets) - n), np.float32)
+    for low in range(0, len(known), _SLAB):
+        part = slice(*np.searchsorted(code, [low, low + _SLAB]))
+        held = np.zeros((len(sets), _SLAB), np.float32)
+        held[line[part], code[part] - low] = 1
+        common += held[:n] @ held[n:].T
+    near = common.astype(float) / (sizes[:n, None] + sizes[n:] - common) >= SIMILARITY
+    a, b = np.nonzero(near)
+    roots = np.stack([np.asarray(one[0])[a], np.asarray(other[0])[b]], 1)
+    return np.unique(roots[roots[:, 0] != roots[:, 1]], axis=0)
 
 
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
