@@ -748,6 +748,79 @@ HAVING p.booking_count IS NULL OR p.booking_count <> count(b.booking_id)
 """
 
 
+def guest_retention_cohorts(db: Db) -> DataFrame:
+    """Guests by the month of their first stay, and how many of them stay again in each later month.
+
+    A guest's months are gathered in one aggregate, at most one entry a calendar month, so
+    guests with very many bookings stay small.
+    """
+    months = db.bookings.groupBy("guest_id").agg(F.collect_set(F.trunc("check_in", "month")).alias("months"))
+    stays = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    counts = stays.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("guests"))
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    # All guests of a cohort stay in its first month.  The window holds a row per month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("guests"))).over(Window.partitionBy("cohort_month"))
+    sized = counts.withColumn("cohort_size", size)
+    return sized.select(
+        "cohort_month", later.cast("int").alias("months_later"), "cohort_size", "guests",
+        exact_ratio("guests", "cohort_size", "decimal(7,6)").alias("retention"),
+    )
+
+
+GUEST_RETENTION_COHORTS_SQL = """
+WITH firsts AS (SELECT guest_id, date_trunc('month', min(check_in))::DATE AS cohort_month FROM bookings GROUP BY guest_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month),
+counts AS (
+    SELECT cohort_month, date_diff('month', cohort_month, date_trunc('month', check_in)::DATE) AS months_later,
+           count(DISTINCT guest_id) AS guests
+    FROM bookings JOIN firsts USING (guest_id) GROUP BY ALL)
+SELECT cohort_month, CAST(months_later AS INTEGER) AS months_later, cohort_size, guests,
+       CAST(CAST((2000000 * guests + cohort_size) // (2 * cohort_size) AS DECIMAL(20,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(7,6)) AS retention
+FROM counts JOIN sizes USING (cohort_month)
+"""
+
+
+def listing_free_periods(db: Db) -> DataFrame:
+    """The free periods between the stays of each listing; overlapping stays count as one.
+
+    Cancelled bookings and those without a night take nothing.  Stays are first reduced to
+    the latest check-out for each day of check-in, so the window holds at most one row a
+    calendar day, however often a listing is booked.
+    """
+    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    taken = db.bookings.where((F.col("check_out") > F.col("check_in")) & ~cancelled)
+    days = taken.groupBy("property_id", "check_in").agg(F.max("check_out").alias("check_out"))
+    earlier = Window.partitionBy("property_id").orderBy("check_in").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = days.withColumn("free_from", F.max("check_out").over(earlier)).where("check_in > free_from")
+    return gaps.select("property_id", "free_from", F.col("check_in").alias("free_until"), F.datediff("check_in", "free_from").alias("nights"))
+
+
+LISTING_FREE_PERIODS_SQL = """
+WITH taken AS (
+    SELECT DISTINCT property_id, CAST(unnest(range(check_in::TIMESTAMP, check_out::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS night
+    FROM bookings WHERE check_out > check_in AND coalesce(lower(trim(status)), '') <> 'cancelled'),
+followed AS (SELECT *, lead(night) OVER (PARTITION BY property_id ORDER BY night) AS later FROM taken)
+SELECT property_id, night + 1 AS free_from, later AS free_until, CAST(later - night - 1 AS INTEGER) AS nights
+FROM followed WHERE later - night > 1
+"""
+
+
+def review_word_ratings(db: Db) -> DataFrame:
+    """Each word of the review comments, with the number and mean rating of the reviews that use it."""
+    rated = db.reviews.where("comment is not null and rating is not null")
+    found = F.transform(F.regexp_extract_all("comment", F.lit(r"\p{L}+"), F.lit(0)), F.lower)
+    uses = rated.select("rating", F.explode(F.array_distinct(found)).alias("word"))
+    return uses.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), mean_six_places("rating").alias("avg_rating"))
+
+
+REVIEW_WORD_RATINGS_SQL = f"""
+WITH found AS (
+    SELECT rating, unnest(list_distinct(list_transform(regexp_extract_all(comment, '\\p{{L}}+'), lambda w: lower(w)))) AS word
+    FROM reviews WHERE comment IS NOT NULL AND rating IS NOT NULL)
+SELECT word, count(*) AS reviews, {mean_int_6("rating")} AS avg_rating FROM found GROUP BY word
+"""
+
+
 def latest_booking(db: Db, n: int = 1) -> DataFrame:
     """The whole booking row(s) with the highest booking id (a top-k, not a full sort)."""
     return db.bookings.orderBy(F.desc("booking_id")).limit(n)
@@ -807,6 +880,9 @@ run_undeletable_users = _runner(undeletable_users)
 run_city_market_summary = _runner(city_market_summary)
 run_host_portfolio = _runner(host_portfolio)
 run_stale_booking_counts = _runner(stale_booking_counts)
+run_guest_retention_cohorts = _runner(guest_retention_cohorts)
+run_listing_free_periods = _runner(listing_free_periods)
+run_review_word_ratings = _runner(review_word_ratings)
 run_latest_booking = _runner(latest_booking)
 
 
