@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,25 @@ _BLOCK = 4_000_000
 _SLAB = 4096
 
 
+@lru_cache(maxsize=4096)
 def shingles(line: bytes) -> np.ndarray:
-    """The distinct runs of eight UTF-8 bytes of a line, each read as one integer."""
+    """The distinct runs of eight UTF-8 bytes of a line, each read as one integer, in ascending order."""
     n = len(line) - SHINGLE_BYTES + 1
-    return np.unique(np.ndarray((n,), "<u8", line, strides=(1,))) if n > 0 else np.zeros(0, np.uint64)
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    found = np.sort(np.ndarray((n,), "<u8", line, strides=(1,)))
+    new = np.ones(n, bool)
+    np.not_equal(found[1:], found[:-1], out=new[1:])
+    return found[new]
 
 
 def similarity(a: bytes, b: bytes) -> float:
     """The exact Jaccard similarity of two lines' shingles."""
-    x, y = shingles(a), shingles(b)
-    common = len(x) + len(y) - len(np.union1d(x, y))
-    return common / max(len(x) + len(y) - common, 1)
+    x, y = sorted((shingles(a), shingles(b)), key=len)
+    if not len(x):
+        return 0.0
+    common = np.count_nonzero(y[np.minimum(y.searchsorted(x), len(y) - 1)] == x)
+    return common / (len(x) + len(y) - common)
 
 
 def band_keys(lines: list[bytes]) -> np.ndarray:
@@ -87,7 +96,7 @@ def _lines(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes], np.nda
 
 
 def similar_lines(docs: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the hashes of different lines whose similarity is 0.8 or more.
+    """Links ``a``, ``b`` between lines' hashes that connect all lines whose similarity is 0.8 or more.
 
     Lines that share a band key are compared.  Up to eight lines of a key are compared in
     pairs.  A key with more is a crowd, mostly variants of one line: each line is compared
@@ -148,10 +157,12 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     crowds = pairs.where("crowd is not null").select("crowd", F.explode(F.array("a", "b")).alias("line")).distinct()
     if crowds.isEmpty():
         return links
-    grouped = crowds.join(components(links).toDF("line", "root"), "line", "left")
+    components(links).toDF("line", "root").write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    grouped = crowds.join(groups, "line", "left")
     grouped.select("crowd", "line", F.coalesce("root", "line").alias("root")).write.parquet(f"{folder}/crowds")
     crowd_blocks(spark.read.parquet(f"{folder}/crowds"), lines).write.parquet(f"{folder}/blocks")
-    return links.union(links_between_groups(spark.read.parquet(f"{folder}/blocks")))
+    return groups.toDF("a", "b").union(links_between_groups(spark.read.parquet(f"{folder}/blocks")))
 
 
 def crowd_blocks(crowds: DataFrame, lines: DataFrame) -> DataFrame:
@@ -190,13 +201,15 @@ def links_between_groups(crowds: DataFrame) -> DataFrame:
 def similar_groups(one: list[pa.Array], other: list[pa.Array]) -> np.ndarray:
     """The different roots that similar lines of two blocks have; a block is its lines' roots and bytes.
 
-    Common shingles are counted for all lines at once, a slab of shingles at a time.
+    The shingles that both blocks have are counted for all lines at once, a slab at a time.
     """
     sets = [shingles(x) for x in one[1].to_pylist() + other[1].to_pylist()]
     sizes, n = np.fromiter(map(len, sets), np.int64, len(sets)), len(one[1])
-    known, code = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(code, kind="stable")
-    line, code = np.repeat(np.arange(len(sets)), sizes)[order], code[order]
+    flat, line = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    known = np.intersect1d(flat[line < n], flat[line >= n])
+    order = np.argsort(flat, kind="stable")
+    order = order[np.isin(flat[order], known)]
+    line, code = line[order], np.searchsorted(known, flat[order])
     common = np.zeros((n, len(sets) - n), np.float32)
     for low in range(0, len(known), _SLAB):
         part = slice(*np.searchsorted(code, [low, low + _SLAB]))
