@@ -140,7 +140,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     text = docs.select("text")
     folder = workspace(spark, "lines")
     keys = text.mapInArrow(keyed, "key bigint, line bigint")
-    pairs = keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(paired, "a bigint, b bigint, crowd bigint")
+    pairs = keys.repartition("key").sortWithinPartitions("key").mapInArrow(paired, "a bigint, b bigint, crowd bigint")
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
@@ -228,11 +228,13 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
 
 
 def candidate_pairs(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of lines to compare, given sorted keys and their lines in order.
+    """The pairs of lines to compare, given keys and their lines.
 
     Returns both lines, their key, and whether the pair ties a line to the first of a key
     with too many lines to compare in pairs.
     """
+    order = np.lexsort((lines, keys))
+    keys, lines = keys[order], lines[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])])
     keys, lines = keys[new], lines[new]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
