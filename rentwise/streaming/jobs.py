@@ -218,36 +218,15 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def wall_clock_instant(col: str) -> F.Column:
-    """A timestamp without time zone as the instant with the same wall clock in UTC.
-
-    Event-time watermarks need an instant; this mapping does not depend on the session's
-    time zone, so day windows start at the wall clock's midnight.
-    """
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {col})")
-    return F.timestamp_micros(micros)
-
-
-def daily_requests(requests: DataFrame, lateness: str = "35 days", hot_listing: int = 1) -> DataFrame:
+def daily_requests(requests: DataFrame, hot_listing: int = 1) -> DataFrame:
     """Distinct request ords per calendar day of ``requested_at``, and those for ``hot_listing``.
 
-    State is kept for ``lateness`` behind the newest request time seen, so rows stamped up
-    to that much earlier are still counted, and repeated ords are dropped within it.
+    However late a row arrives, it is counted: no watermark drops it.  State therefore
+    holds every ord seen, and one count a day.
     """
-    rows = requests.select(
-        "ord", "property_id", "requested_at", wall_clock_instant("requested_at").alias("event_time")
-    ).withWatermark("event_time", lateness)
-    rows = rows.dropDuplicates(["ord", "event_time"])
-    return (
-        rows.groupBy(F.window("event_time", "1 day"), F.to_date("requested_at").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.sum(F.when(F.col("property_id") == hot_listing, 1).otherwise(0)).cast("bigint").alias(
-                "hot_listing_requests"
-            ),
-        )
-        .select("day", "requests", "hot_listing_requests")
-    )
+    rows = requests.select("ord", "property_id", "requested_at").dropDuplicates(["ord"])
+    hot = F.sum(F.when(F.col("property_id") == hot_listing, 1).otherwise(0)).cast("bigint")
+    return rows.groupBy(F.to_date("requested_at").alias("day")).agg(F.count(F.lit(1)).alias("requests"), hot.alias("hot_listing_requests"))
 
 
 def run_daily_booking_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
