@@ -103,7 +103,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the item's own values or in consistent runs; pairs with 0.8 or more are returned.  A run
     is a set of windows at the same distance from their places in the item; it is consistent
     if each value in the item's slots always stands for one value in the document's.  Items
-    with fewer than two words besides numbers, names and units only with their own values.
+    of fewer than five words are looked up in windows of their own length, and items with
+    fewer than two words besides numbers, names and units only with their own values.
 
     The windows of documents are never shuffled while the benchmark has at most 500,000,
     which then go to all tasks; beyond that both sides meet by hash.  Items that are null
@@ -116,7 +117,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = asked.drop("length")
     if sum(counts.values()) <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    held = windows(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text"), None, "doc_id", "doc")
+    held = windows(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text"), sorted(counts) or [WINDOW_WORDS], "doc_id", "doc")
     met = held.drop("length").join(asked, "window").withColumn("shift", F.col("place") - F.col("asked_place"))
     # One value has several forms: Lena, Lena's; hour, hours; foot, feet.
     plain = lambda c: F.regexp_replace(F.replace(F.lower(c), F.lit("feet"), F.lit("foot")), r"(?<=\p{L})e?['’]?s?['’]?[^\p{L}\p{N}%]*$|[^\p{L}\p{N}%]+$", "")
