@@ -81,18 +81,19 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     return mixed(keys ^ np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def _lines(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Of all lines that are as long as a shingle: row, number in the row, bytes and 64-bit hash."""
+def _lines(table: pa.Table, least: int = 1) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
+    """Of all lines with ``least`` bytes that are not blank: row, number in the row, bytes and 64-bit hash."""
     split = pc.split_pattern(pc.fill_null(column(table, "text"), ""), "\n")
     counts = np.asarray(pc.list_value_length(split)).astype(np.int64)
     row = np.repeat(np.arange(len(counts)), counts)
     number = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     flat = split.flatten()
-    long = np.asarray(pc.greater_equal(pc.binary_length(flat), SHINGLE_BYTES))
-    lines = flat.filter(pa.array(long)).cast(pa.binary()).to_pylist()
+    taken = pc.and_(pc.greater_equal(pc.binary_length(flat), least), pc.greater(pc.binary_length(pc.ascii_trim_whitespace(flat)), 0))
+    lines = flat.filter(taken).cast(pa.binary()).to_pylist()
     digest = xxhash.xxh64_intdigest
     marks = np.fromiter(map(digest, lines), np.uint64, len(lines)).view(np.int64)
-    return row[long], number[long], lines, marks
+    taken = np.asarray(taken)
+    return row[taken], number[taken], lines, marks
 
 
 def similar_lines(docs: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches, _BLOCK):
-            _, _, lines, marks = _lines(table)
+            _, _, lines, marks = _lines(table, SHINGLE_BYTES)
             if lines:
                 marks, first = np.unique(marks, return_index=True)
                 keys = band_keys([lines[i] for i in first])
@@ -128,7 +129,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches, _BLOCK):
-            _, _, lines, marks = _lines(table)
+            _, _, lines, marks = _lines(table, SHINGLE_BYTES)
             marks, first = np.unique(marks, return_index=True)
             yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array([lines[i] for i in first], pa.binary())], ["line", "bytes"])
 
@@ -257,8 +258,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines end at a line feed.  Equal lines, and lines whose eight-byte shingles have a
     Jaccard similarity of 0.8 or more, form a group, closed over links; its first line by
-    ``doc_id`` and place stays and the others go.  Lines of fewer than eight bytes, such as
-    blank ones, always stay.  Every row stays, with an empty text if all its lines go; a
+    ``doc_id`` and place stays and the others go.  Blank lines, which are empty or hold only
+    ASCII white space, always stay.  Every row stays, with an empty text if all its lines go; a
     null text stays null.  Rows equal in ``doc_id`` and text keep the same lines; null ids
     sort first.  All other columns are passed on.
     """
