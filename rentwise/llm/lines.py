@@ -16,25 +16,32 @@ from rentwise.llm.components import components
 from rentwise.llm.text import blocks, column, mixed
 from rentwise.sources.store import workspace
 
-SHINGLE_BYTES = 8
+SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 5
 ALL_PAIRS_UP_TO = 8
 BLOCK_LINES = 256
 _BLOCK = 4_000_000
 _SLAB = 4096
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 text, and for every run of five characters one 64-bit number."""
+    points = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+    n = max(len(points) - SHINGLE + 1, 0)
+    found = np.zeros(n, np.uint64)
+    for k in range(SHINGLE):
+        found *= _FACTOR
+        found += points[k : k + n]
+    return points, found
 
 
 @lru_cache(maxsize=4096)
 def shingles(line: bytes) -> np.ndarray:
-    """The distinct runs of eight UTF-8 bytes of a line, each read as one integer, in ascending order."""
-    n = len(line) - SHINGLE_BYTES + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    found = np.sort(np.ndarray((n,), "<u8", line, strides=(1,)))
-    new = np.ones(n, bool)
-    np.not_equal(found[1:], found[:-1], out=new[1:])
-    return found[new]
+    """The distinct runs of five characters of a line, each as one number, in ascending order."""
+    found = np.sort(_runs(line)[1])
+    return found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
 
 
 def similarity(a: bytes, b: bytes) -> float:
@@ -51,18 +58,16 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
 
     A line's shingles are hashed once and dealt to as many bins as the signature is long;
     the signature holds each bin's least hash, and an empty bin takes the next full one's.
-    Lines have at least one shingle each.
+    Lines have at least one shingle each and no line feeds.
     """
     bins = BANDS * BAND_ROWS
-    joined = b"".join(lines)
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    keep = np.ones(len(joined), bool)
-    ends = np.cumsum(lengths)
-    for back in range(1, SHINGLE_BYTES):
-        keep[ends - back] = False
-    keep = keep[: len(joined) - SHINGLE_BYTES + 1]
-    hashes = mixed(np.ndarray((len(keep),), "<u8", joined, strides=(1,)))[keep]
-    owner = np.repeat(np.arange(len(lines)), lengths - SHINGLE_BYTES + 1)
+    points, runs = _runs(b"\n".join(lines))
+    ends = np.concatenate([np.flatnonzero(points == 10), [len(points)]])
+    keep = np.ones(len(points), bool)
+    for back in range(SHINGLE):
+        keep[ends[:-1] - back] = False
+    hashes = mixed(runs[keep[: len(runs)]])
+    owner = np.repeat(np.arange(len(lines)), np.diff(ends, prepend=-1) - SHINGLE)
     slot = owner * bins + ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     least = np.full(len(lines) * bins, 1 << 32, np.uint64)
     np.minimum.at(least, slot, hashes & np.uint64(0xFFFFFFFF))
@@ -82,13 +87,13 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
 
 
 def _lines(table: pa.Table, least: int = 1) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Of all lines with ``least`` bytes that are not blank: row, number in the row, bytes and 64-bit hash."""
+    """Of all lines with ``least`` characters that are not blank: row, number in the row, bytes and 64-bit hash."""
     split = pc.split_pattern(pc.fill_null(column(table, "text"), ""), "\n")
     counts = np.asarray(pc.list_value_length(split)).astype(np.int64)
     row = np.repeat(np.arange(len(counts)), counts)
     number = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     flat = split.flatten()
-    taken = pc.and_(pc.greater_equal(pc.binary_length(flat), least), pc.greater(pc.binary_length(pc.ascii_trim_whitespace(flat)), 0))
+    taken = pc.and_(pc.greater_equal(pc.utf8_length(flat), least), pc.greater(pc.binary_length(pc.ascii_trim_whitespace(flat)), 0))
     lines = flat.filter(taken).cast(pa.binary()).to_pylist()
     digest = xxhash.xxh64_intdigest
     marks = np.fromiter(map(digest, lines), np.uint64, len(lines)).view(np.int64)
@@ -109,7 +114,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches, _BLOCK):
-            _, _, lines, marks = _lines(table, SHINGLE_BYTES)
+            _, _, lines, marks = _lines(table, SHINGLE)
             if lines:
                 marks, first = np.unique(marks, return_index=True)
                 keys = band_keys([lines[i] for i in first])
@@ -129,7 +134,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches, _BLOCK):
-            _, _, lines, marks = _lines(table, SHINGLE_BYTES)
+            _, _, lines, marks = _lines(table, SHINGLE)
             marks, first = np.unique(marks, return_index=True)
             yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array([lines[i] for i in first], pa.binary())], ["line", "bytes"])
 
@@ -256,7 +261,7 @@ def candidate_pairs(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each group of similar lines kept once, and ``lines_removed`` added.
 
-    Lines end at a line feed.  Equal lines, and lines whose eight-byte shingles have a
+    Lines end at a line feed.  Equal lines, and lines whose runs of five characters have a
     Jaccard similarity of 0.8 or more, form a group, closed over links; its first line by
     ``doc_id`` and place stays and the others go.  Blank lines, which are empty or hold only
     ASCII white space, always stay.  Every row stays, with an empty text if all its lines go; a
