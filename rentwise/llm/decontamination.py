@@ -107,7 +107,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fewer than two words besides numbers, names and units only with their own values.
 
     The windows of documents are never shuffled while the benchmark has at most 500,000,
-    which then go to all tasks; beyond that both sides meet by hash.  Items that are null
+    those for other letter case included, which then go to all tasks; beyond that both
+    sides meet by hash.  Items that are null
     or empty leak nowhere, and null texts hold nothing.  Rows equal in ``doc_id`` and text
     give one pair; equal ``item_id`` with different texts are judged as one item each and
     give one pair.
