@@ -13,7 +13,7 @@ Each function takes a ``Db`` and a request batch with ``ord`` and returns a
 from __future__ import annotations
 
 import datetime as _dt
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,16 +55,18 @@ def booking_guards(rows: DataFrame, db: Db) -> tuple[DataFrame, list[tuple[str,
     return rows, checks
 
 
-def booking_outcomes(db: Db, requests: DataFrame) -> DataFrame:
+def booking_outcomes(db: Db, requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct request ``ord`` with the outcome add_booking gives it.
 
-    ``outcome`` is ``accepted`` or the first failing code; no id is generated here.
+    ``outcome`` is ``accepted`` or the first failing code; no id is generated here.  ``keep``
+    names further columns of the requests to return.
     """
-    rows = dedupe_requests(requests.select(*BOOKING_REQUEST_COLUMNS))
+    columns = [*BOOKING_REQUEST_COLUMNS, *keep]
+    rows = dedupe_requests(requests.select(*columns))
     rows, checks = booking_guards(rows, db)
     checks = checks + [("not_null_violation", F.col("check_in").isNull() | F.col("check_out").isNull())]
     code = first_error(checks)
-    return rows.select(*BOOKING_REQUEST_COLUMNS, F.coalesce(code, F.lit("accepted")).alias("outcome"))
+    return rows.select(*columns, F.coalesce(code, F.lit("accepted")).alias("outcome"))
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:

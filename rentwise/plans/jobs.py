@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.columns import money_text_error, parse_money_text
 from rentwise.functions.errors import RejectedBatch
-from rentwise.functions.sql import LISTING_FUNCTION_CALLS_QUERY, PROPERTY_HOSTS_VIEW, register_functions
+from rentwise.functions.sql import LISTING_FUNCTION_CALLS_QUERY, PROPERTY_HOSTS_VIEW, register_functions, register_views
 from rentwise.operators import admission
 from rentwise.operators.constraints import lookup_keys, primary_key_violations, with_match_flag
 from rentwise.operators.mutations import (
@@ -33,6 +33,7 @@ from rentwise.operators.mutations import (
     update,
 )
 from rentwise.plans import reports
+from rentwise.plans.sql_means import mean_int_6
 from rentwise.schema import SPECS, TABLE_ORDER, Db, Result
 from rentwise.sources.store import Transaction, restore, save, workspace
 from rentwise.sources.tables import create_tables, job_time, load, read_requests, register_tables
@@ -485,6 +486,25 @@ def run_live_property_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("property_hosts")
 
 
+def run_live_service_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defines the views once, admits bookings and changes reviews, and reads both views by name.
+
+    They show the new state: booked titles with their income, rated titles with their mean.
+    """
+    db = load(spark, tables_dir)
+    register_tables(db)
+    register_views(spark)
+    root = workspace(spark, "views")
+    booked, _ = add_bookings_job(spark, db, read_requests(spark, tables_dir, "booking_requests"), root)
+    changed = apply_review_changes(booked, read_requests(spark, tables_dir, "review_changes"))
+    committed, _ = _commit_result(spark, root, changed, ["reviews"], "review_changes")
+    register_tables(committed)
+    revenue = spark.table("property_revenue").withColumn("view_name", F.lit("property_revenue"))
+    ratings = spark.table("property_ratings").withColumn("view_name", F.lit("property_ratings"))
+    both = revenue.unionByName(ratings, allowMissingColumns=True)
+    return both.select("view_name", "title", "total_income", "avg_rating")
+
+
 # ---------------------------------------------------------------------------
 # The service's demonstration session
 
@@ -687,6 +707,21 @@ FROM reviews r LEFT JOIN u ON u.review_id = r.review_id
 WHERE r.review_id NOT IN (SELECT review_id FROM d)
 """
 
+LIVE_SERVICE_VIEWS_SQL = f"""
+WITH o AS ({ADD_BOOKINGS_SQL}),
+     b AS (SELECT booking_id, property_id, total_price FROM bookings
+           UNION ALL
+           SELECT o.booking_id, r.property_id, NULL
+           FROM o JOIN (SELECT DISTINCT ord, property_id FROM booking_requests) r ON r.ord = o.ord WHERE o.error_code IS NULL),
+     v AS ({APPLY_REVIEW_CHANGES_SQL})
+SELECT 'property_revenue' AS view_name, p.title, CAST(sum(b.total_price) AS DECIMAL(20,2)) AS total_income,
+       CAST(NULL AS DECIMAL(14,6)) AS avg_rating
+FROM b JOIN listings p ON p.property_id = b.property_id GROUP BY p.title
+UNION ALL
+SELECT 'property_ratings', p.title, NULL, {mean_int_6("v.rating")}
+FROM v JOIN b ON b.booking_id = v.booking_id JOIN listings p ON p.property_id = b.property_id GROUP BY p.title
+"""
+
 BUMP_ALL_RATINGS_SQL = """
 SELECT review_id,
        CASE WHEN rating + 1 NOT BETWEEN 1 AND 5 THEN rating ELSE rating + 1 END AS rating,

@@ -831,6 +831,46 @@ SELECT * FROM bookings ORDER BY booking_id DESC LIMIT 1
 """
 
 
+# ---------------------------------------------------------------------------
+# Suggestions
+
+GUEST_SLICE = 1000  # listings of one guest that meet all of the guest's others in one piece of work
+
+
+def listings_booked_together(db: Db, top: int = 10) -> DataFrame:
+    """For each listing, the ``top`` other listings that share the most guests with it.
+
+    Two listings share a guest who has at least one booking of each.  Ties go to the smaller
+    id.  The listings of a guest are dealt into slices of about a thousand, and each slice
+    meets all of the guest's listings under a key of its own, so that a guest with very many
+    bookings is spread over tasks.  Each pair is counted once and then read from both sides.
+    """
+    stays = db.bookings.select("guest_id", "property_id").distinct()
+    slices = stays.groupBy("guest_id").agg(F.ceil(F.count(F.lit(1)) / GUEST_SLICE).alias("slices"))
+    stays = stays.join(slices, "guest_id")
+    one = stays.select("guest_id", F.col("property_id").alias("a"), F.pmod(F.xxhash64("property_id"), F.col("slices")).alias("slice"))
+    other = stays.select("guest_id", F.col("property_id").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"))
+    shared = one.join(other, ["guest_id", "slice"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_guests"))
+    sides = F.array(
+        F.struct(F.col("a").alias("property_id"), F.col("b").alias("other_property_id")),
+        F.struct(F.col("b").alias("property_id"), F.col("a").alias("other_property_id")),
+    )
+    both = shared.select(F.explode(sides).alias("pair"), "shared_guests").select("pair.*", "shared_guests")
+    order = Window.partitionBy("property_id").orderBy(F.desc("shared_guests"), "other_property_id")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("property_id", "rank", "other_property_id", "shared_guests")
+
+
+LISTINGS_BOOKED_TOGETHER_SQL = """
+WITH s AS (SELECT DISTINCT guest_id, property_id FROM bookings),
+     p AS (SELECT x.property_id, y.property_id AS other_property_id, count(*) AS shared_guests
+           FROM s x JOIN s y ON x.guest_id = y.guest_id AND x.property_id <> y.property_id GROUP BY 1, 2)
+SELECT property_id, CAST(rank AS INTEGER) AS rank, other_property_id, shared_guests
+FROM (SELECT *, row_number() OVER (PARTITION BY property_id ORDER BY shared_guests DESC, other_property_id) AS rank FROM p)
+WHERE rank <= 10
+"""
+
+
 # ---------------------------------------------------------------------------
 # Runners: read the stored tables from a folder and run one report.
 
@@ -884,6 +924,7 @@ run_guest_retention_cohorts = _runner(guest_retention_cohorts)
 run_listing_free_periods = _runner(listing_free_periods)
 run_review_word_ratings = _runner(review_word_ratings)
 run_latest_booking = _runner(latest_booking)
+run_listings_booked_together = _runner(listings_booked_together)
 
 
 # ---------------------------------------------------------------------------

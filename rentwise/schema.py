@@ -193,6 +193,13 @@ REVIEW_CHANGES = T.StructType([
     T.StructField("rating", T.IntegerType()),
     T.StructField("requested_at", T.TimestampNTZType()),
 ])
+REMOVALS = T.StructType([
+    T.StructField("ord", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("property_id", T.LongType()),
+    T.StructField("during_ord", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+])
 
 REQUEST_SCHEMAS: dict[str, T.StructType] = {
     "user_requests": USER_REQUESTS,
@@ -200,6 +207,7 @@ REQUEST_SCHEMAS: dict[str, T.StructType] = {
     "review_requests": REVIEW_REQUESTS,
     "listing_updates": LISTING_UPDATES,
     "review_changes": REVIEW_CHANGES,
+    "removals": REMOVALS,
 }
 
 

@@ -28,6 +28,7 @@ COMMIT_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("version", T.StringType()), T.StructField("tag", T.StringType())]
     + [T.StructField(f"{t}_paths", T.ArrayType(T.StringType())) for t in TABLE_ORDER]
     + [T.StructField(f"{t}_last_id", T.LongType()) for t in TABLE_ORDER]
+    + [T.StructField("records", T.ArrayType(T.StringType()))]
 )
 
 
@@ -68,6 +69,21 @@ def last_commit(spark: SparkSession, root: str) -> Optional[dict]:
     return rows[0].asDict() if rows else None
 
 
+def read_record(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """All rows of side table ``name`` that the committed versions under ``root`` have added.
+
+    A job keeps there what it must know again after a restart, such as the deliveries it has
+    applied.  Rows of a version become visible with its commit, together with its tables.
+    """
+    if last_commit(spark, root) is None:
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(root, "_commits"))
+    versions = [r[0] for r in log.where(F.array_contains("records", name)).select("version").collect()]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(root, v, "_records", name) for v in versions])
+
+
 def _typed(df: DataFrame, name: str) -> DataFrame:
     spec = SPECS[name]
     return df.select([F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
@@ -94,6 +110,7 @@ class Transaction:
         self.version = f"v{self.seq:06d}-{uuid.uuid4().hex[:8]}"
         self.folder = os.path.join(root, self.version)
         self.paths: dict[str, list[str]] = {}
+        self.records: list[str] = []
         self._writes = 0
 
     def _new_folder(self, name: str, df: DataFrame) -> str:
@@ -128,6 +145,14 @@ class Transaction:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def add_record(self, name: str, rows: DataFrame) -> DataFrame:
+        """Adds ``rows`` to side table ``name`` with this version's commit (see :func:`read_record`); reads them back."""
+        path = os.path.join(self.folder, "_records", name)
+        rows.write.mode("append").parquet(path)
+        if name not in self.records:
+            self.records.append(name)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def commit(self, db: Db, tag: Optional[str] = None, resolve_ids: bool = False) -> Db:
         """Makes the written tables current together with ``db``'s other tables and last ids.
 
@@ -146,6 +171,7 @@ class Transaction:
         else:
             last_ids = {name: db.last_ids.get(name) for name in TABLE_ORDER}
         row = [self.seq, self.version, tag] + [paths[t] for t in TABLE_ORDER] + [last_ids[t] for t in TABLE_ORDER]
+        row.append(self.records)
         commit = self.spark.createDataFrame([tuple(row)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_commits"))
         return restore(self.spark, self.root)

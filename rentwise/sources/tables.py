@@ -12,6 +12,7 @@ import os
 from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from rentwise.schema import REQUEST_SCHEMAS, SPECS, TABLE_ORDER, Db
 
@@ -37,19 +38,19 @@ def load(spark: SparkSession, tables_dir: str, last_ids: Optional[dict] = None)
     return Db(**tables, last_ids=dict(last_ids or {}), sources=sources)
 
 
-def from_rows(spark: SparkSession, table: str, rows: Iterable, with_ord: bool = False) -> DataFrame:
+def from_rows(spark: SparkSession, table: str, rows: Iterable, with_ord: bool = False, as_text: bool = False) -> DataFrame:
     """A relation made from literal rows, typed as ``table`` (VALUES (..), (..)).
 
     ``rows`` are dicts keyed by column name; absent columns are NULL.  With ``with_ord``
     the rows also carry ``ord``, their position in the list, so that they can be written
-    in that order.
+    in that order.  With ``as_text`` all values are text, as in a script; an insert casts them.
     """
     spec = SPECS[table]
     rows = list(rows)
     names = [n for n in spec.column_names if any(n in r for r in rows)] or spec.column_names
     struct_fields = [f for f in spec.struct.fields if f.name in names]
-    from pyspark.sql import types as T
-
+    if as_text:
+        struct_fields = [T.StructField(f.name, T.StringType()) for f in struct_fields]
     fields = ([T.StructField("ord", T.LongType())] if with_ord else []) + struct_fields
     data = []
     for i, r in enumerate(rows, start=1):
