@@ -9,12 +9,18 @@ well a model does on new text.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rentwise.llm import bpe, decontamination, language, lines, ngrams, search, secrets, simhash, token_files, toxicity
+from rentwise.llm import bpe, chat, decontamination, language, lines, negatives, ngrams, phrases, search, secrets, simhash, token_files, toxicity
 from rentwise.sources.store import workspace
 from rentwise.sources.tables import table_path
 
@@ -112,3 +118,52 @@ def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = token_files.read(spark, folder)
     size = F.octet_length("ids") / 4
     return found.select("doc_id", "start", size.cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words hold together most firmly."""
+    return phrases.collocations(_read(spark, tables_dir, "documents"))
+
+
+def chat_digests(conversations: DataFrame, tokenizer: str, **options) -> DataFrame:
+    """Numbers and digests of each conversation's turns and learned texts, read back from its formatted form."""
+    formatted = chat.format_chats(conversations, tokenizer, **options)
+    key = formatted.schema["conv_id"].dataType.simpleString()
+    with open(tokenizer, encoding="utf-8") as file:
+        definition = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, current, turns, learned = chat.chat_tokenizer(definition), None, None, None
+
+        def row() -> dict:
+            return current | {"turns_sha256": turns.hexdigest(), "loss_sha256": learned.hexdigest()}
+
+        for batch in batches:
+            done = []
+            for part in batch.to_pylist():
+                if part["part"] == 0:
+                    done += [row()] if current else []
+                    current = {"conv_id": part["conv_id"], "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+                    turns, learned = hashlib.sha256(), hashlib.sha256()
+                for turn in chat.read_turns(part["formatted"]):
+                    turns.update("".join(f"{x}\n" for x in turn).encode())
+                    current["n_turns"] += 1
+                for text in chat.learned_texts(np.array(part["ids"], np.int32), np.array(part["loss"], bool), coder):
+                    learned.update(text.encode())
+                    current["loss_chars"] += len(text)
+                current["formatted_chars"] += len(part["formatted"])
+            yield pa.RecordBatch.from_pylist(done, shape)
+        if current:
+            yield pa.RecordBatch.from_pylist([row()], shape)
+
+    schema = f"conv_id {key}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    shape = to_arrow_schema(StructType.fromDDL(schema))
+    return formatted.mapInArrow(run, schema)
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth row of ``vectors`` (``vec_id``, ``label``, ``embedding``), components scaled to integers."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = vectors.where(finite).select("vec_id", "label", scaled.alias("vector"))
+    return negatives.hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
