@@ -19,7 +19,8 @@ from rentwise.sources.store import workspace
 STOPS = r"[.,;:!?\x0A-\x0D]+"
 STOP = "."
 _BASE = 0x9E3779B97F4A7C15
-_GRAMS = "fingerprint bigint, block bigint, place int, words int, count bigint"
+#: Length of fingerprints, and about how many phrases meet in one piece of work.
+BITS, SHARE_PHRASES = 48, 2_000_000
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
@@ -51,66 +52,81 @@ def window_hashes(word_hashes: np.ndarray, longest: int) -> list[np.ndarray]:
         return [(sums[size:] - sums[: n + 1 - size]) * inverse[: n + 1 - size] for size in range(1, min(longest, n) + 1)]
 
 
-def grams(block: int, body: dict, longest: int) -> Iterator[pa.RecordBatch]:
-    """The distinct phrases of a block: fingerprint, one place where each stands, and its occurrences there.
-
-    Runs that share a fingerprint but differ in a word or their language are kept apart.
-    """
-    codes, lang = body["codes"], body["lang"]
+def fingerprints(body: dict, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, where phrases of a block stand, and a 48-bit fingerprint of each with its language."""
+    codes = body["codes"]
     stops = np.flatnonzero(codes == pc.index(body["vocabulary"], STOP).as_py())
     room = stops[np.searchsorted(stops, np.arange(len(codes)))] - np.arange(len(codes))
-    salt = _hashes(body["langs"])[lang]
+    salt = _hashes(body["langs"])[body["lang"]]
     for size, hashes in enumerate(window_hashes(_hashes(body["vocabulary"])[codes], longest), 1):
         places = np.flatnonzero(room[: len(hashes)] >= size)
-        found = mixed(hashes[places] ^ salt[places], size)
-        order = np.argsort(found)
-        found, places = found[order], places[order]
-        new = found[1:] != found[:-1]
-        new |= lang[places[1:]] != lang[places[:-1]]
-        for k in range(size):
-            new |= codes[places[1:] + k] != codes[places[:-1] + k]
-        starts = np.flatnonzero(np.concatenate([[True], new])) if len(places) else places
-        count = np.diff(np.append(starts, len(places)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found[starts].view(np.int64)), pa.array(np.full(len(starts), block)), pa.array(places[starts].astype(np.int32)),
-             pa.array(np.full(len(starts), size, np.int32)), pa.array(count)],
-            ["fingerprint", "block", "place", "words", "count"],
-        )
-
-
-def frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """The rows, sorted by fingerprint, of the fingerprints whose counts add up to ``least``.
-
-    A fingerprint may go on in the next batch.  Its rows are only held back while their
-    counts are below ``least``, so no more than that many ever wait.
+        yield size, places, mixed(hashes[places] ^ salt[places], size) >> np.uint64(64 - BITS)
+
+
+class Shares:
+    """Equal ranges of fingerprints; a share's fingerprints are stored as bytes, counted from its start."""
+
+    def __init__(self, count: int):
+        self.size = -(-(2**BITS) // count)
+        self.width = -(-(self.size - 1).bit_length() // 8)
+
+    def cut(self, marks: np.ndarray) -> Iterator[tuple[int, slice, bytes]]:
+        """Each share that ascending ``marks`` reach into, with their places and their bytes."""
+        share, rest = np.divmod(marks, np.uint64(self.size))
+        starts = np.flatnonzero(np.concatenate([[True], share[1:] != share[:-1]])) if len(marks) else marks
+        for a, b in zip(starts, np.append(starts[1:], len(marks))):
+            yield int(share[a]), slice(a, b), rest[a:b].view(np.uint8).reshape(-1, 8)[:, : self.width].tobytes()
+
+    def read(self, share: np.ndarray, stored: list[bytes]) -> np.ndarray:
+        """The fingerprints of several stored pieces, one after the other."""
+        flat = np.frombuffer(b"".join(stored), np.uint8).reshape(-1, self.width)
+        full = np.zeros((len(flat), 8), np.uint8)
+        full[:, : self.width] = flat
+        first = share.astype(np.uint64) * np.uint64(self.size)
+        return full.view(np.uint64).ravel() + np.repeat(first, [len(x) // self.width for x in stored])
+
+
+def frequent(pieces: pa.Table, shares: Shares, least: int) -> pa.Table:
+    """Of each block's fingerprints in a share, those whose counts in all blocks add up to ``least``."""
+    stored = pieces.column("marks").to_pylist()
+    marks = shares.read(np.asarray(pieces.column("share")), stored)
+    counts = np.frombuffer(b"".join(pieces.column("counts").to_pylist()), np.uint8)
+    order = np.argsort(marks)
+    starts = np.flatnonzero(np.concatenate([[True], marks[order][1:] != marks[order][:-1]]))
+    enough = np.add.reduceat(counts[order], starts, dtype=np.int64) >= least
+    chosen = np.empty(len(marks), bool)
+    chosen[order] = np.repeat(enough, np.diff(np.append(starts, len(marks))))
+    ends = np.cumsum([0, *(len(x) // shares.width for x in stored)])
+    kept = [np.frombuffer(x, np.uint8).reshape(-1, shares.width)[chosen[a:b]].tobytes() for x, a, b in zip(stored, ends, ends[1:])]
+    return pa.table([pieces.column("block"), pieces.column("share"), pa.array(kept, pa.binary())], ["block", "share", "marks"])
+
+
+def spelled_out(pointers: pa.Table, stored: pa.Table, shares: Shares, longest: int) -> pa.Table:
+    """Language, text, words and count of the phrases of a block whose fingerprints are frequent.
+
+    Phrases that share a fingerprint but differ in a word or their language are kept apart.
     """
-    held, known = None, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
-        marks = np.asarray(rows.column("fingerprint"))
-        starts = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
-        enough = np.add.reduceat(np.asarray(rows.column("count")), starts) >= least
-        enough[0] |= known is not None and marks[0] == known
-        known = marks[-1] if enough[-1] else None
-        held = None if enough[-1] else rows.slice(int(starts[-1]))
-        yield rows.filter(pa.array(np.repeat(enough, np.diff(np.append(starts, len(marks))))))
-
-
-def spelled_out(pointers: pa.Table, stored: pa.Table) -> pa.Table:
-    """Language, text, words and count of the phrases that a block's pointers name."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("count", pa.int64())])
     if not len(pointers) or not len(stored):
         return schema.empty_table()
-    body, parts = unpack(stored.column("body")[0].as_py()), []
-    places, sizes = (np.asarray(pointers.column(name)) for name in ("place", "words"))
-    for size in np.unique(sizes):
-        mine = np.flatnonzero(sizes == size)
-        text = [body["vocabulary"].take(pa.array(body["codes"][places[mine] + k])) for k in range(size)]
-        lang = body["langs"].take(pa.array(body["lang"][places[mine]]))
-        count = pointers.column("count").take(pa.array(mine)).combine_chunks()
-        parts.append(pa.table([lang, pc.binary_join_element_wise(*text, " "), pa.array(np.full(len(mine), size, np.int32)), count], schema=schema))
+    wanted = np.sort(shares.read(np.asarray(pointers.column("share")), pointers.column("marks").to_pylist()))
+    body, parts = unpack(stored.column("body")[0].as_py()), [schema.empty_table()]
+    codes, lang = body["codes"], body["lang"]
+    for size, places, marks in fingerprints(body, longest):
+        known = wanted[np.minimum(np.searchsorted(wanted, marks), len(wanted) - 1)] == marks if len(wanted) else np.zeros(len(marks), bool)
+        places, marks = places[known], marks[known]
+        if not len(places):
+            continue
+        order = np.argsort(marks)
+        places, marks = places[order], marks[order]
+        new = (marks[1:] != marks[:-1]) | (lang[places[1:]] != lang[places[:-1]])
+        for k in range(size):
+            new |= codes[places[1:] + k] != codes[places[:-1] + k]
+        starts = np.flatnonzero(np.concatenate([[True], new]))
+        count, first = np.diff(np.append(starts, len(places))), places[starts]
+        text = [body["vocabulary"].take(pa.array(codes[first + k])) for k in range(size)]
+        columns = [body["langs"].take(pa.array(lang[first])), pc.binary_join_element_wise(*text, " "), np.full(len(first), size, np.int32), count]
+        parts.append(pa.table([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], schema=schema))
     return pa.concat_tables(parts)
 
 
@@ -118,9 +134,10 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     """Every phrase of up to ``longest`` words that occurs ``least`` times, and the words of each language.
 
     Blocks of documents are stored as word numbers.  All their phrases are hashed, and the
-    fingerprints meet with their counts and a pointer into each block.  Only those of
-    frequent fingerprints go back to the blocks and are spelled out; adding up the texts
-    tells apart phrases whose fingerprints collide.
+    fingerprints meet in ranges, with their counts and the block that each points to.  The
+    number of ranges grows with the corpus, so a range stays small.  Only frequent
+    fingerprints go back to the blocks, where their phrases are found again and spelled out;
+    adding up the texts tells apart phrases whose fingerprints collide.
     """
     spark, folder = docs.sparkSession, workspace(docs.sparkSession, "phrases")
 
@@ -130,20 +147,26 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
             body, totals = _coded(table)
             yield pa.RecordBatch.from_pylist([{"block": uuid.uuid4().int >> 65, "body": pack(**body), "totals": list(totals.items())}], shape)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, body in zip(batch.column("block").to_pylist(), batch.column("body")):
-                yield from grams(block, unpack(body.as_py()), longest)
-
     text = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     text.mapInArrow(store, "block bigint, body binary, totals map<string,bigint>").write.option("compression", "none").parquet(f"{folder}/blocks")
     stored = spark.read.parquet(f"{folder}/blocks")
     totals = stored.select(F.explode("totals").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n"))
+    shares = Shares(1 + (totals.agg(F.sum("n")).first()[0] or 0) * longest // SHARE_PHRASES)
 
-    marks = stored.select("block", "body").mapInArrow(hashed, _GRAMS).repartition("fingerprint").sortWithinPartitions("fingerprint")
-    pointers = marks.mapInArrow(lambda batches: frequent(batches, least), _GRAMS).select("block", "place", "words", "count")
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, body in zip(batch.column("block").to_pylist(), batch.column("body")):
+                found = [marks for _, _, marks in fingerprints(unpack(body.as_py()), longest)]
+                marks, counts = np.unique(np.concatenate(found), return_counts=True)
+                counts = np.minimum(counts, 255).astype(np.uint8)
+                rows = [(block, share, stored, counts[at].tobytes()) for share, at, stored in shares.cut(marks)]
+                for i in range(0, len(rows), 10_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[i : i + 10_000])], ["block", "share", "marks", "counts"])
+
+    pieces = stored.select("block", "body").mapInArrow(hashed, "block bigint, share bigint, marks binary, counts binary")
+    pointers = pieces.groupBy("share").applyInArrow(lambda t: frequent(t, shares, least), "block bigint, share bigint, marks binary")
     spelled = pointers.groupBy("block").cogroup(stored.select("block", "body").groupBy("block")).applyInArrow(
-        spelled_out, "lang string, phrase string, words int, count bigint"
+        lambda mine, block: spelled_out(mine, block, shares, longest), "lang string, phrase string, words int, count bigint"
     )
     counts = spelled.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     counts.write.parquet(f"{folder}/counts")
@@ -158,12 +181,14 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     cut in two at the place where its parts, with ``l`` and ``r`` occurrences, hold together
     least; its score is 1,000,000 a² / (l r), rounded down.  Phrases go that stand inside a
     longer frequent one in at least ``share`` percent of their occurrences.  Ties go to the
-    more frequent phrase, then to the first in byte order.
+    more frequent phrase, then to the first in byte order.  ``least`` is 255 at most.
 
     Returns ``lang``, ``rank`` from 1, ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the
     language) and ``score``.  Null texts are empty, a null language is ``und``, repeated rows
     count each, and other columns are ignored.
     """
+    if least > 255:
+        raise ValueError("least is 255 at most")
     counts, totals = phrase_counts(docs, longest, least)
     split = F.split("phrase", " ")
 

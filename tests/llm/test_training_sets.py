@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,26 +55,26 @@ def test_collocations_match_a_plain_count(spark):
     assert phrases.collocations(frame.limit(0)).count() == 0
 
 
-def test_a_fingerprint_spread_over_batches_is_counted_whole():
-    import pyarrow as pa
-
-    marks = [1] * 3 + [2] * 25 + [3] * 2 + [4] * 9 + [5]
-    rows = pa.RecordBatch.from_pydict({"fingerprint": marks, "count": [2] * len(marks)})
-    for size in (1, 2, 7, 100):
-        parts = phrases.frequent((rows.slice(i, size) for i in range(0, len(marks), size)), 10)
-        assert [m for p in parts for m in p.column("fingerprint").to_pylist()] == [2] * 25 + [4] * 9
+def test_fingerprints_of_a_share_are_added_up_over_blocks():
+    shares = phrases.Shares(3)
+    start = shares.size
+    given = {7: {start: 4, start + 9: 9, 2 * start - 1: 255}, 8: {start: 6, start + 9: 0, start + 70_000: 3}}
+    pieces = []
+    for block, marks in given.items():
+        for share, at, stored in shares.cut(np.array(sorted(marks), np.uint64)):
+            pieces.append({"block": block, "share": share, "marks": stored, "counts": bytes(marks[m] for m in sorted(marks))[at]})
+    found = phrases.frequent(pa.Table.from_pylist(pieces), shares, 10)
+    assert [shares.read(np.array([r["share"]]), [r["marks"]]).tolist() for r in found.to_pylist()] == [[start, 2 * start - 1], [start]]
 
 
 def test_colliding_phrases_of_a_block_stay_apart(monkeypatch):
-    import numpy as np
-    import pyarrow as pa
-
     monkeypatch.setattr(phrases, "mixed", lambda values, seed: np.zeros(len(values), np.uint64))
     body, _ = phrases._coded(pa.table({"text": ["a b a b c"], "lang": ["en"]}))
-    found = [r for batch in phrases.grams(7, body, 2) for r in batch.to_pylist()]
+    shares = phrases.Shares(1)
+    pointers = pa.table({"share": [0], "marks": [bytes(shares.width)]})
     total = Counter()
-    for r in found:
-        total[" ".join(body["vocabulary"][int(c)].as_py() for c in body["codes"][r["place"] : r["place"] + r["words"]])] += r["count"]
+    for r in phrases.spelled_out(pointers, pa.table({"body": [phrases.pack(**body)]}), shares, 2).to_pylist():
+        total[r["phrase"]] += r["count"]
     assert total == {"a": 2, "b": 2, "c": 1, "a b": 2, "b a": 1, "b c": 1}
 
 
