@@ -21,6 +21,7 @@ STOP = "."
 _BASE = 0x9E3779B97F4A7C15
 #: Length of fingerprints, and about how many phrases meet in one piece of work.
 BITS, SHARE_PHRASES = 48, 2_000_000
+RANKED_PARTS = 256
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
@@ -209,6 +210,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     inner = inner.select("lang", part(F.col("start"), F.col("size")).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = weakest.join(inner, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * share, F.lit(True)))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A language may hold most phrases: the first ones of each of its parts are ranked, then those together.
+    ranked = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
