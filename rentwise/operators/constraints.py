@@ -32,15 +32,32 @@ def lookup_keys(parent: DataFrame, key: str, rows: DataFrame, col: str) -> DataF
 
     For a batch the parent keys are first narrowed to the values the batch mentions (a semi
     join, broadcast by adaptive execution when the batch is small), so a small batch never
-    shuffles a whole parent table.  A streaming ``rows`` cannot narrow a static table; it
-    gets the full key set.
+    shuffles a whole parent table.
     """
-    if rows.isStreaming:
-        return key_set(parent, key)
     wanted = rows.select(F.col(col).alias(key)).where(F.col(key).isNotNull()).distinct()
     return parent.select(key).where(F.col(key).isNotNull()).join(wanted, key, "left_semi").distinct()
 
 
+BROADCAST_ROWS = 1_000_000
+
+
+def only_named(db: Db, rows: DataFrame, references: dict[str, str]) -> Db:
+    """``db`` with the given tables cut down to the keys that a small batch names.
+
+    ``references`` maps a table to the column of ``rows`` that names it, compared with the
+    table's column of that name or else with its key.  The batch is counted first: up to a
+    million rows, its keys go to every task, so that no stored table is shuffled; a larger
+    batch is left to adaptive execution.
+    """
+    few = rows.count() <= BROADCAST_ROWS
+    tables = {}
+    for table, column in references.items():
+        key = column if column in SPECS[table].column_names else SPECS[table].key
+        keys = rows.select(F.col(column).alias(key)).where(F.col(key).isNotNull()).distinct()
+        tables[table] = db.table(table).join(F.broadcast(keys) if few else keys, key, "left_semi").select(db.table(table).columns)
+    return db.with_tables(**tables)
+
+
 def with_match_flag(rows: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Adds boolean ``flag``: ``rows[col]`` is non-null and found in ``keys[key]``.
 
@@ -137,28 +154,18 @@ def decimal_violations(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.where(cond)
 
 
-def still_referenced(db: Db, table: str, keys: DataFrame) -> DataFrame:
-    """Rows of ``keys`` (holding the table's key column) still referred to by a child row.
+def row_violations(df: DataFrame, table: str) -> DataFrame:
+    """Violations that a row shows by itself (missing, out of range or too long values), in one pass.
 
-    Such parents cannot be deleted or re-keyed, as no referential action is declared.
-    Adds one boolean column per referring (child, column) and a count of referring rows.
+    One row (row_id, column_name, error_code) per violated column and rule.
     """
-    from rentwise.schema import children_of
-
-    key = SPECS[table].key
-    out = keys.select(key).distinct()
-    any_ref = F.lit(False)
-    for child, fk in children_of(table):
-        counts = (
-            db.table(child).where(F.col(fk.column).isNotNull())
-            .groupBy(F.col(fk.column).alias(key))
-            .agg(F.count(F.lit(1)).alias(f"{child}_refs"))
-        )
-        out = out.join(counts, key, "left").withColumn(
-            f"{child}_refs", F.coalesce(F.col(f"{child}_refs"), F.lit(0)).cast("bigint")
-        )
-        any_ref = any_ref | (F.col(f"{child}_refs") > 0)
-    return out.where(any_ref)
+    spec = SPECS[table]
+    checks = [(c, "not_null_violation", F.col(c).isNull()) for c in spec.required]
+    checks += [(c, "check_violation", ~F.col(c).between(low, high)) for c, low, high in spec.range_checks]
+    checks += [(c, "value_too_long", too_long(c, limit)) for c, limit in spec.length_limits.items()]
+    found = [F.when(failed, F.struct(F.lit(c).alias("column_name"), F.lit(code).alias("error_code"))) for c, code, failed in checks]
+    listed = df.select(F.col(spec.key).alias("row_id"), F.explode(F.array_compact(F.array(*found))).alias("found"))
+    return listed.select("row_id", "found.*")
 
 
 def audit(db: Db) -> DataFrame:
@@ -166,32 +173,16 @@ def audit(db: Db) -> DataFrame:
 
     One row per (table_name, row_id, column_name, error_code); ``row_id`` is the row's own id.
     """
-    parts: list[DataFrame] = []
-
-    def tag(df: DataFrame, table: str, column: Column | str, code: str, row_key: str) -> DataFrame:
-        column_col = F.lit(column) if isinstance(column, str) else column
-        return df.select(
-            F.lit(table).alias("table_name"),
-            F.col(row_key).cast("bigint").alias("row_id"),
-            column_col.alias("column_name"),
-            F.lit(code).alias("error_code"),
-        )
-
+    out = None
     for name, spec in SPECS.items():
         df = db.table(name)
-        nulls = null_violations(df, spec.required, spec.key)
-        parts.append(tag(nulls, name, F.col("column_name"), "not_null_violation", spec.key))
-        for col in (spec.key,) + spec.unique:
-            parts.append(tag(duplicate_holders(df, col), name, col, "unique_violation", spec.key))
-        for col, low, high in spec.range_checks:
-            parts.append(tag(range_violations(df, col, low, high), name, col, "check_violation", spec.key))
-        if spec.length_limits:
-            lengths = length_violations(df, spec.length_limits, spec.key)
-            parts.append(tag(lengths, name, F.col("column_name"), "value_too_long", spec.key))
-        for fk in spec.foreign_keys:
-            missing = orphans(df, fk.column, db.table(fk.parent), fk.parent_key)
-            parts.append(tag(missing, name, fk.column, "foreign_key_violation", spec.key))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        parts = [row_violations(df, name)]
+        broken = [(duplicate_holders(df, c), c, "unique_violation") for c in (spec.key,) + spec.unique]
+        broken += [
+            (orphans(df, fk.column, db.table(fk.parent), fk.parent_key), fk.column, "foreign_key_violation") for fk in spec.foreign_keys
+        ]
+        parts += [rows.select(F.col(spec.key).alias("row_id"), F.lit(c).alias("column_name"), F.lit(code).alias("error_code")) for rows, c, code in broken]
+        for part in parts:
+            part = part.select(F.lit(name).alias("table_name"), F.col("row_id").cast("bigint").alias("row_id"), "column_name", "error_code")
+            out = part if out is None else out.unionByName(part)
     return out

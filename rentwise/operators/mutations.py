@@ -308,7 +308,8 @@ def update(
     All expressions see the old row (one ``withColumns`` of ``when(pred, v).otherwise(c)``).
     A NULL predicate leaves the row alone.  A changed row that breaks a type, a text limit,
     the rating rule, a NOT NULL column, a check, a unique key or a foreign key (including
-    re-keying a row that children still refer to) keeps its old values and is reported.
+    re-keying a row that children still refer to) keeps its old values and is reported, with
+    the values refused as ``refused_<column>``.
     """
     spec = SPECS[table]
     rules = set(rules)
@@ -387,7 +388,9 @@ def update(
     return Result(
         db=db.with_tables(**{table: new_table}),
         accepted=updated.where(apply).select(df.columns),
-        rejected=updated.where(F.col("error_code").isNotNull()).select(*df.columns, "error_code"),
+        rejected=updated.where(F.col("error_code").isNotNull()).select(
+            *df.columns, *[F.col(f"_raw_{c}").alias(f"refused_{c}") for c in sets], "error_code"
+        ),
         outcomes=outcomes,
     )
 

@@ -1,10 +1,11 @@
 """Structured Streaming versions of the service's running counts and admissions.
 
-Request batches arrive as files; each stream joins them to the fixed stored tables
-(stream-static joins against distinct key sets), keeps its per-key state in Spark's
-checkpointed state store, and writes absolute values in update mode to a
-:class:`~rentwise.streaming.sinks.KeyedSnapshotSink`.  A restarted query resumes from its
-checkpoint; a replayed micro-batch only repeats rows already written, so nothing counts twice.
+Request batches arrive as files.  Streams that check requests against stored tables look up
+only the keys that each micro-batch names, and store a result for each micro-batch
+(:class:`~rentwise.streaming.sinks.MicroBatchSink`) or commit it to the stored tables
+(:class:`StateWriter`).  Plain aggregates keep their state in Spark's state store and write
+absolute values (:class:`~rentwise.streaming.sinks.KeyedSnapshotSink`).  A restarted query
+resumes from its checkpoint, and a replayed micro-batch counts once.
 
 Redelivered copies of a request share its ``ord`` and count once: streams whose result
 depends on it drop repeated ords with state that is kept for the life of the stream, since
@@ -25,13 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentwise.functions.columns import exact_ratio, money_text_error, parse_money_text
 from rentwise.operators import admission
-from rentwise.operators.constraints import key_set, with_match_flag
+from rentwise.operators.constraints import key_set, only_named
 from rentwise.schema import REQUEST_SCHEMAS, Db
-from rentwise.sources.store import Transaction, last_commit, restore, workspace
+from rentwise.sources.store import Transaction, last_commit, read_record, restore, workspace
 from rentwise.sources.tables import job_time, load
 from rentwise.plans.jobs import _BOOKING_GUARD_CASE, REGISTER_USERS_SQL, REPRICE_LISTINGS_SQL, SUBMIT_REVIEWS_SQL
 from rentwise.plans.sql_means import mean_int_6
-from rentwise.streaming.sinks import KeyedSnapshotSink
+from rentwise.streaming.sinks import KeyedSnapshotSink, MicroBatchSink
 
 
 def request_stream(
@@ -57,6 +58,13 @@ def start_update_stream(
     return writer.start()
 
 
+def start_batch_stream(requests: DataFrame, target, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts a query that hands each micro-batch of ``requests`` to ``target``, checkpointed at ``checkpoint``."""
+    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(target)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 # ---------------------------------------------------------------------------
 # Booking admission counts
 
@@ -82,22 +90,45 @@ def booking_outcome_counts(db: Db, requests: DataFrame) -> DataFrame:
     return admission.booking_outcomes(db, requests).groupBy("outcome").agg(F.count(F.lit(1)).alias("requests"))
 
 
+BOOKING_PARENTS = {"users": "guest_id", "listings": "property_id"}
+
+
+def booking_count_sink(db: Db, root: str) -> MicroBatchSink:
+    """Keeps accepted counts per listing of each micro-batch; its input must not repeat an ord."""
+    return MicroBatchSink(
+        root, lambda batch: accepted_booking_counts(only_named(db, batch, BOOKING_PARENTS), batch), BOOKING_COUNTS_SCHEMA
+    )
+
+
+def booking_outcome_sink(db: Db, root: str) -> MicroBatchSink:
+    """Keeps requests per outcome of each micro-batch; its input must not repeat an ord."""
+    return MicroBatchSink(
+        root, lambda batch: booking_outcome_counts(only_named(db, batch, BOOKING_PARENTS), batch), OUTCOME_COUNTS_SCHEMA
+    )
+
+
+def summed(rows: DataFrame) -> DataFrame:
+    """Counts of all micro-batches added up by their first column."""
+    key, count = rows.columns
+    return rows.groupBy(key).agg(F.sum(count).alias(count))
+
+
 def run_booking_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the booking requests of ``tables_dir`` to completion; accepted counts per listing."""
     root = workspace(spark, "booking-count-stream")
-    sink = KeyedSnapshotSink(os.path.join(root, "counts"), ["property_id"], BOOKING_COUNTS_SCHEMA)
-    counts = accepted_booking_counts(load(spark, tables_dir), request_stream(spark, tables_dir, "booking_requests"))
-    start_update_stream(counts, sink, os.path.join(root, "checkpoint")).awaitTermination()
-    return sink.read(spark)
+    sink = booking_count_sink(load(spark, tables_dir), os.path.join(root, "counts"))
+    requests = request_stream(spark, tables_dir, "booking_requests").dropDuplicates(["ord"])
+    start_batch_stream(requests, sink, os.path.join(root, "checkpoint")).awaitTermination()
+    return summed(sink.read(spark))
 
 
 def run_booking_outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the booking requests of ``tables_dir`` to completion; requests per outcome."""
     root = workspace(spark, "booking-outcome-stream")
-    sink = KeyedSnapshotSink(os.path.join(root, "outcomes"), ["outcome"], OUTCOME_COUNTS_SCHEMA)
-    counts = booking_outcome_counts(load(spark, tables_dir), request_stream(spark, tables_dir, "booking_requests"))
-    start_update_stream(counts, sink, os.path.join(root, "checkpoint")).awaitTermination()
-    return sink.read(spark)
+    sink = booking_outcome_sink(load(spark, tables_dir), os.path.join(root, "outcomes"))
+    requests = request_stream(spark, tables_dir, "booking_requests").dropDuplicates(["ord"])
+    start_batch_stream(requests, sink, os.path.join(root, "checkpoint")).awaitTermination()
+    return summed(sink.read(spark))
 
 
 # ---------------------------------------------------------------------------
@@ -139,44 +170,93 @@ def ratings_from_winners(winners: DataFrame) -> DataFrame:
     )
 
 
+def review_winner_sink(db: Db, root: str) -> MicroBatchSink:
+    """Keeps the accepted review request per booking of each micro-batch."""
+    parents = {"reviews": "booking_id", "bookings": "booking_id"}
+    return MicroBatchSink(root, lambda batch: review_winners(only_named(db, batch, parents), batch), REVIEW_WINNERS_SCHEMA)
+
+
+def first_winners(rows: DataFrame) -> DataFrame:
+    """Per booking, the winner with the lowest ord among those of all micro-batches."""
+    first = rows.groupBy("booking_id").agg(F.min(F.struct("ord", "rating", "property_id")).alias("_w"))
+    return first.select("booking_id", "_w.*")
+
+
 def run_review_rating_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the review requests of ``tables_dir``; accepted reviews and mean rating per listing."""
     root = workspace(spark, "review-rating-stream")
-    sink = KeyedSnapshotSink(os.path.join(root, "winners"), ["booking_id"], REVIEW_WINNERS_SCHEMA)
-    winners = review_winners(load(spark, tables_dir), request_stream(spark, tables_dir, "review_requests"))
-    start_update_stream(winners, sink, os.path.join(root, "checkpoint")).awaitTermination()
-    return ratings_from_winners(sink.read(spark))
+    sink = review_winner_sink(load(spark, tables_dir), os.path.join(root, "winners"))
+    start_batch_stream(request_stream(spark, tables_dir, "review_requests"), sink, os.path.join(root, "checkpoint")).awaitTermination()
+    return ratings_from_winners(first_winners(sink.read(spark)))
 
 
 # ---------------------------------------------------------------------------
-# Price upserts
+# Streams into the stored tables
 
 
-PRICE_WINNERS_SCHEMA = T.StructType([
-    T.StructField("property_id", T.LongType()),
-    T.StructField("ord", T.LongType()),
-    T.StructField("price", T.DecimalType(10, 2)),
-])
+class StateWriter:
+    """``foreachBatch`` target committing each micro-batch to the state under ``root``.
 
+    Each commit is tagged with its batch id, so a micro-batch replayed after its commit is
+    recognised and skipped.  Subclasses define ``apply``.
+    """
 
-def parsed_price_updates(db: Db, updates: DataFrame) -> DataFrame:
-    """Price updates with their parsed price, ``error_code`` and whether they name a stored listing."""
-    parsed = updates.select(
-        "ord",
-        "property_id",
-        "price_per_night",
-        parse_money_text("price_per_night").alias("price"),
-        money_text_error("price_per_night").alias("error_code"),
-    )
-    return with_match_flag(parsed, "property_id", key_set(db.listings, "property_id"), "property_id", "known")
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.last_batch(spark) < batch_id:
+            tx = Transaction(spark, self.root)
+            tx.commit(self.apply(tx, restore(spark, self.root), batch, batch_id), tag=str(batch_id))
+
+    def apply(self, tx: Transaction, db: Db, batch: DataFrame, batch_id: int) -> Db:
+        """The state after ``batch``, with changed tables written through ``tx``."""
+        raise NotImplementedError
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """Id of the last committed micro-batch, -1 before the first."""
+        current = last_commit(spark, self.root)
+        return int(current["tag"]) if current and current["tag"] is not None else -1
+
+
+def start_state_stream(db: Db, writer: StateWriter, requests: DataFrame, available_now: bool = True) -> StreamingQuery:
+    """Starts streaming ``requests`` into the state of ``writer``, which begins as ``db``."""
+    spark = requests.sparkSession
+    if last_commit(spark, writer.root) is None:
+        Transaction(spark, writer.root).commit(db)
+    return start_batch_stream(requests, writer, os.path.join(writer.root, "checkpoint"), available_now)
+
+
+class PriceWriter(StateWriter):
+    """Merges streamed price updates into the stored listings.
+
+    A listing takes the valid update with the highest ``ord``, in whatever order they arrive:
+    the last ``ord`` applied to each listing is recorded in the commit that changes its price.
+    Refused updates are written beside the tables as they arrived, with their error code.
+    """
+
+    APPLIED = "property_id bigint, ord bigint"
+
+    def apply(self, tx: Transaction, db: Db, batch: DataFrame, batch_id: int) -> Db:
+        winners = price_winners(only_named(db, batch, {"listings": "property_id"}), batch).checkpoint()
+        applied = read_record(tx.spark, self.root, "applied_prices", self.APPLIED).join(winners, "property_id", "left_semi")
+        applied = applied.groupBy("property_id").agg(F.max("ord").alias("_applied"))
+        newer = winners.join(applied, "property_id", "left").where("_applied IS NULL OR ord > _applied").drop("_applied").checkpoint()
+        refused = batch.withColumn("error_code", money_text_error("price_per_night")).where(F.col("error_code").isNotNull())
+        tx.write_output("listing_updates_refused", refused)
+        if newer.isEmpty():
+            return db
+        tx.add_record("applied_prices", newer.select("property_id", "ord"))
+        tx.write("listings", listings_with_prices(db, newer))
+        return db.with_tables(listings=tx.read("listings"))
 
 
 def price_winners(db: Db, updates: DataFrame) -> DataFrame:
     """Per stored listing, the valid update with the highest ord, whatever the arrival order."""
-    valid = parsed_price_updates(db, updates).where(F.col("error_code").isNull() & F.col("known"))
-    return valid.groupBy("property_id").agg(F.max(F.struct("ord", "price")).alias("_w")).select(
-        "property_id", "_w.ord", "_w.price"
-    )
+    parsed = updates.select("ord", "property_id", parse_money_text("price_per_night").alias("price"))
+    valid = parsed.where(F.col("price").isNotNull()).join(db.listings.select("property_id"), "property_id", "left_semi")
+    return valid.groupBy("property_id").agg(F.max(F.struct("ord", "price")).alias("_w")).select("property_id", "_w.*")
 
 
 def listings_with_prices(db: Db, winners: DataFrame) -> DataFrame:
@@ -189,22 +269,10 @@ def listings_with_prices(db: Db, winners: DataFrame) -> DataFrame:
 
 
 def run_listing_price_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams the price updates of ``tables_dir`` into listings; refused updates are quarantined."""
-    root = workspace(spark, "price-stream")
-    db = load(spark, tables_dir)
-    updates = request_stream(spark, tables_dir, "listing_updates")
-    refused = parsed_price_updates(db, updates).where(F.col("error_code").isNotNull()).drop("known")
-    quarantine = (
-        refused.writeStream.format("parquet")
-        .option("path", os.path.join(root, "quarantine"))
-        .option("checkpointLocation", os.path.join(root, "quarantine-checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    sink = KeyedSnapshotSink(os.path.join(root, "prices"), ["property_id"], PRICE_WINNERS_SCHEMA)
-    start_update_stream(price_winners(db, updates), sink, os.path.join(root, "checkpoint")).awaitTermination()
-    quarantine.awaitTermination()
-    return listings_with_prices(db, sink.read(spark)).select("property_id", "price_per_night")
+    """Streams the price updates of ``tables_dir`` into the stored listings; their prices afterwards."""
+    writer = PriceWriter(workspace(spark, "price-stream"))
+    start_state_stream(load(spark, tables_dir), writer, request_stream(spark, tables_dir, "listing_updates")).awaitTermination()
+    return restore(spark, writer.root).listings.select("property_id", "price_per_night")
 
 
 # ---------------------------------------------------------------------------
@@ -242,36 +310,24 @@ def run_daily_booking_request_stream(spark: SparkSession, tables_dir: str) -> Da
 # Streamed sign-ups
 
 
-class RegistrationWriter:
-    """``foreachBatch`` target registering each micro-batch of sign-ups against the current users.
+class RegistrationWriter(StateWriter):
+    """Registers each micro-batch of sign-ups against the current users.
 
-    Each micro-batch commits a new state version tagged with its batch id, so a batch
-    replayed after a restart is recognised and skipped.  Ids continue from the last
-    issued user id; requests are expected in ``ord`` order across micro-batches (a late
-    lower ord is still registered, with the next free id).
+    Ids continue from the last issued user id; requests are expected in ``ord`` order across
+    micro-batches (a late lower ord is still registered, with the next free id).
     """
 
     def __init__(self, root: str, now: Optional[_dt.datetime] = None):
-        self.root = root
+        super().__init__(root)
         self.now = now or job_time()
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.last_batch(spark) >= batch_id:
-            return
-        db = restore(spark, self.root)
+    def apply(self, tx: Transaction, db: Db, batch: DataFrame, batch_id: int) -> Db:
         result = admission.register_users(db, batch, now=self.now)
-        tx = Transaction(spark, self.root)
         users = tx.save_table(result.db, "users")
         # A batch replayed before its commit writes the same outcomes again; they are read once.
         result.outcomes.write.mode("append").parquet(os.path.join(self.root, "outcomes", f"batch_id={batch_id}"))
         tx.write_output("users_refused", result.rejected)
-        tx.commit(result.db.with_tables(users=users), tag=str(batch_id))
-
-    def last_batch(self, spark: SparkSession) -> int:
-        """Id of the last committed micro-batch, -1 before the first."""
-        current = last_commit(spark, self.root)
-        return int(current["tag"]) if current and current["tag"] is not None else -1
+        return result.db.with_tables(users=users)
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
         """Outcomes of the committed micro-batches, one row per request ord."""
@@ -286,12 +342,8 @@ def start_registration_stream(
     spark: SparkSession, tables_dir: str, root: str, requests: DataFrame, available_now: bool = True
 ) -> tuple[StreamingQuery, RegistrationWriter]:
     """Starts registering streamed sign-ups; the stored users of ``tables_dir`` are the initial state."""
-    if last_commit(spark, root) is None:
-        Transaction(spark, root).commit(load(spark, tables_dir))
     writer = RegistrationWriter(root)
-    stream = requests.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint")).foreachBatch(writer)
-    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="10 seconds")
-    return stream.start(), writer
+    return start_state_stream(load(spark, tables_dir), writer, requests, available_now), writer
 
 
 def run_register_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from table_folders import data_root
 from rentwise.operators import admission
+from rentwise.operators.constraints import only_named
 from rentwise.plans import jobs
+from rentwise.sources.store import restore
 from rentwise.sources.tables import load, read_requests
 from rentwise.streaming import jobs as S
 from rentwise.streaming.sinks import KeyedSnapshotSink
@@ -57,43 +59,28 @@ def tables():
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_booking_counts_survive_restart(spark, tables, tmp_path):
+@pytest.mark.parametrize("sink_of,result_of", [
+    (S.booking_count_sink, S.accepted_booking_counts), (S.booking_outcome_sink, S.booking_outcome_counts),
+])
+def test_booking_counts_survive_restart(spark, tables, tmp_path, sink_of, result_of):
     db = load(spark, tables)
-    sink = KeyedSnapshotSink(str(tmp_path / "sink"), ["property_id"], S.BOOKING_COUNTS_SCHEMA)
-    checkpoint = str(tmp_path / "checkpoint")
+    sink = sink_of(db, str(tmp_path / "sink"))
 
     def start(source):
-        counts = S.accepted_booking_counts(db, S.request_stream(spark, source, "booking_requests", 1))
-        return S.start_update_stream(counts, sink, checkpoint)
+        requests = S.request_stream(spark, source, "booking_requests", 1).dropDuplicates(["ord"])
+        return S.start_batch_stream(requests, sink, str(tmp_path / "checkpoint"))
 
     stream_in_two_runs(tmp_path, "booking_requests", start)
-    expected = S.accepted_booking_counts(db, read_requests(spark, tables, "booking_requests"))
-    assert as_set(sink.read(spark)) == as_set(expected)
+    assert as_set(S.summed(sink.read(spark))) == as_set(result_of(db, read_requests(spark, tables, "booking_requests")))
     assert len(os.listdir(str(tmp_path / "sink"))) >= 3  # several micro-batches
 
 
-def test_booking_outcomes_survive_restart(spark, tables, tmp_path):
-    db = load(spark, tables)
-    sink = KeyedSnapshotSink(str(tmp_path / "sink"), ["outcome"], S.OUTCOME_COUNTS_SCHEMA)
-    checkpoint = str(tmp_path / "checkpoint")
-
-    def start(source):
-        counts = S.booking_outcome_counts(db, S.request_stream(spark, source, "booking_requests", 1))
-        return S.start_update_stream(counts, sink, checkpoint)
-
-    stream_in_two_runs(tmp_path, "booking_requests", start)
-    expected = S.booking_outcome_counts(db, read_requests(spark, tables, "booking_requests"))
-    assert as_set(sink.read(spark)) == as_set(expected)
-
-
 def test_review_ratings_do_not_depend_on_arrival_order(spark, tables, tmp_path):
     db = load(spark, tables)
-    sink = KeyedSnapshotSink(str(tmp_path / "sink"), ["booking_id"], S.REVIEW_WINNERS_SCHEMA)
-    checkpoint = str(tmp_path / "checkpoint")
+    sink = S.review_winner_sink(db, str(tmp_path / "sink"))
 
     def start(source):
-        winners = S.review_winners(db, S.request_stream(spark, source, "review_requests", 1))
-        return S.start_update_stream(winners, sink, checkpoint)
+        return S.start_batch_stream(S.request_stream(spark, source, "review_requests", 1), sink, str(tmp_path / "checkpoint"))
 
     stream_in_two_runs(tmp_path, "review_requests", start, reverse=True)
     accepted = admission.submit_reviews(db, read_requests(spark, tables, "review_requests")).accepted
@@ -101,22 +88,50 @@ def test_review_ratings_do_not_depend_on_arrival_order(spark, tables, tmp_path):
         accepted.where(F.col("booking_id").isNotNull())
         .join(db.bookings.select("booking_id", "property_id"), "booking_id")
     )
-    assert as_set(S.ratings_from_winners(sink.read(spark))) == as_set(expected)
+    assert as_set(S.ratings_from_winners(S.first_winners(sink.read(spark)))) == as_set(expected)
 
 
-def test_price_upserts_keep_highest_ord(spark, tables, tmp_path):
-    db = load(spark, tables)
-    sink = KeyedSnapshotSink(str(tmp_path / "sink"), ["property_id"], S.PRICE_WINNERS_SCHEMA)
-    checkpoint = str(tmp_path / "checkpoint")
+def test_streamed_prices_are_stored_and_older_updates_do_not_return(spark, tables, tmp_path):
+    db, root = load(spark, tables), str(tmp_path / "state")
+    after_each_run = []
 
     def start(source):
-        winners = S.price_winners(db, S.request_stream(spark, source, "listing_updates", 1))
-        return S.start_update_stream(winners, sink, checkpoint)
-
-    stream_in_two_runs(tmp_path, "listing_updates", start, reverse=True)
-    streamed = S.listings_with_prices(db, sink.read(spark)).select("property_id", "price_per_night")
-    batch = jobs.reprice(db, read_requests(spark, tables, "listing_updates")).db.listings
-    assert as_set(streamed) == as_set(batch.select("property_id", "price_per_night"))
+        if os.path.exists(root):
+            after_each_run.append(as_set(restore(spark, root).listings.select("property_id", "price_per_night")))
+        return S.start_state_stream(db, S.PriceWriter(root), S.request_stream(spark, source, "listing_updates", 1))
+
+    stream_in_two_runs(tmp_path, "listing_updates", start, reverse=True)  # the newest updates arrive first
+    stored = restore(spark, root)
+    assert as_set(stored.listings.drop("price_per_night")) == as_set(db.listings.drop("price_per_night"))
+    updates = read_requests(spark, tables, "listing_updates")
+    wanted = as_set(jobs.reprice(db, updates).db.listings.select("property_id", "price_per_night"))
+    assert as_set(stored.listings.select("property_id", "price_per_night")) == wanted
+    # The first run already stored its half, and the older half did not undo it.
+    newer = updates.where(F.col("ord") > updates.count() // 2)
+    assert after_each_run == [as_set(jobs.reprice(db, newer).db.listings.select("property_id", "price_per_night"))]
+
+
+def test_a_micro_batch_shuffles_no_stored_table(spark, tables):
+    """Going up from each scan of a stored table, the lookup of the batch's keys comes before any shuffle."""
+    db = load(spark, tables)
+    bookings, reviews = (read_requests(spark, tables, f"{kind}_requests") for kind in ("booking", "review"))
+    plans = {
+        "guest_id": admission.booking_outcomes(only_named(db, bookings, S.BOOKING_PARENTS), bookings),
+        "booking_id": S.review_winners(only_named(db, reviews, {"reviews": "booking_id", "bookings": "booking_id"}), reviews),
+    }
+    for df in plans.values():
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        scans = [i for i, line in enumerate(lines) if "FileScan" in line and "_requests" not in line]
+        assert len(scans) == 2
+        for i in scans:
+            depth, above = len(lines[i]) - len(lines[i].lstrip(" :+-")), []
+            for line in reversed(lines[:i]):
+                indent = len(line) - len(line.lstrip(" :+-"))
+                if indent < depth:
+                    depth = indent
+                    above.append(line)
+            first = next(line for line in above if "Exchange" in line or "Join" in line)
+            assert "BroadcastHashJoin" in first and "LeftSemi" in first
 
 
 def test_daily_counts_keep_late_rows(spark, tables, tmp_path):
@@ -180,3 +195,11 @@ def test_registration_skips_a_committed_micro_batch(spark, tables, tmp_path):
     writer(requests, 0)  # replayed after its commit: skipped
     assert as_set(writer.outcomes(spark)) == first
     assert len(first) == requests.select("ord").distinct().count()
+
+
+def test_a_replayed_micro_batch_is_read_once(spark, tables, tmp_path):
+    sink = S.booking_outcome_sink(load(spark, tables), str(tmp_path / "sink"))
+    first, second = (read_requests(spark, tables, "booking_requests").where(x) for x in ("ord <= 50", "ord between 51 and 90"))
+    for batch, number in ((first, 0), (second, 1), (second, 1)):
+        sink(batch.dropDuplicates(["ord"]), number)
+    assert sum(r.requests for r in sink.read(spark).collect()) == first.union(second).select("ord").distinct().count()
