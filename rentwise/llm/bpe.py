@@ -5,16 +5,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rentwise.llm.text import blocks, by_frequency, column, hash_order, pack, shares, unpack, words
+from rentwise.llm.text import blocks, by_frequency, column, pack, unpack, words
 from rentwise.sources.store import workspace
 
 _WORDS_AT_ONCE = 20_000
@@ -32,6 +34,12 @@ def encode_words(tokenizer: Tokenizer, vocabulary: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
+@lru_cache(maxsize=2)
+def shared(definition: str) -> Tokenizer:
+    """The tokenizer of ``load``, read once in a worker process."""
+    return load(definition)
+
+
 def load(definition: str) -> Tokenizer:
     """A tokenizer from its JSON text, with truncation and padding off."""
     tokenizer = Tokenizer.from_str(definition)
@@ -47,6 +55,18 @@ def laid_out(word_ids: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) ->
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), taken.values)
 
 
+def dealt(vocabulary: pa.Array, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words dealt into hash ranges: the range of each in ascending order, and which word it is.
+
+    Words of a range are in alphabetical order, in which they pack best.
+    """
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.cast(pa.binary()).to_pylist()), np.uint64, len(vocabulary))
+    sorted_words = np.asarray(pc.sort_indices(vocabulary)).astype(np.int64)
+    share = (hashes % np.uint64(ranges)).astype(np.int64)[sorted_words]
+    order = np.argsort(share, kind="stable")
+    return share[order], sorted_words[order]
+
+
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row, as the tokenizer encodes the whole text.
 
@@ -65,10 +85,11 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches):
             codes, offsets, vocabulary = words(column(table, "text"))
-            hashes, place = hash_order(vocabulary)
-            vocabulary = vocabulary.take(pa.array(np.argsort(place)))
+            share, order = dealt(vocabulary, ranges)
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order), dtype=np.int32)
+            vocabulary, cuts = vocabulary.take(pa.array(order)), np.searchsorted(share, np.arange(ranges + 1))
             codes, back = by_frequency(place[codes], len(place))
-            cuts = shares(hashes, ranges)
             pieces = [
                 {"share": i, "words": pack(words=vocabulary.slice(a, b - a))}
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
@@ -80,7 +101,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             )
 
     def encode_share(table: pa.Table) -> pa.Table:
-        tokenizer = load(definition)
+        tokenizer = shared(definition)
         parts = [unpack(x)["words"] for x in table.column("words").to_pylist()]
         coded = pa.concat_arrays(parts).dictionary_encode()
         ids, at, answers = encode_words(tokenizer, coded.dictionary), 0, []
@@ -108,12 +129,15 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield from (whole.slice(i, 2000) for i in range(0, len(ids), 2000))
 
     shape = "block bigint, body binary, pieces array<struct<share:int,words:binary>>"
-    docs.select("doc_id", "text").mapInArrow(number, shape).write.option("compression", "none").parquet(folder)
-    stored = spark.read.parquet(folder)
+    # In buckets by block, so that the ids come to the blocks and these are not shuffled.
+    name = f"encode_{uuid.uuid4().hex}"
+    numbered = docs.select("doc_id", "text").mapInArrow(number, shape)
+    numbered.write.format("parquet").option("compression", "none").option("path", folder).bucketBy(ranges, "block").saveAsTable(name)
+    stored = spark.table(name)
     pieces = stored.select("block", F.explode("pieces").alias("piece")).select("block", "piece.share", "piece.words")
     answers = pieces.groupBy("share").applyInArrow(encode_share, "block bigint, share int, ids binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("share", "ids")).alias("answers"))
-    joined = stored.select("block", "body").join(answers, "block", "left").select("body", "answers")
+    joined = stored.select("block", "body").join(answers.hint("merge"), "block", "left").select("body", "answers")
     return joined.mapInArrow(lay_out, f"doc_id {kind}, ids array<int>")
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -272,6 +273,40 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, training: Column) -> tup
     return pa.array([r.text for r in rows], pa.string()), np.array([r.toxic for r in rows], np.int64)
 
 
+def fitted(docs: DataFrame, labels: DataFrame, training: Column) -> Broadcast:
+    """A network that learned from a sample of the labelled documents, sent to all tasks; None without both classes."""
+    texts, known = labelled_sample(docs, labels, training)
+    return docs.sparkSession.sparkContext.broadcast(train(texts, known) if len(set(known.tolist())) == 2 else None)
+
+
+def text_scores(network: Network | None, texts: pa.Array) -> np.ndarray:
+    """The score of each text's highest window; 0 without words or without a network."""
+    codes, offsets, vocabulary = words(texts)
+    score = np.zeros(len(offsets) - 1)
+    if network and len(codes):
+        word_keys, gram_keys, gram_offsets = grams(vocabulary)
+        index, text = windows(codes, offsets, len(vocabulary))
+        p = scores(network, network.word_table.find(word_keys), network.gram_table.find(gram_keys), gram_offsets, index)
+        np.maximum.at(score, text, p.astype(np.float64))
+    return score
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
+    """The rows of ``docs``, whole, that ``score_documents`` doesn't predict toxic.
+
+    Each row is judged by its own text where it is scored, so rows without an id or with a
+    repeated one are kept or dropped on their own, and no text is shuffled.
+    """
+    model = fitted(docs, labels, training)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in blocks(batches, 8_000_000):
+            clean = text_scores(model.value, column(table, "text")) < THRESHOLD
+            yield from table.filter(pa.array(clean)).to_batches()
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` for every row of ``docs``.
 
@@ -282,21 +317,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, training: Column) -> Dat
     texts score 0.  Repeated rows are scored each; a repeated label counts once, as toxic
     if any of its rows says so; other labels than 0 and 1 are ignored.
     """
-    spark = docs.sparkSession
-    texts, known = labelled_sample(docs, labels, training)
-    model = spark.sparkContext.broadcast(train(texts, known) if len(set(known.tolist())) == 2 else None)
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    model, kind = fitted(docs, labels, training), docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = model.value
         for table in blocks(batches, 8_000_000):
-            codes, offsets, vocabulary = words(column(table, "text"))
-            score = np.zeros(len(offsets) - 1)
-            if network and len(codes):
-                word_keys, gram_keys, gram_offsets = grams(vocabulary)
-                index, text = windows(codes, offsets, len(vocabulary))
-                p = scores(network, network.word_table.find(word_keys), network.gram_table.find(gram_keys), gram_offsets, index)
-                np.maximum.at(score, text, p.astype(np.float64))
+            score = text_scores(model.value, column(table, "text"))
             yield pa.RecordBatch.from_arrays(
                 [column(table, "doc_id"), pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32))], ["doc_id", "score", "predicted"]
             )
