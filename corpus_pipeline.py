@@ -23,8 +23,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the toxicity model, fitted to the labelled ones, does not reject."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    scored = toxicity.score_documents(docs, labels, fold(4) != 2)
-    return _without(docs, scored.where("predicted = 1"))
+    return toxicity.without_toxic(docs, labels, fold(4) != 2)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
