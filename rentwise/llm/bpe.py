@@ -20,6 +20,8 @@ from rentwise.llm.text import blocks, by_frequency, column, pack, unpack, words
 from rentwise.sources.store import workspace
 
 _WORDS_AT_ONCE = 20_000
+_IDS_AT_ONCE = 1_000_000
+_LEVEL = 6
 
 
 def encode_words(tokenizer: Tokenizer, vocabulary: pa.Array) -> pa.ListArray:
@@ -91,10 +93,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             vocabulary, cuts = vocabulary.take(pa.array(order)), np.searchsorted(share, np.arange(ranges + 1))
             codes, back = by_frequency(place[codes], len(place))
             pieces = [
-                {"share": i, "words": pack(words=vocabulary.slice(a, b - a))}
+                {"share": i, "words": pack(_LEVEL, words=vocabulary.slice(a, b - a))}
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
             ]
-            body = pack(doc_id=column(table, "doc_id"), lengths=np.diff(offsets).astype(np.int32), codes=codes, back=back)
+            body = pack(_LEVEL, doc_id=column(table, "doc_id"), lengths=np.diff(offsets).astype(np.int32), codes=codes, back=back)
             yield pa.RecordBatch.from_pylist(
                 [{"block": uuid.uuid4().int >> 65, "body": body, "pieces": pieces}],
                 pa.schema({"block": pa.int64(), "body": pa.binary(), "pieces": pa.list_(pa.struct({"share": pa.int32(), "words": pa.binary()}))}),
@@ -108,7 +110,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for part in parts:
             mine = ids.take(coded.indices.slice(at, len(part)))
             counts = np.asarray(pc.list_value_length(mine)).astype(np.int32)
-            answers.append(pack(counts=counts, ids=np.asarray(mine.flatten()).astype(np.int32)))
+            answers.append(pack(_LEVEL, counts=counts, ids=np.asarray(mine.flatten()).astype(np.int32)))
             at += len(part)
         return pa.table({"block": table.column("block"), "share": table.column("share"), "ids": pa.array(answers, pa.binary())})
 
@@ -163,9 +165,13 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     if json.loads(definition).get("decoder"):
         raise ValueError("decoding is defined for tokenizers without a decoder")
 
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = max(1, batch.num_rows * _IDS_AT_ONCE // max(len(batch.column("ids").flatten()), 1))
+        return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(definition)
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             ids = batch.column("ids")
             values, known = ids.flatten(), None
             pieces = table.take(pc.if_else(pc.less(values, len(table)), values, pa.scalar(None, values.type)))

@@ -62,8 +62,8 @@ def document_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def pack(**arrays) -> bytes:
-    """Arrays of any lengths in one compressed binary value; integers are stored by byte planes."""
+def pack(level: int = 1, **arrays) -> bytes:
+    """Arrays of any lengths in one value, compressed at ``level``; integers are stored by byte planes."""
     fields, columns = [], []
     for name, values in arrays.items():
         if isinstance(values, np.ndarray):
@@ -77,7 +77,7 @@ def pack(**arrays) -> bytes:
         columns.append(values)
     sink = pa.BufferOutputStream()
     schema = pa.schema(fields)
-    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", level))) as writer:
         writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=schema))
     return sink.getvalue().to_pybytes()
 
