@@ -20,7 +20,7 @@ from rentwise.llm.text import blocks, by_frequency, column, pack, unpack, words
 from rentwise.sources.store import workspace
 
 _WORDS_AT_ONCE = 20_000
-_IDS_AT_ONCE = 1_000_000
+_IDS_AT_ONCE, _TEXTS_AT_ONCE = 1_000_000, 500
 _LEVEL = 6
 
 
@@ -69,9 +69,11 @@ def dealt(vocabulary: pa.Array, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     return share[order], sorted_words[order]
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row, as the tokenizer encodes the whole text.
 
+    With ``decoded``, the text that ``decode`` gives for the ids comes along.
+
     Words are what ASCII white space separates; the tokenizer drops white space and joins
     nothing across it, so a text's ids are those of its words in order.  Blocks of documents
     are written once as word numbers.  Their distinct words meet by hash range, where each
@@ -80,7 +82,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     and empty texts have no ids; repeated rows are encoded each; other columns are ignored.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = _without_decoder(tokenizer_file) if decoded else Path(tokenizer_file).read_text(encoding="utf-8")
     folder = workspace(spark, "encode")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -117,6 +119,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = piece_table(definition) if decoded else None
         for batch in batches:
             for body, answers in zip(batch.column("body"), batch.column("answers")):
                 body = unpack(body.as_py())
@@ -127,8 +130,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 word_ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
                 offsets = np.concatenate([[0], np.cumsum(body["lengths"])])
                 ids = laid_out(word_ids, body["back"][body["codes"]], offsets)
-                whole = pa.RecordBatch.from_arrays([body["doc_id"], ids], ["doc_id", "ids"])
-                yield from (whole.slice(i, 2000) for i in range(0, len(ids), 2000))
+                for i in range(0, len(ids), _TEXTS_AT_ONCE):
+                    part = ids.slice(i, _TEXTS_AT_ONCE)
+                    columns = [body["doc_id"].slice(i, _TEXTS_AT_ONCE), part, *([joined_pieces(table, part)] if decoded else [])]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
 
     shape = "block bigint, body binary, pieces array<struct<share:int,words:binary>>"
     # In buckets by block, so that the ids come to the blocks and these are not shuffled.
@@ -140,7 +145,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     answers = pieces.groupBy("share").applyInArrow(encode_share, "block bigint, share int, ids binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("share", "ids")).alias("answers"))
     joined = stored.select("block", "body").join(answers.hint("merge"), "block", "left").select("body", "answers")
-    return joined.mapInArrow(lay_out, f"doc_id {kind}, ids array<int>")
+    return joined.mapInArrow(lay_out, f"doc_id {kind}, ids array<int>" + (", decoded string" if decoded else ""))
 
 
 def piece_table(definition: str) -> pa.Array:
@@ -161,9 +166,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     decoder of its own does; one with a decoder is refused.  Ids without a piece are left
     out; null ids give a null text.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if json.loads(definition).get("decoder"):
-        raise ValueError("decoding is defined for tokenizers without a decoder")
+    definition = _without_decoder(tokenizer_file)
 
     def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows = max(1, batch.num_rows * _IDS_AT_ONCE // max(len(batch.column("ids").flatten()), 1))
@@ -172,23 +175,33 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(definition)
         for batch in (part for whole in batches for part in parts(whole)):
-            ids = batch.column("ids")
-            values, known = ids.flatten(), None
-            pieces = table.take(pc.if_else(pc.less(values, len(table)), values, pa.scalar(None, values.type)))
-            ends = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(ids), 0)))])
-            if pieces.null_count:
-                known = np.asarray(pieces.is_valid())
-                ends = np.concatenate([[0], np.cumsum(known)])[ends]
-                pieces = pieces.drop_null()
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pieces)
-            text = pc.if_else(ids.is_valid(), pc.binary_join(lists, " "), pa.scalar(None, pa.string()))
-            yield pa.RecordBatch.from_arrays([*(c for n, c in zip(batch.schema.names, batch.columns) if n != "decoded"), text], [*(n for n in batch.schema.names if n != "decoded"), "decoded"])
+            kept = [n for n in batch.schema.names if n != "decoded"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), joined_pieces(table, batch.column("ids"))], [*kept, "decoded"])
 
     kept = encoded.drop("decoded")
     schema = kept.withColumn("decoded", F.lit(None).cast("string")).schema
     return kept.mapInArrow(run, schema)
 
 
+def _without_decoder(tokenizer_file: str) -> str:
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    if json.loads(definition).get("decoder"):
+        raise ValueError("decoding is defined for tokenizers without a decoder")
+    return definition
+
+
+def joined_pieces(table: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The pieces that ``table`` has for each list of ids, joined by spaces."""
+    values = ids.flatten()
+    pieces = table.take(pc.if_else(pc.less(values, len(table)), values, pa.scalar(None, values.type)))
+    ends = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(ids), 0)))])
+    if pieces.null_count:
+        ends = np.concatenate([[0], np.cumsum(np.asarray(pieces.is_valid()))])[ends]
+        pieces = pieces.drop_null()
+    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pieces)
+    return pc.if_else(ids.is_valid(), pc.binary_join(lists, " "), pa.scalar(None, pa.string()))
+
+
 class Memo:
     """Ids of words met before in this worker process, so that later blocks encode only new words."""
 

@@ -90,7 +90,7 @@ def run_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_encode_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and a digest of the text decoded from them."""
-    coded = bpe.decode(bpe.encode(_read(spark, tables_dir, "documents"), tokenizer_file()), tokenizer_file())
+    coded = bpe.encode(_read(spark, tables_dir, "documents"), tokenizer_file(), decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -21,6 +21,7 @@ from rentwise.llm.text import blocks, column, document_of, mixed, words
 
 WINDOW, STRIDE = 32, 16
 TOXIC_SAMPLE, CLEAN_SAMPLE = 400, 1500
+SCORED_BYTES = 3_000_000
 CLEAN_WINDOWS = 24_000
 HIDDEN, WORD_SIZE, GRAM_SIZE = 8, 8, 12
 GRAMS = (3, 4, 5)
@@ -300,7 +301,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, training: Column) -> DataF
     model = fitted(docs, labels, training)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in blocks(batches, 8_000_000):
+        for table in blocks(batches, SCORED_BYTES):
             clean = text_scores(model.value, column(table, "text")) < THRESHOLD
             yield from table.filter(pa.array(clean)).to_batches()
 
@@ -320,7 +321,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, training: Column) -> Dat
     model, kind = fitted(docs, labels, training), docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in blocks(batches, 8_000_000):
+        for table in blocks(batches, SCORED_BYTES):
             score = text_scores(model.value, column(table, "text"))
             yield pa.RecordBatch.from_arrays(
                 [column(table, "doc_id"), pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32))], ["doc_id", "score", "predicted"]
