@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_STRINGS = 64
+#: Matches of a text that are placed together; an aggregate's state is copied at every step.
+SPAN_CHUNK = 64
 
 
 @dataclass(frozen=True)
@@ -124,16 +126,17 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def spans(text: Column, rule: Rule) -> Column:
-    """The leftmost matches of a rule, none overlapping, as structs of ``start``, ``end`` and ``kind``'s place.
+    """The leftmost matches of a rule, none overlapping, as an array of ``start`` and ``end``.
 
     Positions count code points from 0, the end is exclusive.  The text between the
-    matches gives them: a match starts where the texts and matches before it end.
+    matches gives them: a match starts where the texts and matches before it end.  Runs of
+    matches are placed by themselves first and then moved to where their run starts.
     """
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else matches
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1), matches, judged)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["0"])
@@ -141,7 +144,18 @@ def spans(text: Column, rule: Rule) -> Column:
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(F.length(piece["2"]) >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+    def runs(all_pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_pieces), F.lit(SPAN_CHUNK))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(all_pieces, first, SPAN_CHUNK), nothing, step))
+
+    def moved(all_runs: Column) -> Column:
+        starts = F.aggregate(all_runs, F.array(F.lit(0)), lambda found, run: F.concat(found, F.array(F.element_at(found, -1) + run["at"])))
+        placed = F.zip_with(all_runs, F.slice(starts, 1, F.size(all_runs)), lambda run, start: F.transform(
+            run["spans"], lambda s: F.struct((s["start"] + start).alias("start"), (s["end"] + start).alias("end"))))
+        return F.flatten(placed)
+
+    # A lambda's argument is computed once, however often the lambda reads it.
+    return F.transform(F.transform(F.array(pieces), runs), moved)[0]
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
