@@ -871,6 +871,52 @@ WHERE rank <= 10
 """
 
 
+# ---------------------------------------------------------------------------
+# Statements
+
+
+def host_income_statements(db: Db) -> DataFrame:
+    """Per host and calendar month: bookings with a part in it, and their income.
+
+    A booking's total is earned evenly over its nights, rounded to cents after each, so
+    that its parts in several months add up to the total.  A booking without a night counts
+    in the month of its check-in.  Parts are summed per listing before listings meet hosts.
+    """
+    nights = F.greatest(F.datediff("check_out", "check_in"), F.lit(1)).cast("bigint")
+    last_night = F.greatest(F.date_sub("check_out", 1), F.col("check_in"))
+    months = F.sequence(F.trunc("check_in", "month"), F.trunc(last_night, "month"), F.expr("interval 1 month"))
+    priced = db.bookings.where("total_price is not null").select(
+        "property_id", "check_in", nights.alias("nights"), (F.col("total_price") * 100).cast("bigint").alias("cents"), F.explode(months).alias("month")
+    )
+
+    def earned(until):
+        """Cents earned with the nights before ``until``, rounded half away from zero."""
+        spent = F.greatest(F.lit(0), F.least(F.datediff(until, "check_in"), F.col("nights")))
+        rounded = F.call_function("div", F.abs("cents") * spent * 2 + F.col("nights"), F.col("nights") * 2)
+        return F.when(F.col("cents") < 0, -rounded).otherwise(rounded)
+
+    part = earned(F.add_months("month", 1)) - earned(F.col("month"))
+    per_listing = priced.groupBy("property_id", "month").agg(F.count(F.lit(1)).alias("bookings"), F.sum(part).alias("cents"))
+    per_host = per_listing.join(db.listings.select("property_id", "host_id"), "property_id").groupBy("host_id", "month")
+    income = (F.sum("cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)")
+    return per_host.agg(F.sum("bookings").alias("bookings"), income.alias("income"))
+
+
+HOST_INCOME_STATEMENTS_SQL = """
+WITH b AS (
+  SELECT booking_id, host_id, check_in, greatest(check_out - check_in, 1) AS n, CAST(total_price * 100 AS HUGEINT) AS cents
+  FROM bookings JOIN listings USING (property_id) WHERE total_price IS NOT NULL
+), nights AS (
+  SELECT *, unnest(range(1, n + 1)) AS k FROM b
+), earned AS (
+  SELECT *, sign(cents) * ((2 * abs(cents) * k + n) // (2 * n)) - sign(cents) * ((2 * abs(cents) * (k - 1) + n) // (2 * n)) AS part FROM nights
+)
+SELECT host_id, CAST(date_trunc('month', check_in + CAST(k - 1 AS INTEGER)) AS DATE) AS month,
+       count(DISTINCT booking_id) AS bookings, CAST(CAST(sum(part) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2)) AS income
+FROM earned GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------------------
 # Runners: read the stored tables from a folder and run one report.
 
@@ -925,6 +971,7 @@ run_listing_free_periods = _runner(listing_free_periods)
 run_review_word_ratings = _runner(review_word_ratings)
 run_latest_booking = _runner(latest_booking)
 run_listings_booked_together = _runner(listings_booked_together)
+run_host_income_statements = _runner(host_income_statements)
 
 
 # ---------------------------------------------------------------------------
