@@ -21,8 +21,12 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 5
 ALL_PAIRS_UP_TO = 8
 BLOCK_LINES = 256
+#: If two lines fill so many bins themselves, so many bits of their outlines may differ; with fewer bins, all may.
+UNLIKE_BITS = ((14, 22), (48, 18))
 _BLOCK = 4_000_000
 _SLAB = 4096
+#: Lines hashed at once: few enough for the arrays to stay in the processor's cache.
+_AT_ONCE = 500
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,7 +41,7 @@ def _runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return points, found
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=8192)
 def shingles(line: bytes) -> np.ndarray:
     """The distinct runs of five characters of a line, each as one number, in ascending order."""
     found = np.sort(_runs(line)[1])
@@ -53,12 +57,13 @@ def similarity(a: bytes, b: bytes) -> float:
     return common / (len(x) + len(y) - common)
 
 
-def band_keys(lines: list[bytes]) -> np.ndarray:
-    """For every line its ``BANDS`` keys; lines with equal keys are candidates for similarity.
+def band_keys(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every line its ``BANDS`` keys and its outline; lines with equal keys are candidates for similarity.
 
     A line's shingles are hashed once and dealt to as many bins as the signature is long;
     the signature holds each bin's least hash, and an empty bin takes the next full one's.
-    Lines have at least one shingle each and no line feeds.
+    The outline has one bit of each bin, and over them one for each number of full bins in
+    ``UNLIKE_BITS`` that the line reaches.  Lines have at least one shingle each and no line feeds.
     """
     bins = BANDS * BAND_ROWS
     points, runs = _runs(b"\n".join(lines))
@@ -67,23 +72,40 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     for back in range(SHINGLE):
         keep[ends[:-1] - back] = False
     hashes = mixed(runs[keep[: len(runs)]])
-    owner = np.repeat(np.arange(len(lines)), np.diff(ends, prepend=-1) - SHINGLE)
-    slot = owner * bins + ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
+    owner = np.repeat(np.arange(len(lines)) * bins, np.diff(ends, prepend=-1) - SHINGLE)
+    slot = owner + ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     least = np.full(len(lines) * bins, 1 << 32, np.uint64)
     np.minimum.at(least, slot, hashes & np.uint64(0xFFFFFFFF))
     least = least.reshape(-1, bins)
-    for step in range(1, bins):
-        empty = least == 1 << 32
-        if not empty.any():
-            break
-        rows = np.flatnonzero(empty.any(axis=1))
-        part, gaps = least[rows], empty[rows]
-        moved = np.roll(part, -1, axis=1)
-        least[rows] = np.where(gaps & (moved < 1 << 32), mixed(moved, step) & np.uint64(0xFFFFFFFF), part)
+    full = least < 1 << 32
+    sparse = np.flatnonzero(~full.all(axis=1))
+    place = np.where(np.tile(full[sparse], 2), np.arange(2 * bins), 2 * bins)
+    source = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :bins]
+    row, gap = np.nonzero(~full[sparse])
+    taken = source[row, gap]
+    least[sparse[row], gap] = mixed(least[sparse[row], taken % bins] + ((taken - gap).astype(np.uint64) << np.uint64(32))) & np.uint64(0xFFFFFFFF)
     keys = np.zeros((len(lines), BANDS), np.uint64)
-    for row in range(BAND_ROWS):
-        keys = mixed(keys ^ least[:, row::BAND_ROWS], row)
-    return mixed(keys ^ np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    for number in range(BAND_ROWS):
+        keys = mixed(keys ^ least[:, number::BAND_ROWS], number)
+    outline = (least & np.uint64(1)) @ (np.uint64(1) << np.arange(bins, dtype=np.uint64))
+    for level, (least_full, _) in enumerate(UNLIKE_BITS):
+        outline |= (full.sum(axis=1) >= least_full).astype(np.uint64) << np.uint64(bins + level)
+    return mixed(keys ^ np.arange(BANDS, dtype=np.uint64)).view(np.int64), outline.view(np.int64)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the outlines of two lines allow a similarity of ``SIMILARITY``.
+
+    At that similarity about 6 of 60 bits differ, and of unrelated lines 30.  The limits are
+    so wide that fewer than one similar pair in 10,000 is turned away.
+    """
+    bins = BANDS * BAND_ROWS
+    a, b = a.view(np.uint64), b.view(np.uint64)
+    unlike = np.bitwise_count((a ^ b) & np.uint64((1 << bins) - 1))
+    limit = np.full(unlike.shape, bins)
+    for level, (_, most) in enumerate(UNLIKE_BITS):
+        limit[(a & b) >> np.uint64(bins + level) & np.uint64(1) == 1] = most
+    return unlike <= limit
 
 
 def _lines(table: pa.Table, least: int = 1) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
@@ -104,11 +126,12 @@ def _lines(table: pa.Table, least: int = 1) -> tuple[np.ndarray, np.ndarray, lis
 def similar_lines(docs: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between lines' hashes that connect all lines whose similarity is 0.8 or more.
 
-    Lines that share a band key are compared.  Up to eight lines of a key are compared in
+    Lines that share a band key are compared, unless their outlines rule out that they are
+    similar: without that, chance meetings would grow with the square of the corpus.  Up to eight lines of a key are compared in
     pairs.  A key with more is a crowd, mostly variants of one line: each line is compared
     with the first and with the one before it, which joins most of them.  The lines that
-    this leaves outside the crowd's largest group are then compared with all of the crowd,
-    in blocks, so that no link between groups is lost.
+    this leaves outside the crowd's largest group then meet all of the crowd, in blocks, so
+    that no link between groups is lost.
     """
     spark = docs.sparkSession
 
@@ -117,20 +140,25 @@ def similar_lines(docs: DataFrame) -> DataFrame:
             _, _, lines, marks = _lines(table, SHINGLE)
             if lines:
                 marks, first = np.unique(marks, return_index=True)
-                keys = band_keys([lines[i] for i in first])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(marks, BANDS))], ["key", "line"])
+                parts = [band_keys([lines[i] for i in first[at : at + _AT_ONCE]]) for at in range(0, len(first), _AT_ONCE)]
+                keys, outlines = map(np.concatenate, zip(*parts))
+                found = keys.ravel(), np.repeat(marks, BANDS), np.repeat(outlines, BANDS)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["key", "line", "outline"])
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = lines = np.zeros(0, np.int64)
+        held = np.zeros((3, 0), np.int64)
         for batch in _then_none(batches):
             if batch is not None:
-                keys = np.concatenate([keys, np.asarray(batch.column("key"))])
-                lines = np.concatenate([lines, np.asarray(batch.column("line"))])
-            cut = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+                held = np.concatenate([held, [np.asarray(batch.column(x)) for x in ("key", "line", "outline")]], axis=1)
+            cut = held.shape[1] if batch is None else int(np.searchsorted(held[0], held[0, -1])) if held.size else 0
             if cut:
-                a, b, crowd, crowded = candidate_pairs(keys[:cut], lines[:cut])
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(crowd, mask=~crowded)], ["a", "b", "crowd"])
-                keys, lines = keys[cut:], lines[cut:]
+                keys, lines, outlines = distinct_members(held[:, :cut])
+                a, b, crowded = candidate_pairs(keys)
+                near = may_be_similar(outlines[a], outlines[b])
+                found = [pa.array(lines[x]) for x in (a, b)] + [pa.array(x, mask=~crowded) for x in (keys[a], outlines[a], outlines[b])]
+                found = pa.RecordBatch.from_arrays([*found, pa.array(near)], ["a", "b", "crowd", "outline_a", "outline_b", "near"])
+                yield found.filter(pa.array(near | crowded))
+                held = held[:, cut:]
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches, _BLOCK):
@@ -145,8 +173,9 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
     text = docs.select("text")
     folder = workspace(spark, "lines")
-    keys = text.mapInArrow(keyed, "key bigint, line bigint")
-    pairs = keys.repartition("key").sortWithinPartitions("key").mapInArrow(paired, "a bigint, b bigint, crowd bigint")
+    keys = text.mapInArrow(keyed, "key bigint, line bigint, outline bigint")
+    pairs = keys.repartition("key").sortWithinPartitions("key")
+    pairs = pairs.mapInArrow(paired, "a bigint, b bigint, crowd bigint, outline_a bigint, outline_b bigint, near boolean")
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
@@ -159,14 +188,15 @@ def similar_lines(docs: DataFrame) -> DataFrame:
         both.select("a", "b", "bytes_a", "bytes_b").mapInArrow(near, "a bigint, b bigint").write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    links = verified(pairs.select("a", "b"), "links")
-    crowds = pairs.where("crowd is not null").select("crowd", F.explode(F.array("a", "b")).alias("line")).distinct()
+    links = verified(pairs.where("near").select("a", "b"), "links")
+    ends = "inline(array(struct(a as line, outline_a as outline), struct(b as line, outline_b as outline)))"
+    crowds = pairs.where("crowd is not null").selectExpr("crowd", ends).distinct()
     if crowds.isEmpty():
         return links
     components(links).toDF("line", "root").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     grouped = crowds.join(groups, "line", "left")
-    grouped.select("crowd", "line", F.coalesce("root", "line").alias("root")).write.parquet(f"{folder}/crowds")
+    grouped.select("crowd", "line", "outline", F.coalesce("root", "line").alias("root")).write.parquet(f"{folder}/crowds")
     crowd_blocks(spark.read.parquet(f"{folder}/crowds"), lines).write.parquet(f"{folder}/blocks")
     return groups.toDF("a", "b").union(links_between_groups(spark.read.parquet(f"{folder}/blocks")))
 
@@ -174,17 +204,17 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 def crowd_blocks(crowds: DataFrame, lines: DataFrame) -> DataFrame:
     """The members of every crowd that is not one group yet, in blocks of about 256 lines.
 
-    ``crowds`` has ``crowd``, ``line`` and ``root``, the line's group so far; ``lines`` has
-    each line's ``bytes``.  Returns ``crowd``, ``outside`` (false for the largest group),
-    ``block`` and ``members``, an array of root and bytes.
+    ``crowds`` has ``crowd``, ``line``, its ``outline`` and ``root``, the line's group so far;
+    ``lines`` has each line's ``bytes``.  Returns ``crowd``, ``outside`` (false for the largest group),
+    ``block`` and ``members``, an array of root, bytes and outline.
     """
     groups = crowds.groupBy("crowd", "root").agg(F.count("*").alias("n"))
     sizes = groups.groupBy("crowd").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
     split = crowds.join(sizes.where("n > largest.n"), "crowd").withColumn("outside", F.col("root") != F.col("largest.root"))
     count = F.when(F.col("outside"), F.col("n") - F.col("largest.n")).otherwise(F.col("largest.n"))
     block = F.pmod(F.xxhash64("line"), F.ceil(count / BLOCK_LINES)).alias("block")
-    members = split.select("crowd", "outside", block, "line", "root").join(lines, "line")
-    return members.groupBy("crowd", "outside", "block").agg(F.collect_list(F.struct("root", "bytes")).alias("members"))
+    members = split.select("crowd", "outside", block, "line", "root", "outline").join(lines, "line")
+    return members.groupBy("crowd", "outside", "block").agg(F.collect_list(F.struct("root", "bytes", "outline")).alias("members"))
 
 
 def links_between_groups(crowds: DataFrame) -> DataFrame:
@@ -205,10 +235,16 @@ def links_between_groups(crowds: DataFrame) -> DataFrame:
 
 
 def similar_groups(one: list[pa.Array], other: list[pa.Array]) -> np.ndarray:
-    """The different roots that similar lines of two blocks have; a block is its lines' roots and bytes.
+    """The different roots that similar lines of two blocks have; a block is its lines' roots, bytes and outlines.
 
-    The shingles that both blocks have are counted for all lines at once, a slab at a time.
+    Only lines whose outline may match one of another group are compared.  The shingles that
+    both blocks have are counted for all lines at once, a slab at a time.
     """
+    (a, b), (outlines, others) = ((np.asarray(one[i])[:, None], np.asarray(other[i])[None]) for i in (0, 2))
+    open_ = may_be_similar(outlines, others) & (a != b)
+    if not open_.any():
+        return np.zeros((0, 2), np.int64)
+    one, other = ([x.filter(pa.array(open_.any(axis=axis))) for x in side] for side, axis in ((one, 1), (other, 0)))
     sets = [shingles(x) for x in one[1].to_pylist() + other[1].to_pylist()]
     sizes, n = np.fromiter(map(len, sets), np.int64, len(sets)), len(one[1])
     flat, line = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -233,16 +269,18 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
-def candidate_pairs(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of lines to compare, given keys and their lines.
+def distinct_members(rows: np.ndarray) -> np.ndarray:
+    """Rows of keys, lines and outlines in order of key and line, each line once a key."""
+    rows = rows[:, np.lexsort((rows[1], rows[0]))]
+    return rows[:, np.concatenate([[True], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)])]
+
+
+def candidate_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of places in ascending ``keys`` to compare.
 
-    Returns both lines, their key, and whether the pair ties a line to the first of a key
-    with too many lines to compare in pairs.
+    Returns both places, and whether the pair ties a line to the first of a key with too
+    many lines to compare in pairs.
     """
-    order = np.lexsort((lines, keys))
-    keys, lines = keys[order], lines[order]
-    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])])
-    keys, lines = keys[new], lines[new]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff(np.concatenate([starts, [len(keys)]]))
     first, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
@@ -254,8 +292,7 @@ def candidate_pairs(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np
         a.append(at[there] - back)
         b.append(at[there])
         crowded.append(np.zeros(len(b[-1]), bool))
-    a, b = np.concatenate(a), np.concatenate(b)
-    return lines[a], lines[b], keys[a], np.concatenate(crowded)
+    return np.concatenate(a), np.concatenate(b), np.concatenate(crowded)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
