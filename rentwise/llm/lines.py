@@ -25,6 +25,8 @@ BLOCK_LINES = 256
 UNLIKE_BITS = ((14, 22), (48, 18))
 _BLOCK = 4_000_000
 _SLAB = 4096
+#: Up to so many open pairs of two blocks are compared one by one, which is faster than counting for all lines.
+FEW_PAIRS = 8192
 #: Lines hashed at once: few enough for the arrays to stay in the processor's cache.
 _AT_ONCE = 500
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -237,13 +239,18 @@ def links_between_groups(crowds: DataFrame) -> DataFrame:
 def similar_groups(one: list[pa.Array], other: list[pa.Array]) -> np.ndarray:
     """The different roots that similar lines of two blocks have; a block is its lines' roots, bytes and outlines.
 
-    Only lines whose outline may match one of another group are compared.  The shingles that
-    both blocks have are counted for all lines at once, a slab at a time.
+    Only lines whose outline may match one of another group are compared: few such pairs one
+    by one; for many, the shingles that both blocks have are counted for all lines at once, a
+    slab at a time.
     """
     (a, b), (outlines, others) = ((np.asarray(one[i])[:, None], np.asarray(other[i])[None]) for i in (0, 2))
     open_ = may_be_similar(outlines, others) & (a != b)
     if not open_.any():
         return np.zeros((0, 2), np.int64)
+    if np.count_nonzero(open_) <= FEW_PAIRS:
+        lines, others = one[1].to_pylist(), other[1].to_pylist()
+        found = [(a[i, 0], b[0, j]) for i, j in np.argwhere(open_).tolist() if similarity(lines[i], others[j]) >= SIMILARITY]
+        return np.unique(np.array(found, np.int64).reshape(-1, 2), axis=0)
     one, other = ([x.filter(pa.array(open_.any(axis=axis))) for x in side] for side, axis in ((one, 1), (other, 0)))
     sets = [shingles(x) for x in one[1].to_pylist() + other[1].to_pylist()]
     sizes, n = np.fromiter(map(len, sets), np.int64, len(sets)), len(one[1])
