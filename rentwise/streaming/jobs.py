@@ -38,11 +38,14 @@ from rentwise.streaming.sinks import KeyedSnapshotSink, MicroBatchSink
 def request_stream(
     spark: SparkSession, source_dir: str, name: str, files_per_trigger: Optional[int] = None
 ) -> DataFrame:
-    """A request batch read as a stream of Parquet files named ``<name>*.parquet`` in ``source_dir``."""
-    reader = spark.readStream.schema(REQUEST_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A request batch read as a stream from ``source_dir``: files or folders named ``<name>*.parquet``.
+
+    A table stored as a folder of part files is read like one stored as a single file.
+    """
+    reader = spark.readStream.schema(REQUEST_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(source_dir, f"{name}*.parquet"))
 
 
 def start_update_stream(
