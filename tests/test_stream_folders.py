@@ -24,6 +24,7 @@ ROWS = {
 }
 EXPECTED = {
     S.run_booking_count_stream: [(1, 2)],
+    S.run_booking_outcome_stream: [("accepted", 2), ("user_not_found", 1)],
     S.run_daily_booking_request_stream: [(TIME.date(), 3, 3)],
     S.run_listing_price_upsert_stream: [(1, decimal.Decimal("95.50"))],
 }
