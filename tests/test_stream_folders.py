@@ -26,6 +26,7 @@ EXPECTED = {
     S.run_booking_count_stream: [(1, 2)],
     S.run_booking_outcome_stream: [("accepted", 2), ("user_not_found", 1)],
     S.run_register_users_stream: [(1, 3, None), (2, None, "unique_violation")],
+    S.run_review_rating_stream: [(1, 1, decimal.Decimal("4.000000"))],
     S.run_daily_booking_request_stream: [(TIME.date(), 3, 3)],
     S.run_listing_price_upsert_stream: [(1, decimal.Decimal("95.50"))],
 }
