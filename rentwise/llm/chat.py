@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -33,8 +34,12 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
+@lru_cache(maxsize=1)
 def chat_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that takes each mark as one token of its own and all other text as ordinary text."""
+    """A tokenizer that takes each mark as one token of its own and all other text as ordinary text.
+
+    The last one is kept, so that a worker process reads it once for all its tasks.
+    """
     tokenizer = load(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.add_tokens([AddedToken(mark, normalized=False) for mark in (OPEN, SAYS, END)])
@@ -68,6 +73,17 @@ def token_mask(starts: np.ndarray, spans: Sequence[tuple[int, int]]) -> np.ndarr
     return np.cumsum(steps[:-1]) > 0
 
 
+def encode(tokenizer: Tokenizer, text: str, spans: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of ``text`` and which of them lie in one of the sorted ``spans``.
+
+    Texts are encoded one by one: a batch call would start threads beside those of Spark's
+    tasks, and each of them keeps memory of its own.
+    """
+    found = tokenizer.encode(text, add_special_tokens=False)
+    starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
+    return np.array(found.ids, np.int32), token_mask(starts, spans)
+
+
 def format_chats(
     conversations: DataFrame, tokenizer_file: str, learned: Sequence[str] = ("assistant",), part_chars: int = PART_CHARS
 ) -> DataFrame:
@@ -95,11 +111,7 @@ def format_chats(
 
         def encoded() -> pa.RecordBatch:
             keys, parts, texts, spans = zip(*held)
-            ids, loss = [], []
-            for found, mine in zip(tokenizer.encode_batch(texts, add_special_tokens=False), spans):
-                starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-                ids.append(np.array(found.ids, np.int32))
-                loss.append(token_mask(starts, mine))
+            ids, loss = zip(*(encode(tokenizer, text, mine) for text, mine in zip(texts, spans)))
             columns = (keys, parts, texts, ids, loss)
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(columns, kinds)], schema=kinds)
 
@@ -125,4 +137,4 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def learned_texts(ids: np.ndarray, loss: np.ndarray, tokenizer: Tokenizer) -> list[str]:
     """What the tokens under the mask say, one text for each unbroken run of them."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], loss, [False]]).astype(np.int8))).reshape(-1, 2)
-    return [unescape(t) for t in tokenizer.decode_batch([ids[a:b].tolist() for a, b in edges], skip_special_tokens=False)]
+    return [unescape(tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False)) for a, b in edges]

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -126,3 +128,17 @@ def test_hard_negatives_match_all_products(spark, monkeypatch, size):
     found = sorted(tuple(r) for r in negatives.hard_negatives(frame, frame.where(asked)).collect())
     assert found == plain_negatives(rows, [r for r in rows if r[0] % 10 == 0 or r[0] in (301, 304)])
     assert negatives.hard_negatives(frame, frame.limit(0)).count() == 0
+
+
+def test_chats_are_coded_without_threads_of_their_own():
+    code = f"""
+import os
+from rentwise.llm import chat
+coder = chat.chat_tokenizer(open({TOKENIZER!r}).read())
+before = len(os.listdir("/proc/self/task"))
+for text in ["made up for the test"] * 50:
+    ids, loss = chat.encode(coder, text, [(0, 4), (7, 20)])
+    assert chat.learned_texts(ids, loss, coder) == ["made", " for the test"]
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    assert subprocess.run([sys.executable, "-c", code], stdout=subprocess.PIPE, text=True, check=True).stdout == "0\n"
