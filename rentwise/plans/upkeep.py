@@ -11,8 +11,11 @@ Each job commits the tables it changed together (see :mod:`rentwise.sources.stor
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,18 +70,33 @@ SELECT city AS old_city, new_city, n AS listings FROM v JOIN c USING (k) WHERE c
 # Double bookings
 
 
-def _first_holders(stays: pd.DataFrame) -> pd.DataFrame:
-    """The kept booking with the smallest id that shares a night with each of one listing's stays."""
-    stays = stays.sort_values("booking_id")
-    starts, ends, ids = [], [], []  # of the kept stays, in order of time
-    for booking, start, end in zip(stays["booking_id"], stays["check_in"], stays["check_out"]):
-        at = bisect_right(ends, start)
-        if at == len(starts) or starts[at] >= end:
-            starts.insert(at, start), ends.insert(at, end), ids.insert(at, booking)
-    found = []
-    for start, end in zip(stays["check_in"], stays["check_out"]):
-        found.append(min(ids[bisect_right(ends, start) : bisect_left(starts, end)]))
-    return stays.assign(kept_booking_id=found)[["property_id", "check_in", "check_out", "kept_booking_id"]]
+def _first_holders(starts: list[int], ends: list[int], bookings: list[int]) -> list[int]:
+    """For each of one listing's stays, in order of booking, the first kept booking that shares a night with it."""
+    kept_starts, kept_ends, kept = [], [], []  # in order of time
+    for booking, start, end in zip(bookings, starts, ends):
+        at = bisect_right(kept_ends, start)
+        if at == len(kept) or kept_starts[at] >= end:
+            kept_starts.insert(at, start), kept_ends.insert(at, end), kept.insert(at, booking)
+    return [min(kept[bisect_right(kept_ends, start) : bisect_left(kept_starts, end)]) for start, end in zip(starts, ends)]
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stays sorted by listing and booking, with the ``kept_booking_id`` of each; a listing's stays may span batches."""
+    rest = None
+    for batch in chain(batches, [None]):
+        parts = [x for x in (rest, batch) if x is not None and x.num_rows]
+        if not parts:
+            continue
+        stays = pa.Table.from_batches(parts)
+        listings = np.asarray(stays["property_id"])
+        edges = np.flatnonzero(np.diff(listings)) + 1
+        whole = len(listings) if batch is None else int(edges[-1]) if len(edges) else 0
+        done, rest = stays.slice(0, whole), stays.slice(whole).combine_chunks().to_batches()[0] if whole < len(listings) else None
+        columns = [done[c].cast(pa.int32()).to_pylist() for c in ("check_in", "check_out")] + [done["booking_id"].to_pylist()]
+        found = []
+        for i, j in pairwise([0, *edges[edges < whole].tolist(), whole]):
+            found += _first_holders(*(c[i:j] for c in columns))
+        yield from done.drop_columns("booking_id").append_column("kept_booking_id", pa.array(found, pa.int64())).combine_chunks().to_batches()
 
 
 def displaced_bookings(bookings: DataFrame) -> DataFrame:
@@ -89,13 +107,15 @@ def displaced_bookings(bookings: DataFrame) -> DataFrame:
 
     Of the bookings of a listing with the same dates only the first can be kept, so a
     listing's order is settled on one row for each pair of dates.  That number is bounded by
-    the calendar, however often a listing is booked.
+    the calendar, however often a listing is booked.  A task settles its listings one after
+    another from sorted rows, since most have too few stays for a call of their own.
     """
     cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
-    taking = bookings.where((F.col("check_out") > F.col("check_in")) & ~cancelled).select("booking_id", "property_id", "check_in", "check_out")
+    taking = bookings.where((F.col("check_out") > F.col("check_in")) & ~cancelled).dropna(subset=["booking_id", "property_id"]).select("booking_id", "property_id", "check_in", "check_out")
     dates = ["property_id", "check_in", "check_out"]
     firsts = taking.groupBy(*dates).agg(F.min("booking_id").alias("booking_id"))
-    settled = firsts.groupBy("property_id").applyInPandas(_first_holders, "property_id bigint, check_in date, check_out date, kept_booking_id bigint")
+    firsts = firsts.repartition("property_id").sortWithinPartitions("property_id", "booking_id")
+    settled = firsts.mapInArrow(_settled, "property_id bigint, check_in date, check_out date, kept_booking_id bigint")
     return taking.join(settled, dates).where("booking_id <> kept_booking_id").select("booking_id", "property_id", "kept_booking_id")
 
 

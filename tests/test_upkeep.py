@@ -4,11 +4,13 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from rentwise.functions.errors import RejectedBatch
 from rentwise.plans.reports import host_income_statements
 from rentwise.plans.upkeep import (
+    _settled,
     displaced_bookings,
     erase_closed_accounts,
     listing_price_history,
@@ -112,3 +114,14 @@ def test_income_is_spread_over_the_nights(spark):
     assert [(h, m.isoformat()[:7], n, str(i)) for h, m, n, i in rows(found)] == [
         (1, "2026-05", 1, "7.77"), (1, "2026-06", 2, "-0.01"), (1, "2026-07", 2, "0.00"),
         (3, "2026-01", 1, "33.33"), (3, "2026-02", 2, "76.67")]
+
+
+def test_double_bookings_of_many_listings_are_settled_together():
+    day = dt.date(2025, 5, 1)
+    rows = [(listing, listing * 10 + i, day + dt.timedelta(i), day + dt.timedelta(i + 2)) for listing in (1, 2, 3, 7) for i in range(5)]
+    stays = pa.Table.from_pylist([dict(zip(("property_id", "booking_id", "check_in", "check_out"), row)) for row in rows])
+    for size in (1, 3, 5, 20):
+        found = pa.Table.from_batches(_settled(iter(stays.to_batches(max_chunksize=size))))
+        assert found["property_id"].to_pylist() == [row[0] for row in rows]
+        # The first, third and fifth stay of each listing are kept.
+        assert found["kept_booking_id"].to_pylist() == [listing * 10 + i for listing in (1, 2, 3, 7) for i in (0, 0, 2, 2, 4)]
