@@ -4,7 +4,8 @@ Each is a mergeable sketch that Spark builds partially on every task and merges
 the shuffle, so a hot listing or city costs one small sketch per task, never a group
 gathered in one place:
 
-* distinct guests per listing: HyperLogLog++ (``approx_count_distinct``);
+* distinct guests per listing: HyperLogLog sketches that start small and grow with the number
+  of guests (``hll_sketch_agg``), so that very many listings with few guests need little memory;
 * median price per city: Greenwald-Khanna quantile summaries (``percentile_approx``);
 * heavy-hitter listings: counts per listing with map-side combining, compared with the
   total through a scalar subquery (the counts are exact, so the error bound holds trivially).
@@ -12,6 +13,8 @@ gathered in one place:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,9 @@ QUANTILE_ACCURACY = 10000
 
 def approx_distinct_guests_per_listing(db: Db, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of distinct guests per booked listing."""
+    registers = min(max(math.ceil(2 * math.log2(1.106 / rsd)), 4), 21)  # as a power of two
     return db.bookings.groupBy("property_id").agg(
-        F.approx_count_distinct("guest_id", rsd).cast("double").alias("est_guests")
+        F.hll_sketch_estimate(F.hll_sketch_agg("guest_id", registers)).cast("double").alias("est_guests")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from table_folders import data_root
 from rentwise.operators import sketches
-from rentwise.sources.tables import load
+from rentwise.sources.tables import empty_db, load
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -28,6 +28,15 @@ def test_distinct_guests_within_bounds(db):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_sketches_of_few_guests_stay_small(spark):
+    bookings = spark.range(2000).selectExpr("id as booking_id", "id % 1000 as property_id", "id as guest_id")
+    db = empty_db(spark).with_tables(bookings=bookings)
+    plan = sketches.approx_distinct_guests_per_listing(db)._jdf.queryExecution().executedPlan().toString()
+    # Aggregates with a buffer of fixed size take it whole for every listing.
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
+    assert {r.est_guests for r in sketches.approx_distinct_guests_per_listing(db).collect()} == {2.0}
+
+
 def test_median_rank_within_one_percent(db):
     got = {r["city"]: (r["listings"], r["median_price"]) for r in sketches.approx_median_price_per_city(db).collect()}
     prices = {}
