@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.columns import too_long
-from rentwise.schema import SPECS, Db
+from rentwise.schema import SPECS, Db, ForeignKey
 
 
 def key_set(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
@@ -91,6 +91,22 @@ def duplicate_holders(df: DataFrame, col: str) -> DataFrame:
     return df.join(dup_keys, col, "left_semi")
 
 
+TASK_ROWS = 1_000_000
+
+
+def dealt_by(df: DataFrame, col: str, rows: int) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt by ``col`` into parts of up to a million rows.
+
+    Adaptive execution merges parts by their packed size, in which keys are very small, so
+    that a task's aggregates and sorts would need more memory with every row of the table.
+    Its merging is kept for tables that are small anyway.
+    """
+    if rows <= TASK_ROWS:
+        return df
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+    return df.repartition(parts, col)
+
+
 def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
     """Rows whose key is NULL or shared with another row, with ``error_code``."""
     nulls = df.where(F.col(key).isNull()).withColumn("error_code", F.lit("not_null_violation"))
@@ -174,12 +190,21 @@ def audit(db: Db) -> DataFrame:
     One row per (table_name, row_id, column_name, error_code); ``row_id`` is the row's own id.
     """
     out = None
+    sizes = {name: db.table(name).count() for name in SPECS}
+
+    def parent_keys(fk: ForeignKey, unique: bool) -> DataFrame:
+        # Columns that may repeat a key very often are left to adaptive execution, which splits them.
+        keys = db.table(fk.parent).select(fk.parent_key)
+        return dealt_by(keys, fk.parent_key, sizes[fk.parent]) if unique else keys
+
     for name, spec in SPECS.items():
         df = db.table(name)
         parts = [row_violations(df, name)]
-        broken = [(duplicate_holders(df, c), c, "unique_violation") for c in (spec.key,) + spec.unique]
+        keys = {c: df.select(*dict.fromkeys((spec.key, c))).where(F.col(c).isNotNull()) for c in (spec.key,) + spec.unique}
+        broken = [(duplicate_holders(dealt_by(held, c, sizes[name]), c), c, "unique_violation") for c, held in keys.items()]
         broken += [
-            (orphans(df, fk.column, db.table(fk.parent), fk.parent_key), fk.column, "foreign_key_violation") for fk in spec.foreign_keys
+            (orphans(df, fk.column, parent_keys(fk, fk.column in spec.unique), fk.parent_key), fk.column, "foreign_key_violation")
+            for fk in spec.foreign_keys
         ]
         parts += [rows.select(F.col(spec.key).alias("row_id"), F.lit(c).alias("column_name"), F.lit(code).alias("error_code")) for rows, c, code in broken]
         for part in parts:

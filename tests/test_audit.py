@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from rentwise.operators.constraints import audit, primary_key_violations
+from rentwise.operators.constraints import audit, dealt_by, primary_key_violations
 from rentwise.operators.mutations import update
 from rentwise.schema import SPECS
 from rentwise.sources.tables import empty_db
@@ -54,3 +54,10 @@ def test_a_refused_update_keeps_the_value_it_refused(spark):
     assert [(r.review_id, r.rating, r.refused_rating, r.error_code) for r in sorted(result.rejected.collect())] == [
         (2, 5, 10, "rating_out_of_range"), (3, 3, 6, "rating_out_of_range"),
     ]
+
+
+def test_tasks_of_an_audit_hold_few_keys_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("rentwise.operators.constraints.TASK_ROWS", 2)
+    assert dealt_by(spark.range(100), "id", 100).rdd.getNumPartitions() == 50
+    tables = {t: spark.createDataFrame(rows, SPECS[t].struct) for t, rows in ROWS.items()}
+    assert {tuple(r) for r in audit(empty_db(spark).with_tables(**tables)).collect()} == BROKEN
