@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.columns import cut_to_length, too_long
 from rentwise.functions.errors import RejectedBatch, first_error
-from rentwise.operators.constraints import lookup_keys, with_match_flag
+from rentwise.operators.constraints import dealt_by, key_set, lookup_keys, with_match_flag
 from rentwise.operators.ids import assign_ids
 from rentwise.schema import SPECS, Db, Result, TableSpec, referring_closure
 
@@ -118,6 +118,7 @@ def validate(
     rules = set(rules)
     now = now or _dt.datetime.now()
     has_order = order_col in rows.columns
+    given = rows
     if has_order:
         rows = dedupe_requests(rows, order_col)
     generated_key = spec.key not in rows.columns
@@ -163,12 +164,20 @@ def validate(
     rows = rows.withColumns(stored_form) if stored_form else rows
 
     unique_cols = list(spec.unique) + ([] if generated_key else [spec.key])
+    size = 0 if has_order else given.count()
+
+    def stored_keys(stored: DataFrame, key: str, col: str) -> DataFrame:
+        if has_order:
+            return lookup_keys(stored, key, rows, col)
+        # A full load names about all keys, so that narrowing them would only cost memory.
+        return key_set(dealt_by(stored.select(key), key, stored.count()) if col in unique_cols else stored, key)
+
     for col in unique_cols:
-        rows = with_match_flag(rows, col, lookup_keys(db.table(table), col, rows, col), col, f"_stored_{col}")
+        rows = with_match_flag(rows, col, stored_keys(db.table(table), col, col), col, f"_stored_{col}")
     for fk in spec.foreign_keys:
         flag = f"_has_{fk.column}"
         if flag not in rows.columns:
-            parent_keys = lookup_keys(db.table(fk.parent), fk.parent_key, rows, fk.column)
+            parent_keys = stored_keys(db.table(fk.parent), fk.parent_key, fk.column)
             rows = with_match_flag(rows, fk.column, parent_keys, fk.parent_key, flag)
     fk_fail = F.lit(False)
     for fk in spec.foreign_keys:
@@ -194,7 +203,7 @@ def validate(
             rows = rows.join(first, col, "left")
             batch_dup = batch_dup | F.coalesce(F.col(order_col) > F.col(f"_first_{col}"), F.lit(False))
         else:
-            holders = passing.groupBy(col).agg(F.count(F.lit(1)).alias(f"_holders_{col}"))
+            holders = dealt_by(passing.select(col), col, size).groupBy(col).agg(F.count(F.lit(1)).alias(f"_holders_{col}"))
             rows = rows.join(holders, col, "left")
             batch_dup = batch_dup | F.coalesce(F.col(f"_holders_{col}") > 1, F.lit(False))
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rentwise.operators.constraints import audit, dealt_by, primary_key_violations
 from rentwise.operators.mutations import update
+from rentwise.plans.jobs import load_snapshot
 from rentwise.schema import SPECS
+from rentwise.sources.store import workspace
 from rentwise.sources.tables import empty_db
 from small_service import small_service
 
@@ -61,3 +63,12 @@ def test_tasks_of_an_audit_hold_few_keys_of_a_large_table(spark, monkeypatch):
     assert dealt_by(spark.range(100), "id", 100).rdd.getNumPartitions() == 50
     tables = {t: spark.createDataFrame(rows, SPECS[t].struct) for t, rows in ROWS.items()}
     assert {tuple(r) for r in audit(empty_db(spark).with_tables(**tables)).collect()} == BROKEN
+
+
+def test_tasks_of_a_load_hold_few_keys_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("rentwise.operators.constraints.TASK_ROWS", 2)
+    tables = {t: spark.createDataFrame(rows, SPECS[t].struct) for t, rows in ROWS.items()}
+    loaded, summary = load_snapshot(spark, empty_db(spark).with_tables(**tables), workspace(spark, "test"))
+    assert {r.table_name: (r.row_count, r.rejected_count) for r in summary.collect()} == {
+        "users": (1, 5), "listings": (0, 3), "bookings": (0, 2), "reviews": (2, 3),
+    }
