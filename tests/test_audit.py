@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from rentwise.operators.constraints import audit, dealt_by, primary_key_violations
-from rentwise.operators.mutations import update
+from rentwise.operators.mutations import BOOKING_COUNTER, update
 from rentwise.plans.jobs import load_snapshot
 from rentwise.schema import SPECS
 from rentwise.sources.store import workspace
@@ -72,3 +72,18 @@ def test_tasks_of_a_load_hold_few_keys_of_a_large_table(spark, monkeypatch):
     assert {r.table_name: (r.row_count, r.rejected_count) for r in summary.collect()} == {
         "users": (1, 5), "listings": (0, 3), "bookings": (0, 2), "reviews": (2, 3),
     }
+
+
+def test_a_reload_counts_bookings_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("rentwise.operators.constraints.TASK_ROWS", 2)
+    rows = {
+        "users": [(i, "Guest", f"guest{i}@example.com", None, None) for i in range(1, 6)],
+        "listings": [(i, 1, "Barn", None, None, None, Decimal(1), None, 7) for i in (1, 2, 3)],
+        "bookings": [(i, 1 + i % 3 // 2, 2, DAY, DAY, None, None) for i in range(9)],
+        "reviews": [(i, i, 5, None, None) for i in range(5)],
+    }
+    tables = {t: spark.createDataFrame(values, SPECS[t].struct) for t, values in rows.items()}
+    source = empty_db(spark).with_tables(**tables)
+    loaded, _ = load_snapshot(spark, source, workspace(spark, "test"), rules=(BOOKING_COUNTER,), reset_booking_counts=True)
+    assert {r.property_id: r.booking_count for r in loaded.listings.collect()} == {1: 6, 2: 3, 3: 0}
+    assert loaded.reviews.count() == 5
