@@ -14,11 +14,12 @@ portable SQL over tables registered under their own names, used to test them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.columns import exact_ratio, mean_six_places, mean_to_cents, sum_money
 from rentwise.operators import sketches as _sketches
+from rentwise.operators.together import most_shared
 from rentwise.plans.sql_means import mean_int_2, mean_int_6, mean_money_6, ratio_2, ratio_6
 from rentwise.schema import Db
 from rentwise.sources.tables import load
@@ -834,31 +835,35 @@ SELECT * FROM bookings ORDER BY booking_id DESC LIMIT 1
 # ---------------------------------------------------------------------------
 # Suggestions
 
-GUEST_SLICE = 1000  # listings of one guest that meet all of the guest's others in one piece of work
+GUEST_SLICE = 1000  # listings of one guest that are handed on in one row
+LISTING_BLOCKS, BLOCK_BOOKINGS = 64, 1_000_000  # blocks of listings at least; bookings for each block beyond that
 
 
 def listings_booked_together(db: Db, top: int = 10) -> DataFrame:
     """For each listing, the ``top`` other listings that share the most guests with it.
 
     Two listings share a guest who has at least one booking of each.  Ties go to the smaller
-    id.  The listings of a guest are dealt into slices of about a thousand, and each slice
-    meets all of the guest's listings under a key of its own, so that a guest with very many
-    bookings is spread over tasks.  Each pair is counted once and then read from both sides.
+    id.  Pairs of listings are far more than bookings, so they are never shuffled: listings
+    are dealt into blocks, each guest's listings go once to every block that holds one of
+    them, and a block counts the pairs of one listing after the other.
     """
-    stays = db.bookings.select("guest_id", "property_id").distinct()
-    slices = stays.groupBy("guest_id").agg(F.ceil(F.count(F.lit(1)) / GUEST_SLICE).alias("slices"))
-    stays = stays.join(slices, "guest_id")
-    one = stays.select("guest_id", F.col("property_id").alias("a"), F.pmod(F.xxhash64("property_id"), F.col("slices")).alias("slice"))
-    other = stays.select("guest_id", F.col("property_id").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"))
-    shared = one.join(other, ["guest_id", "slice"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_guests"))
-    sides = F.array(
-        F.struct(F.col("a").alias("property_id"), F.col("b").alias("other_property_id")),
-        F.struct(F.col("b").alias("property_id"), F.col("a").alias("other_property_id")),
-    )
-    both = shared.select(F.explode(sides).alias("pair"), "shared_guests").select("pair.*", "shared_guests")
-    order = Window.partitionBy("property_id").orderBy(F.desc("shared_guests"), "other_property_id")
-    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.select("property_id", "rank", "other_property_id", "shared_guests")
+    blocks = max(LISTING_BLOCKS, -(-db.bookings.count() // BLOCK_BOOKINGS))
+    stays = db.bookings.where("guest_id is not null and property_id is not null")
+    guests = stays.groupBy("guest_id").agg(F.array_sort(F.collect_set(F.col("property_id").cast("bigint"))).alias("booked")).where(F.size("booked") > 1)
+
+    def block(listing: Column) -> Column:
+        return F.pmod(F.xxhash64(listing), F.lit(blocks))
+
+    met = guests.select("booked", F.explode(F.array_distinct(F.transform("booked", block))).alias("block"))
+    met = met.withColumn("held", F.filter("booked", lambda listing: block(listing) == F.col("block")))
+    starts = F.sequence(F.lit(1), F.size("booked"), F.lit(GUEST_SLICE))
+    met = met.select("block", "held", "booked", F.explode(starts).alias("start"))
+    met = met.select("block", "held", F.slice("booked", F.col("start"), GUEST_SLICE).alias("others"))
+    kind = db.bookings.schema["property_id"].dataType.simpleString()
+    found = met.groupBy("block").applyInArrow(
+        lambda table: most_shared(table, top), "property_id bigint, rank int, other_property_id bigint, shared_guests bigint"
+    )
+    return found.withColumns({c: F.col(c).cast(kind) for c in ("property_id", "other_property_id")})
 
 
 LISTINGS_BOOKED_TOGETHER_SQL = """

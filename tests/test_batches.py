@@ -105,6 +105,22 @@ def test_shared_guests_are_counted_once_and_split_guests_lose_none(spark, monkey
     assert found == sorted(small + crowd, key=str)
 
 
+def test_pairs_of_listings_are_counted_in_blocks_and_never_shuffled(spark, monkeypatch):
+    stays = [(guest, listing) for guest in range(1, 40) for listing in range(1, 30) if (guest * listing) % 7 < 3]
+    day = dt.date(2026, 1, 1)
+    bookings = spark.createDataFrame([(i, p, g, day, day, None, None) for i, (g, p) in enumerate(stays)], SPECS["bookings"].struct)
+    monkeypatch.setattr("rentwise.operators.together.VALUES_AT_ONCE", 5)
+    found = listings_booked_together(empty_db(spark).with_tables(bookings=bookings), top=3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+    guests = {p: {g for g, q in stays if q == p} for _, p in stays}
+    expected = []
+    for p in guests:
+        others = sorted((-len(guests[p] & guests[q]), q) for q in guests if q != p and guests[p] & guests[q])
+        expected += [(p, k, q, -n) for k, (n, q) in enumerate(others[:3], 1)]
+    assert rows(found, "property_id", "rank", "other_property_id", "shared_guests") == sorted(expected, key=str)
+
+
 def test_quotes_take_the_price_in_force_at_the_request(spark):
     day, night = dt.datetime(2026, 3, 1, 10), dt.date(2026, 6, 1)
     updates = requests(
