@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,21 +20,36 @@ from tokenizers import Tokenizer
 from rentwise.llm.text import blocks, by_frequency, column, pack, unpack, words
 from rentwise.sources.store import workspace
 
-_WORDS_AT_ONCE = 20_000
+_WORDS_AT_ONCE, _WORDS_JOINED = 4_000, 20
+_MARK = "\x01"
 _IDS_AT_ONCE, _TEXTS_AT_ONCE = 1_000_000, 500
 _LEVEL = 6
 
 
 def encode_words(tokenizer: Tokenizer, vocabulary: pa.Array) -> pa.ListArray:
-    """The ids of each word of ``vocabulary``, encoded on its own and without special tokens."""
-    parts = []
+    """The ids of each word of ``vocabulary``, encoded on its own and without special tokens.
+
+    Many words go to the tokenizer as one text, with a mark after each whose id shows where
+    the word ends; words that may hold the mark themselves are encoded one by one.
+    """
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    lengths, flat = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     for at in range(0, len(vocabulary), _WORDS_AT_ONCE):
-        found = tokenizer.encode_batch_fast(vocabulary.slice(at, _WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)
-        ids = [x.ids for x in found]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        flat = np.fromiter((i for x in ids for i in x), np.int32, int(ends[-1]))
-        parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        some = vocabulary.slice(at, _WORDS_AT_ONCE).to_pylist()
+        runs = [some[i : i + _WORDS_JOINED] for i in range(0, len(some), _WORDS_JOINED)]
+        found = tokenizer.encode_batch_fast([f" {_MARK} ".join([*run, ""]) for run in runs], add_special_tokens=False)
+        for run, joined in zip(runs, found):
+            ids = np.array(joined.ids, np.int32)
+            ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ()
+            if len(ends) == len(run):
+                lengths.append(np.diff(ends, prepend=-1) - 1)
+                flat.append(np.delete(ids, ends))
+            else:
+                alone = [x.ids for x in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+                lengths.append(np.array([*map(len, alone)], np.int64))
+                flat += [np.array(x, np.int32) for x in alone]
+    ends = np.cumsum(np.concatenate([[0], *lengths])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(flat)))
 
 
 @lru_cache(maxsize=2)
@@ -43,7 +59,11 @@ def shared(definition: str) -> Tokenizer:
 
 
 def load(definition: str) -> Tokenizer:
-    """A tokenizer from its JSON text, with truncation and padding off."""
+    """A tokenizer from its JSON text, with truncation and padding off.
+
+    It uses one thread, as each task has one core, unless ``TOKENIZERS_PARALLELISM`` is set.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -224,7 +244,11 @@ class Memo:
         vocabulary = vocabulary.cast(pa.string())
         if len(self.words) > self.limit:
             self.words, self.ids = self.words[:0], self.ids[:0]
-        new = vocabulary.filter(pc.is_null(pc.index_in(vocabulary, value_set=self.words)))
+        known = pc.index_in(vocabulary, value_set=self.words)
+        missing = np.asarray(known.is_null())
+        places = np.array(known.fill_null(0))
+        places[missing] = len(self.words) + np.arange(missing.sum())
+        new = vocabulary.filter(pa.array(missing))
         self.ids = pa.concat_arrays([self.ids, encode_words(self.tokenizer, new)])
         self.words = pa.concat_arrays([self.words, new])
-        return self.ids.take(pc.index_in(vocabulary, value_set=self.words))
+        return self.ids.take(pa.array(places))
