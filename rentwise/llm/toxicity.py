@@ -7,6 +7,7 @@ Everything is trained here in numpy.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -265,19 +266,32 @@ def scores(network: Network, word_rows: np.ndarray, gram_rows: np.ndarray, gram_
     return np.concatenate([np.zeros(0, np.float32), *parts])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, training: Column) -> tuple[pa.Array, np.ndarray]:
-    """The texts and labels of up to 400 toxic and 1,500 clean documents, chosen by a hash of ``doc_id``."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
+    """``text`` and ``toxic`` of up to 400 toxic and 1,500 clean documents, chosen by a hash of ``doc_id``, in one part."""
     known = labels.where(training & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = [known.where(F.col("toxic") == y).orderBy(*order).limit(n) for y, n in enumerate((CLEAN_SAMPLE, TOXIC_SAMPLE))]
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy("doc_id", "text").collect()
-    return pa.array([r.text for r in rows], pa.string()), np.array([r.toxic for r in rows], np.int64)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    return rows.repartition(1).sortWithinPartitions("doc_id", "text").select("text", "toxic")
+
+
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pickled network that a sample's one part gives, or nothing without both classes."""
+    held = list(batches)
+    if held:
+        sample = pa.Table.from_batches(held)
+        known = np.asarray(column(sample, "toxic")).astype(np.int64)
+        if len(np.unique(known)) == 2:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(column(sample, "text"), known))], pa.binary())], ["network"])
 
 
 def fitted(docs: DataFrame, labels: DataFrame, training: Column) -> Broadcast:
-    """A network that learned from a sample of the labelled documents, sent to all tasks; None without both classes."""
-    texts, known = labelled_sample(docs, labels, training)
-    return docs.sparkSession.sparkContext.broadcast(train(texts, known) if len(set(known.tolist())) == 2 else None)
+    """A network that learned from a sample of the labelled documents, sent to all tasks; None without both classes.
+
+    It learns in a task, since that takes several hundred megabytes; only the network passes through the driver.
+    """
+    found = labelled_sample(docs, labels, training).mapInArrow(_trained, "network binary").collect()
+    return docs.sparkSession.sparkContext.broadcast(pickle.loads(found[0].network) if found else None)
 
 
 def text_scores(network: Network | None, texts: pa.Array) -> np.ndarray:
