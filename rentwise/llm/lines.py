@@ -29,6 +29,9 @@ _SLAB = 4096
 FEW_PAIRS = 8192
 #: Lines hashed at once: few enough for the arrays to stay in the processor's cache.
 _AT_ONCE = 500
+#: Lines' keys are dealt into ranges of about so many, one for each task.
+RANGE_KEYS = 500_000
+_PACKED = 10_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,10 +39,11 @@ def _runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The characters of UTF-8 text, and for every run of five characters one 64-bit number."""
     points = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
     n = max(len(points) - SHINGLE + 1, 0)
-    found = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
+    wide = points.astype(np.uint64)
+    found = wide[:n].copy()
+    for k in range(1, SHINGLE):
         found *= _FACTOR
-        found += points[k : k + n]
+        found += wide[k : k + n]
     return points, found
 
 
@@ -125,7 +129,18 @@ def _lines(table: pa.Table, least: int = 1) -> tuple[np.ndarray, np.ndarray, lis
     return row[taken], number[taken], lines, marks
 
 
-def similar_lines(docs: DataFrame) -> DataFrame:
+def packed_by_range(members: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Rows of key, line and outline as one value for each range of keys that they touch."""
+    part = (members[:, 0].view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    order = np.argsort(part.astype(np.uint16 if ranges < 1 << 16 else np.int64), kind="stable")
+    counts = np.bincount(part.view(np.int64), minlength=ranges)
+    found = np.flatnonzero(counts)
+    offsets = (np.concatenate([[0], np.cumsum(counts[found])]) * members[0].nbytes).astype(np.int32)
+    packed = pa.BinaryArray.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(offsets), pa.py_buffer(members.take(order, axis=0))])
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), packed], ["range", "members"])
+
+
+def similar_lines(docs: DataFrame, count: int) -> DataFrame:
     """Links ``a``, ``b`` between lines' hashes that connect all lines whose similarity is 0.8 or more.
 
     Lines that share a band key are compared, unless their outlines rule out that they are
@@ -133,8 +148,10 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     pairs.  A key with more is a crowd, mostly variants of one line: each line is compared
     with the first and with the one before it, which joins most of them.  The lines that
     this leaves outside the crowd's largest group then meet all of the crowd, in blocks, so
-    that no link between groups is lost.
+    that no link between groups is lost.  ``count`` is the number of lines, about; it sets
+    into how many ranges their keys are dealt, one for each task.
     """
+    ranges = 1 + count * BANDS // RANGE_KEYS
     spark = docs.sparkSession
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,23 +161,19 @@ def similar_lines(docs: DataFrame) -> DataFrame:
                 marks, first = np.unique(marks, return_index=True)
                 parts = [band_keys([lines[i] for i in first[at : at + _AT_ONCE]]) for at in range(0, len(first), _AT_ONCE)]
                 keys, outlines = map(np.concatenate, zip(*parts))
-                found = keys.ravel(), np.repeat(marks, BANDS), np.repeat(outlines, BANDS)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["key", "line", "outline"])
+                members = np.stack([keys.ravel(), np.repeat(marks, BANDS), np.repeat(outlines, BANDS)], 1)
+                yield from (packed_by_range(members[at : at + _PACKED], ranges) for at in range(0, len(members), _PACKED))
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.int64)
-        for batch in _then_none(batches):
-            if batch is not None:
-                held = np.concatenate([held, [np.asarray(batch.column(x)) for x in ("key", "line", "outline")]], axis=1)
-            cut = held.shape[1] if batch is None else int(np.searchsorted(held[0], held[0, -1])) if held.size else 0
-            if cut:
-                keys, lines, outlines = distinct_members(held[:, :cut])
-                a, b, crowded = candidate_pairs(keys)
-                near = may_be_similar(outlines[a], outlines[b])
-                found = [pa.array(lines[x]) for x in (a, b)] + [pa.array(x, mask=~crowded) for x in (keys[a], outlines[a], outlines[b])]
-                found = pa.RecordBatch.from_arrays([*found, pa.array(near)], ["a", "b", "crowd", "outline_a", "outline_b", "near"])
-                yield found.filter(pa.array(near | crowded))
-                held = held[:, cut:]
+        packed = [np.frombuffer(x.as_buffer(), np.int64) for batch in batches for x in batch.column("members")]
+        members = with_shared_keys(np.concatenate([np.zeros(0, np.int64), *packed]).reshape(-1, 3))
+        if members.size:
+            keys, lines, outlines = distinct_members(members)
+            a, b, crowded = candidate_pairs(keys)
+            near = may_be_similar(outlines[a], outlines[b])
+            found = [pa.array(lines[x]) for x in (a, b)] + [pa.array(x, mask=~crowded) for x in (keys[a], outlines[a], outlines[b])]
+            found = pa.RecordBatch.from_arrays([*found, pa.array(near)], ["a", "b", "crowd", "outline_a", "outline_b", "near"])
+            yield found.filter(pa.array(near | crowded))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches, _BLOCK):
@@ -175,8 +188,8 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
     text = docs.select("text")
     folder = workspace(spark, "lines")
-    keys = text.mapInArrow(keyed, "key bigint, line bigint, outline bigint")
-    pairs = keys.repartition("key").sortWithinPartitions("key")
+    keys = text.mapInArrow(keyed, "range int, members binary")
+    pairs = keys.repartitionById(ranges, "range")
     pairs = pairs.mapInArrow(paired, "a bigint, b bigint, crowd bigint, outline_a bigint, outline_b bigint, near boolean")
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -271,9 +284,12 @@ def similar_groups(one: list[pa.Array], other: list[pa.Array]) -> np.ndarray:
     return np.unique(roots[roots[:, 0] != roots[:, 1]], axis=0)
 
 
-def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+def with_shared_keys(members: np.ndarray) -> np.ndarray:
+    """The keys, lines and outlines of those rows of ``members`` whose key another row has too."""
+    order = np.argsort(members[:, 0])
+    keys = members[order, 0]
+    same = keys[1:] == keys[:-1]
+    return np.ascontiguousarray(members[order[np.append(same, False) | np.insert(same, 0, False)]].T)
 
 
 def distinct_members(rows: np.ndarray) -> np.ndarray:
@@ -331,7 +347,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     found = spark.read.parquet(f"{folder}/places")
     place = F.struct("doc_id", "row", "number")
     first = found.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    roots = components(similar_lines(docs)).toDF("line", "root")
+    roots = components(similar_lines(docs, found.count())).toDF("line", "root")
     linked = first.join(roots, "line")
     kept = linked.groupBy("root").agg(F.min("first").alias("kept"))
     repeated = linked.join(kept, "root").select("line", "kept").union(

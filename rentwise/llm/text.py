@@ -100,10 +100,12 @@ def unpack(value: bytes) -> dict:
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit mixing of unsigned integers (the finaliser of splitmix64)."""
     with np.errstate(over="ignore"):
-        x = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15) * np.uint64(seed + 1)
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
+        x = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15) * np.uint64(seed + 1)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x ^= x >> np.uint64(shift)
+            x *= np.uint64(factor)
+        x ^= x >> np.uint64(31)
+        return x
 
 
 def hash_order(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
