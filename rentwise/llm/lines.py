@@ -288,8 +288,10 @@ def with_shared_keys(members: np.ndarray) -> np.ndarray:
     """The keys, lines and outlines of those rows of ``members`` whose key another row has too."""
     order = np.argsort(members[:, 0])
     keys = members[order, 0]
-    same = keys[1:] == keys[:-1]
-    return np.ascontiguousarray(members[order[np.append(same, False) | np.insert(same, 0, False)]].T)
+    same = np.flatnonzero(keys[1:] == keys[:-1])
+    shared = np.zeros(len(keys), bool)
+    shared[same] = shared[same + 1] = True
+    return np.ascontiguousarray(members[order[shared]].T)
 
 
 def distinct_members(rows: np.ndarray) -> np.ndarray:
