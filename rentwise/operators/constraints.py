@@ -107,6 +107,30 @@ def dealt_by(df: DataFrame, col: str, rows: int) -> DataFrame:
     return df.repartition(parts, col)
 
 
+def missing_parents(rows: DataFrame, col: str, parent: DataFrame, key: str, size: int, unique: bool) -> DataFrame:
+    """Distinct non-null values of ``rows[col]`` that ``parent[key]`` lacks, for a load of ``size`` rows.
+
+    Values of a column that may repeat them very often are made distinct before they are dealt.
+    """
+    named = rows.select(col).where(F.col(col).isNotNull())
+    size = max(size, parent.count())
+    named = dealt_by(named if unique else named.distinct(), col, size)
+    return orphans(named, col, dealt_by(parent.select(key), key, size), key).distinct()
+
+
+def sent_if_few(keys: DataFrame, size: int) -> DataFrame:
+    """``keys`` that break a rule in a load of ``size`` rows, ready to be joined to these rows.
+
+    A load has few of them as a rule.  They are found first, and up to a million go to every
+    task, so that the rows themselves are neither shuffled nor sorted.  Loads of up to 100,000
+    rows are left to adaptive execution, which saves them the extra jobs.
+    """
+    if size <= TASK_ROWS // 10:
+        return keys
+    keys = keys.checkpoint(eager=True)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
     """Rows whose key is NULL or shared with another row, with ``error_code``."""
     nulls = df.where(F.col(key).isNull()).withColumn("error_code", F.lit("not_null_violation"))

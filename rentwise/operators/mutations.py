@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.columns import cut_to_length, too_long
 from rentwise.functions.errors import RejectedBatch, first_error
-from rentwise.operators.constraints import dealt_by, key_set, lookup_keys, with_match_flag
+from rentwise.operators.constraints import dealt_by, key_set, lookup_keys, missing_parents, sent_if_few, with_match_flag
 from rentwise.operators.ids import assign_ids
 from rentwise.schema import SPECS, Db, Result, TableSpec, referring_closure
 
@@ -166,19 +166,23 @@ def validate(
     unique_cols = list(spec.unique) + ([] if generated_key else [spec.key])
     size = 0 if has_order else given.count()
 
-    def stored_keys(stored: DataFrame, key: str, col: str) -> DataFrame:
-        if has_order:
-            return lookup_keys(stored, key, rows, col)
-        # A full load names about all keys, so that narrowing them would only cost memory.
-        return key_set(dealt_by(stored.select(key), key, stored.count()) if col in unique_cols else stored, key)
-
     for col in unique_cols:
-        rows = with_match_flag(rows, col, stored_keys(db.table(table), col, col), col, f"_stored_{col}")
+        stored = db.table(table)
+        if has_order:
+            keys = lookup_keys(stored, col, rows, col)
+        else:
+            # A full load names about all keys, so that narrowing them would only cost memory.
+            keys = key_set(dealt_by(stored.select(col), col, stored.count()), col)
+        rows = with_match_flag(rows, col, keys, col, f"_stored_{col}")
     for fk in spec.foreign_keys:
-        flag = f"_has_{fk.column}"
-        if flag not in rows.columns:
-            parent_keys = stored_keys(db.table(fk.parent), fk.parent_key, fk.column)
-            rows = with_match_flag(rows, fk.column, parent_keys, fk.parent_key, flag)
+        flag, parent = f"_has_{fk.column}", db.table(fk.parent)
+        if flag in rows.columns:
+            continue
+        if has_order:
+            rows = with_match_flag(rows, fk.column, lookup_keys(parent, fk.parent_key, rows, fk.column), fk.parent_key, flag)
+        else:
+            missing = missing_parents(rows, fk.column, parent, fk.parent_key, size, fk.column in unique_cols)
+            rows = with_match_flag(rows, fk.column, sent_if_few(missing, size), fk.column, flag).withColumn(flag, ~F.col(flag))
     fk_fail = F.lit(False)
     for fk in spec.foreign_keys:
         fk_fail = fk_fail | (F.col(fk.column).isNotNull() & ~F.col(f"_has_{fk.column}"))
@@ -203,9 +207,10 @@ def validate(
             rows = rows.join(first, col, "left")
             batch_dup = batch_dup | F.coalesce(F.col(order_col) > F.col(f"_first_{col}"), F.lit(False))
         else:
-            holders = dealt_by(passing.select(col), col, size).groupBy(col).agg(F.count(F.lit(1)).alias(f"_holders_{col}"))
-            rows = rows.join(holders, col, "left")
-            batch_dup = batch_dup | F.coalesce(F.col(f"_holders_{col}") > 1, F.lit(False))
+            holders = dealt_by(passing.select(col), col, size).groupBy(col).agg(F.count(F.lit(1)).alias("_holders"))
+            repeated = sent_if_few(holders.where("_holders > 1").select(col), size)
+            rows = with_match_flag(rows, col, repeated, col, f"_repeated_{col}")
+            batch_dup = batch_dup | F.col(f"_repeated_{col}")
 
     late = first_error([("unique_violation", stored_dup | batch_dup), ("foreign_key_violation", fk_fail)])
     out = rows.withColumn("error_code", F.coalesce(F.col("_early_error"), late))

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from rentwise.operators.constraints import audit, dealt_by, primary_key_violations
-from rentwise.operators.mutations import BOOKING_COUNTER, update
+from rentwise.operators.mutations import BOOKING_COUNTER, update, validate
 from rentwise.plans.jobs import load_snapshot
 from rentwise.schema import SPECS
 from rentwise.sources.store import workspace
@@ -87,3 +87,27 @@ def test_a_reload_counts_bookings_of_a_large_table(spark, monkeypatch):
     loaded, _ = load_snapshot(spark, source, workspace(spark, "test"), rules=(BOOKING_COUNTER,), reset_booking_counts=True)
     assert {r.property_id: r.booking_count for r in loaded.listings.collect()} == {1: 6, 2: 3, 3: 0}
     assert loaded.reviews.count() == 5
+
+
+def test_rows_of_a_large_load_are_neither_shuffled_nor_sorted(spark, monkeypatch):
+    monkeypatch.setattr("rentwise.operators.constraints.TASK_ROWS", 2)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = {t: spark.createDataFrame(rows, SPECS[t].struct) for t, rows in ROWS.items()}
+        for table, rows in tables.items():
+            stored = empty_db(spark).with_tables(**tables | {table: rows.limit(0)})
+            plan = validate(stored, table, rows)._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_large_load_with_many_broken_keys_refuses_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr("rentwise.operators.constraints.TASK_ROWS", 2)
+    monkeypatch.setattr("rentwise.operators.constraints.BROADCAST_ROWS", 0)
+    tables = {t: spark.createDataFrame(rows, SPECS[t].struct) for t, rows in ROWS.items()}
+    _, summary = load_snapshot(spark, empty_db(spark).with_tables(**tables), workspace(spark, "test"))
+    assert {r.table_name: (r.row_count, r.rejected_count) for r in summary.collect()} == {
+        "users": (1, 5), "listings": (0, 3), "bookings": (0, 2), "reviews": (2, 3),
+    }
